@@ -110,7 +110,7 @@ products AS (SELECT NULLIF(split_part(line, chr(9), 1), '') AS pid,
                     CASE WHEN strpos(line, chr(9)) > 0 THEN substr(line, strpos(line, chr(9)) + 1) END AS pname,
                     file_name, line_no
              FROM join_files WHERE NOT starts_with(file_name, 'order')),
-latest AS (SELECT pid, arg_max(pname, struct_pack(f := file_name, l := line_no)) AS pname
+latest AS (SELECT pid, arg_max_null(pname, struct_pack(f := file_name, l := line_no)) AS pname
            FROM products WHERE pid IS NOT NULL GROUP BY pid)
 """
 
