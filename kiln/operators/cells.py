@@ -3,7 +3,7 @@
 A change row is ``(row_key, family, qualifier, ts, seq, op, value)`` with ``op`` one of ``put``,
 ``delete_column``, ``delete_family`` and ``delete_row``.  Visibility, applied once by :func:`versions`:
 
-* each ``seq`` counts once (replayed rows are copies);
+* each ``seq`` counts once (replayed rows are copies, so maxima ignore them and sums deduplicate first);
 * a put is hidden by any delete in its scope whose ``ts`` is at or above the put's ``ts``;
 * puts with NULL family or qualifier are ignored;
 * among visible puts of one cell with equal ``ts`` only the highest ``seq`` is a version;
@@ -61,13 +61,18 @@ def delete_horizons(changes: DataFrame) -> DataFrame:
     )
 
 
-def visible_puts(changes: DataFrame) -> DataFrame:
-    """Puts of the deduplicated log not hidden by a delete in their scope."""
-    log = distinct_changes(changes)
-    puts = log.filter(
+def versions(changes: DataFrame) -> DataFrame:
+    """All visible versions ``(row_key, family, qualifier, ts, seq, value)``: the highest seq per equal ts.
+
+    Puts are first collapsed to one candidate per (cell, ts) (replayed copies cannot change a maximum), with
+    partial aggregation spreading a hot row over many tasks.  Visibility depends only on the cell and ts, so
+    the delete horizons are joined onto the candidates afterwards.
+    """
+    puts = changes.filter(
         (F.col("op") == "put") & F.col("family").isNotNull() & F.col("qualifier").isNotNull()
-    ).select("row_key", "family", "qualifier", "ts", "seq", "value")
-    joined = lookup_join(puts, delete_horizons(log), "row_key", "left")
+    )
+    candidates = puts.groupBy(*CELL, "ts").agg(F.max("seq").alias("seq"), F.max_by("value", "seq").alias("value"))
+    joined = lookup_join(candidates, delete_horizons(changes), "row_key", "left")
     m = F.col("_deletes")
     horizon = F.greatest(
         F.try_element_at(m, F.lit("")),
@@ -77,13 +82,6 @@ def visible_puts(changes: DataFrame) -> DataFrame:
     return joined.filter(horizon.isNull() | (F.col("ts") > horizon)).drop("_deletes")
 
 
-def versions(changes: DataFrame) -> DataFrame:
-    """All visible versions ``(row_key, family, qualifier, ts, seq, value)``: the highest seq per equal ts."""
-    return visible_puts(changes).groupBy(*CELL, "ts").agg(
-        F.max("seq").alias("seq"), F.max_by("value", "seq").alias("value")
-    )
-
-
 def latest(changes: DataFrame) -> DataFrame:
     """The newest visible version of every cell."""
     return versions(changes).groupBy(*CELL).agg(

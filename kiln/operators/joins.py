@@ -15,18 +15,16 @@ def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def lookup_join(
-    left: DataFrame,
-    right: DataFrame,
-    on: Sequence[str] | str,
-    how: str = "left",
-    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
-) -> DataFrame:
-    """Join ``right`` onto ``left``: broadcast when ``right`` is proven small, else a skew-salted shuffle join."""
+def lookup_join(left: DataFrame, right: DataFrame, on: Sequence[str] | str, how: str = "left") -> DataFrame:
+    """Join ``right`` onto ``left`` and let adaptive execution pick the strategy from measured sizes.
+
+    Once the right side's shuffle stage has run, Spark knows its real size: under
+    ``spark.sql.adaptive.autoBroadcastJoinThreshold`` the join becomes a broadcast hash join, otherwise it
+    stays a sort-merge join whose skewed partitions are split (``spark.sql.adaptive.skewJoin``).  Nothing is
+    broadcast on an estimate, and no extra pass is spent measuring.
+    """
     keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(right, max_broadcast_rows):
-        return left.join(F.broadcast(right), keys, how)
-    return salted_join(left, right, keys, how)
+    return left.join(right, keys, how)
 
 
 def hot_keys(df: DataFrame, keys: Sequence[str], share: float = 0.001) -> DataFrame:
@@ -131,8 +129,14 @@ def shuffle_lookup_join(fact: DataFrame, dim: DataFrame, key: str, default=None)
 def broadcast_lookup_join(
     fact: DataFrame, dim: DataFrame, key: str, max_rows: int = BROADCAST_MAX_ROWS
 ) -> DataFrame:
-    """Map-side left join against a dimension proven small; falls back to a salted shuffle join."""
-    return lookup_join(fact, dim, key, "left", max_rows)
+    """Map-side left join: the dimension is broadcast when it has at most ``max_rows`` rows.
+
+    The bound is checked by counting at most ``max_rows + 1`` dimension rows; a larger dimension falls back
+    to a shuffle join with hot fact keys salted.
+    """
+    if fits_broadcast(dim, max_rows):
+        return fact.join(F.broadcast(dim), key, "left")
+    return salted_join(fact, dim, [key], "left")
 
 
 def decode_values(df: DataFrame, col: str, mapping: dict, out_col: str) -> DataFrame:

@@ -45,12 +45,12 @@ def dirs(spark):
 def test_batch_word_counts_and_restart(spark, dirs):
     first = [_rec(0, "u1", "a b", 0), _rec(1, "u2", "a  b ", 1)]
     _feed(spark, f"{dirs}/in", [first])
-    stream = stream_records(spark, f"{dirs}/in")
+    stream = stream_records(spark, f"{dirs}/in", max_files=1)
     jobs.batch_word_counts(stream, f"{dirs}/out", f"{dirs}/ck")
     # A later file with a late record falling in the first window, an empty value and a NULL value.
     second = [_rec(2, "u1", "a", 2), _rec(3, None, "", 7), _rec(4, None, None, 8)]
     _feed_more(spark, f"{dirs}/in", second, 1)
-    jobs.batch_word_counts(stream_records(spark, f"{dirs}/in"), f"{dirs}/out", f"{dirs}/ck")
+    jobs.batch_word_counts(stream_records(spark, f"{dirs}/in", max_files=1), f"{dirs}/out", f"{dirs}/ck")
     got = {(r.window_start, r.word): r["count"] for r in jobs.read_window_counts(spark, f"{dirs}/out", "word").collect()}
     w0, w6 = T0, T0 + dt.timedelta(seconds=6)
     assert got == {(w0, "a"): 3, (w0, "b"): 2, (w0, ""): 1, (w6, ""): 1}
@@ -69,18 +69,18 @@ def _feed_more(spark, folder, rows, index):
 
 def test_running_counts_continue_after_restart(spark, dirs):
     _feed(spark, f"{dirs}/in", [[_rec(0, "u1", "x y", 0)]])
-    jobs.running_word_counts(stream_records(spark, f"{dirs}/in"), f"{dirs}/out", f"{dirs}/ck")
+    jobs.running_word_counts(stream_records(spark, f"{dirs}/in", max_files=1), f"{dirs}/out", f"{dirs}/ck")
     _feed_more(spark, f"{dirs}/in", [_rec(1, "u1", "x", 50)], 1)
-    jobs.running_word_counts(stream_records(spark, f"{dirs}/in"), f"{dirs}/out", f"{dirs}/ck")
+    jobs.running_word_counts(stream_records(spark, f"{dirs}/in", max_files=1), f"{dirs}/out", f"{dirs}/ck")
     got = {r.word: r["count"] for r in jobs.read_latest_per_key(spark, f"{dirs}/out", ["word"], ["count"]).collect()}
     assert got == {"x": 2, "y": 1}
 
 
 def test_keyed_state_survives_restart(spark, dirs):
     _feed(spark, f"{dirs}/in", [[_rec(0, "u1", "v0", 5), _rec(1, "u1", "v1", 3), _rec(2, "u2", "w", 1)]])
-    jobs.keyed_state(stream_records(spark, f"{dirs}/in"), f"{dirs}/out", f"{dirs}/ck")
+    jobs.keyed_state(stream_records(spark, f"{dirs}/in", max_files=1), f"{dirs}/out", f"{dirs}/ck")
     _feed_more(spark, f"{dirs}/in", [_rec(3, "u1", "v3", 4), _rec(4, None, "z", 9)], 1)
-    jobs.keyed_state(stream_records(spark, f"{dirs}/in"), f"{dirs}/out", f"{dirs}/ck")
+    jobs.keyed_state(stream_records(spark, f"{dirs}/in", max_files=1), f"{dirs}/out", f"{dirs}/ck")
     cols = ["records", "first_ts", "last_ts", "last_value"]
     got = {r.key: tuple(r[c] for c in cols) for r in jobs.read_latest_per_key(spark, f"{dirs}/out", ["key"], cols).collect()}
     assert got == {
@@ -92,9 +92,9 @@ def test_keyed_state_survives_restart(spark, dirs):
 def test_deduplicate_keeps_lowest_offset(spark, dirs):
     first = [_rec(5, "u1", "a", 0, seq=1), _rec(3, "u1", "a", 1, seq=1), _rec(4, "u2", "b", 1, seq=2)]
     _feed(spark, f"{dirs}/in", [first])
-    jobs.deduplicate(stream_records(spark, f"{dirs}/in"), f"{dirs}/out", f"{dirs}/ck")
+    jobs.deduplicate(stream_records(spark, f"{dirs}/in", max_files=1), f"{dirs}/out", f"{dirs}/ck")
     _feed_more(spark, f"{dirs}/in", [_rec(9, "u2", "b", 4, seq=2), _rec(10, "u3", "c", 5, seq=3)], 1)
-    jobs.deduplicate(stream_records(spark, f"{dirs}/in"), f"{dirs}/out", f"{dirs}/ck")
+    jobs.deduplicate(stream_records(spark, f"{dirs}/in", max_files=1), f"{dirs}/out", f"{dirs}/ck")
     got = sorted(r.offset for r in spark.read.parquet(f"{dirs}/out").collect())
     assert got == [3, 4, 10]
 
@@ -106,6 +106,6 @@ def test_file_lines_stream(spark, dirs):
         fh.write(b"one\r\ntwo\n")
     with open(os.path.join(root, "b.txt"), "wb") as fh:
         fh.write(b"x\ry")
-    jobs.file_lines(stream_file_lines(spark, f"{dirs}/in"), f"{dirs}/out", f"{dirs}/ck")
+    jobs.file_lines(stream_file_lines(spark, f"{dirs}/in", max_files=1), f"{dirs}/out", f"{dirs}/ck")
     got = sorted(tuple(r) for r in spark.read.parquet(f"{dirs}/out").collect())
     assert got == [("/b.txt", 1, "x"), ("/b.txt", 2, "y"), ("/sub/a.txt", 1, "one"), ("/sub/a.txt", 2, "two")]
