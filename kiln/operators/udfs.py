@@ -83,32 +83,33 @@ def apply_udaf(
 ) -> DataFrame:
     """A user aggregate in the zero / add / merge / finish shape, combined on the map side.
 
-    Each task folds its rows into one state per key (``mapInPandas``); after the shuffle on the keys, the
-    states of one key (at most one per input task) are merged and finished (``applyInPandas``).  No task ever
-    holds a whole group's rows.
+    Each task folds its rows into one state per key (``mapInPandas``).  The states are hash-partitioned on
+    the keys, and each task then merges the states of its keys and finishes them.  A task holds one state
+    per key it sees, never a group's rows, so a dominant key costs no more than any other.
     """
     keys = list(keys)
     state_fields = [f.strip().split()[0] for f in state_schema.split(",")]
     key_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in df.schema.fields if f.name in keys)
-    partial_schema = f"{key_schema}, {state_schema}"
 
     def fold_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         states: dict = {}
         for pdf in batches:
-            for row in pdf.itertuples(index=False):
-                k = tuple(getattr(row, c) for c in keys)
-                states[k] = add(states.get(k, zero()), getattr(row, value))
+            key_rows = zip(*[pdf[c].tolist() for c in keys])
+            for k, x in zip(key_rows, pdf[value].tolist()):
+                states[k] = add(states.get(k, zero()), x)
         if states:
-            rows = [list(k) + list(s) for k, s in states.items()]
-            yield pd.DataFrame(rows, columns=keys + state_fields)
-
-    def merge_group(pdf: pd.DataFrame) -> pd.DataFrame:
-        state = zero()
-        for row in pdf[state_fields].itertuples(index=False):
-            state = merge(state, tuple(row))
-        out = {c: [pdf[c].iloc[0]] for c in keys}
-        out["result"] = [finish(state)]
-        return pd.DataFrame(out)
-
-    partials = df.select(*keys, value).mapInPandas(fold_partition, partial_schema)
-    return partials.groupBy(*keys).applyInPandas(merge_group, f"{key_schema}, result {result_type}")
+            yield pd.DataFrame([list(k) + list(s) for k, s in states.items()], columns=keys + state_fields)
+
+    def merge_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        states: dict = {}
+        for pdf in batches:
+            key_rows = zip(*[pdf[c].tolist() for c in keys])
+            state_rows = zip(*[pdf[c].tolist() for c in state_fields])
+            for k, st in zip(key_rows, state_rows):
+                states[k] = merge(states[k], st) if k in states else merge(zero(), st)
+        if states:
+            rows = [list(k) + [finish(s)] for k, s in states.items()]
+            yield pd.DataFrame(rows, columns=keys + ["result"])
+
+    partials = df.select(*keys, value).mapInPandas(fold_partition, f"{key_schema}, {state_schema}")
+    return partials.repartition(*keys).mapInPandas(merge_partition, f"{key_schema}, result {result_type}")
