@@ -218,3 +218,57 @@ def to_wide(cells: DataFrame, columns: dict[str, tuple[str, str]]) -> DataFrame:
         name = F.when((F.col("family") == fam) & (F.col("qualifier") == qual), F.lit(out)).otherwise(name)
     tagged = cells.withColumn("_name", name).filter(F.col("_name").isNotNull())
     return tagged.groupBy("row_key").pivot("_name", list(columns)).agg(F.first("value"))
+
+
+CHANGE_COLUMNS = ["row_key", "family", "qualifier", "ts", "seq", "op", "value"]
+
+
+def cells_put(log: DataFrame, puts: DataFrame, next_seq: Column | int | None = None) -> DataFrame:
+    """Append cell writes ``(row_key, family, qualifier, value[, ts])`` to the log as puts.
+
+    A missing ``ts`` is the current time in milliseconds.  New ``seq`` numbers are unique and above the
+    log's highest (a scalar subquery): the highest plus one plus a per-row increasing id, so later rows of the
+    batch get larger numbers without any ordered pass.
+    """
+    start = next_seq if next_seq is not None else _max_seq(log)
+    ts = F.col("ts") if "ts" in puts.columns else F.unix_millis(F.current_timestamp())
+    rows = puts.select(
+        "row_key", "family", "qualifier", ts.cast("bigint").alias("ts"),
+        (F.lit(start) + 1 + F.monotonically_increasing_id()).cast("bigint").alias("seq"),
+        F.lit("put").alias("op"), F.col("value").cast("string").alias("value"),
+    )
+    return log.select(*CHANGE_COLUMNS).unionByName(rows)
+
+
+def _max_seq(log: DataFrame) -> Column:
+    return log.select(F.coalesce(F.max("seq"), F.lit(0))).scalar()
+
+
+def cells_delete(log: DataFrame, targets: DataFrame, ts: int | None = None) -> DataFrame:
+    """Append deletes for ``targets`` rows ``(row_key[, family[, qualifier]])``: a column, family or whole row.
+
+    The scope follows the non-NULL columns given; the delete ``ts`` defaults to now, hiding every version at
+    or below it.
+    """
+    fam = F.col("family") if "family" in targets.columns else F.lit(None).cast("string")
+    qual = F.col("qualifier") if "qualifier" in targets.columns else F.lit(None).cast("string")
+    op = F.when(qual.isNotNull(), "delete_column").when(fam.isNotNull(), "delete_family").otherwise("delete_row")
+    stamp = F.lit(ts) if ts is not None else F.unix_millis(F.current_timestamp())
+    rows = targets.select(
+        "row_key", fam.alias("family"), F.when(fam.isNotNull(), qual).alias("qualifier"),
+        stamp.cast("bigint").alias("ts"),
+        (F.lit(_max_seq(log)) + 1 + F.monotonically_increasing_id()).cast("bigint").alias("seq"),
+        op.alias("op"), F.lit(None).cast("string").alias("value"),
+    )
+    return log.select(*CHANGE_COLUMNS).unionByName(rows)
+
+
+def drop_family(log: DataFrame, family: str) -> DataFrame:
+    """Remove a column family from the whole table (a schema change, not a delete marker)."""
+    return log.filter(F.col("family").isNull() | (F.col("family") != family))
+
+
+def cells_copy(log: DataFrame, path: str) -> DataFrame:
+    """Copy the change log with its full history to ``path`` and return the copy."""
+    log.write.mode("errorifexists").parquet(path)
+    return log.sparkSession.read.parquet(path)

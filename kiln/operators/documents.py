@@ -123,3 +123,67 @@ def apply_mapping(docs: DataFrame, mapping: dict[str, str], dynamic: str = "stri
         "doc_id", F.concat(F.lit("unknown fields: "), F.array_join("unknown_fields", ", ")).alias("reason")
     )
     return out, rejected
+
+
+def docs_put(docs: DataFrame, new: DataFrame) -> DataFrame:
+    """Insert or wholly replace documents by id; a replaced document's version goes up by one.
+
+    ``docs`` is ``(doc_id, version, source)``; ``new`` is ``(doc_id, source)`` with one row per id.  Reports
+    ``result`` (created or updated) for the new rows.
+    """
+    joined = docs.alias("d").join(new.alias("n"), "doc_id", "full")
+    return joined.select(
+        "doc_id",
+        F.when(F.col("n.source").isNull(), F.col("d.version"))
+        .otherwise(F.coalesce(F.col("d.version") + 1, F.lit(1))).cast("bigint").alias("version"),
+        F.coalesce(F.col("n.source"), F.col("d.source")).alias("source"),
+        F.when(F.col("n.source").isNull(), F.lit(None))
+        .when(F.col("d.version").isNull(), F.lit(CREATED)).otherwise(F.lit(UPDATED)).alias("result"),
+    )
+
+
+def merge_fields(base: Column, patch: Column) -> Column:
+    """Top-level merge of two JSON objects (text): patch fields replace or add, the rest are kept."""
+    b = F.from_json(base, "map<string,variant>")
+    p = F.from_json(patch, "map<string,variant>")
+    merged = F.map_zip_with(b, p, lambda k, v1, v2: F.coalesce(v2, v1))
+    return F.to_json(merged)
+
+
+def docs_update(docs: DataFrame, patches: DataFrame) -> DataFrame:
+    """Partial update by id (one patch per id): fields of ``patch`` replace or add; unknown ids are ``not_found``.
+
+    Returns the whole collection with ``result`` set for the patched ids.
+    """
+    joined = docs.alias("d").join(patches.alias("p"), "doc_id", "full")
+    found = F.col("d.version").isNotNull()
+    has_patch = F.col("p.patch").isNotNull()
+    return joined.filter(found | has_patch).select(
+        "doc_id",
+        F.when(found & has_patch, F.col("d.version") + 1).otherwise(F.col("d.version")).alias("version"),
+        F.when(found & has_patch, merge_fields(F.col("d.source"), F.col("p.patch"))).otherwise(F.col("d.source")).alias("source"),
+        F.when(has_patch & found, F.lit(UPDATED)).when(has_patch, F.lit(NOT_FOUND)).alias("result"),
+    )
+
+
+def docs_upsert(docs: DataFrame, changes: DataFrame) -> DataFrame:
+    """Upsert by id: an existing id gets ``patch`` merged in; a new id stores ``insert`` as is (without the patch)."""
+    joined = docs.alias("d").join(changes.alias("c"), "doc_id", "full")
+    found = F.col("d.version").isNotNull()
+    has_change = F.col("c.patch").isNotNull() | F.col("c.insert").isNotNull()
+    return joined.select(
+        "doc_id",
+        F.when(found & has_change, F.col("d.version") + 1).when(found, F.col("d.version")).otherwise(F.lit(1)).cast("bigint").alias("version"),
+        F.when(found & has_change, F.coalesce(merge_fields(F.col("d.source"), F.col("c.patch")), F.col("d.source")))
+        .when(found, F.col("d.source")).otherwise(F.col("c.insert")).alias("source"),
+        F.when(found & has_change, F.lit(UPDATED)).when(~found, F.lit(CREATED)).alias("result"),
+    )
+
+
+def docs_delete(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Remove documents by id; also report each requested id as ``deleted`` or ``not_found``."""
+    kept = docs.join(ids.select("doc_id").distinct(), "doc_id", "left_anti")
+    report = ids.select("doc_id").distinct().join(docs.select("doc_id", F.lit(True).alias("_hit")), "doc_id", "left").select(
+        "doc_id", F.when(F.col("_hit"), F.lit(DELETED)).otherwise(F.lit(NOT_FOUND)).alias("result")
+    )
+    return kept, report

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kiln.functions.columns import collect_typed
 from kiln.functions.json import json_integer, json_string, parse_object
 from kiln.operators.aggregates import collect_matching
 from kiln.operators.udfs import make_append_salt, register_udf
@@ -55,8 +56,7 @@ def mixed_list_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the mixed-type ``scores`` list keep the JSON integers, in order, plus one."""
     parsed = parsed_people(load_table(spark, data_dir, "person_lines"))
     items = F.coalesce(F.try_variant_get("_v", "$.scores", "array<variant>"), F.array().cast("array<variant>"))
-    ints = F.filter(items, lambda x: F.schema_of_variant(x).isin("TINYINT", "SMALLINT", "INT", "BIGINT"))
-    plus_one = F.transform(ints, lambda x: F.try_variant_get(x, "$", "bigint") + 1)
+    plus_one = collect_typed(items, fn=lambda x: x + 1)
     return parsed.select("line_id", plus_one.alias("plus_one"))
 
 

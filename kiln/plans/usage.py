@@ -7,7 +7,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kiln.functions.columns import normalize_string, to_document
 from kiln.operators import warehouse as wh
+from kiln.operators.relational import classify_rows
 from kiln.operators.aggregates import count_distinct, grouping_sets, salted_aggregate
 from kiln.operators.layout import bucket_sample
 from kiln.operators.ordering import top_k, window_columns
@@ -60,31 +62,30 @@ def usage_top_packages(spark: SparkSession, data_dir: str, k: int = 20) -> DataF
     return best.select(F.col("pos").cast("int"), "pkgname", "uptime_sum")
 
 
+def uptime_classes() -> list:
+    """First-match rules labelling a usage row by its uptime (seconds)."""
+    u = F.col("uptime")
+    return [(u.isNull(), "unknown"), (u < 0, "invalid"), (u < 60, "short"), (u < 3600, "normal")]
+
+
 def classify_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row labelled by uptime with first-match rules, with a missing country filled as ``ZZ``."""
-    u = F.col("uptime")
-    label = (
-        F.when(u.isNull(), "unknown").when(u < 0, "invalid").when(u < 60, "short").when(u < 3600, "normal")
-        .otherwise("long")
-    )
-    return _usage(spark, data_dir).select(
-        "aid", "pkgname", "uptime", F.coalesce("country", F.lit("ZZ")).alias("country_or_zz"), label.alias("class")
+    labeled = classify_rows(_usage(spark, data_dir), uptime_classes(), "long", "class")
+    return labeled.select(
+        "aid", "pkgname", "uptime", F.coalesce("country", F.lit("ZZ")).alias("country_or_zz"), "class"
     )
 
 
 def normalize_package_names(spark: SparkSession, data_dir: str, suffix: str = ".LITE") -> DataFrame:
     """Upper-cased package names with ``suffix`` appended unless already there."""
     names = _usage(spark, data_dir).select("pkgname").distinct()
-    upper = F.upper("pkgname")
-    return names.select(
-        "pkgname", F.when(upper.endswith(suffix), upper).otherwise(F.concat(upper, F.lit(suffix))).alias("normalized")
-    )
+    return names.select("pkgname", normalize_string("pkgname", suffix).alias("normalized"))
 
 
 def to_json_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """One JSON document per usage row, NULL fields left out."""
     usage = _usage(spark, data_dir)
-    return usage.select("aid", F.to_json(F.struct(*USAGE_COLS)).alias("doc"))
+    return usage.select("aid", to_document(USAGE_COLS).alias("doc"))
 
 
 def usage_grouping_sets(spark: SparkSession, data_dir: str) -> DataFrame:
