@@ -189,6 +189,11 @@ def cells_diff(spark: SparkSession, data_dir: str, cut_ts: int = 1780876800000)
     return C.diff(left, right)
 
 
+def cells_copy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The change log copied with its full history to a new location, read back."""
+    return C.cells_copy(_changes(spark, data_dir), scratch_path(spark, "cell-copy")).select(*C.CHANGE_COLUMNS)
+
+
 def cells_export_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest cells merged into one record per row (six listed columns) and written as ORC."""
     wide = C.to_wide(C.latest(_changes(spark, data_dir)), WIDE_COLUMNS)
@@ -367,3 +372,5 @@ SELECT seq, row_key, CAST((row_key >= 'id2')::INT + (row_key >= 'id4')::INT + (r
 SPREAD_HOT_KEYS_SQL = """
 SELECT seq, row_key, left(md5(row_key), 8) || '_' || row_key AS md5_key, reverse(row_key) AS reversed_key FROM cell_changes
 """
+
+CELLS_COPY_SQL = "SELECT row_key, family, qualifier, ts, seq, op, value FROM cell_changes"

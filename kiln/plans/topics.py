@@ -16,6 +16,19 @@ def consumer_next_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return next_offsets(commits, ["group_id", "topic", "partition"])
 
 
+def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per consumer group, topic and partition: records after the resume position (log end minus next offset)."""
+    resume = consumer_next_offsets(spark, data_dir)
+    ends = load_table(spark, data_dir, "topic_records").groupBy("topic", "partition").agg(
+        (F.max("offset") + 1).alias("end_offset")
+    )
+    joined = resume.join(ends, ["topic", "partition"], "left")
+    return joined.select(
+        "group_id", "topic", "partition", "next_offset", "end_offset",
+        (F.col("end_offset") - F.col("next_offset")).alias("lag"),
+    )
+
+
 def latest_value_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current value of each (topic, key); a NULL latest value deletes the key."""
     records = load_table(spark, data_dir, "topic_records").filter(F.col("key").isNotNull())
@@ -44,3 +57,11 @@ STAMP_RECORDS_SQL = """
 SELECT topic, partition, "offset", key,
        CAST(floor(epoch_us(ts) / 1000) AS BIGINT)::VARCHAR || ',' || value AS value FROM topic_records
 """
+
+CONSUMER_LAG_SQL = """
+WITH r AS (SELECT group_id, topic, partition, max("offset") + 1 AS next_offset FROM consumer_commits
+           GROUP BY group_id, topic, partition),
+e AS (SELECT topic, partition, max("offset") + 1 AS end_offset FROM topic_records GROUP BY topic, partition)
+SELECT r.group_id, r.topic, r.partition, r.next_offset, e.end_offset, e.end_offset - r.next_offset AS lag
+FROM r LEFT JOIN e ON r.topic = e.topic AND r.partition = e.partition
+"""

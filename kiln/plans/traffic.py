@@ -59,7 +59,12 @@ def run_traffic_totals(spark: SparkSession, flow_log: DataFrame, out_dir: str) -
     totals = sum_traffic(observed.filter(~F.col("_bad")))
     write_delimited(totals, f"{out_dir}/totals")
     counters = obs.get
-    quarantine = observed.filter(F.col("_bad")).select("line_no", "line")
+    reason = (
+        F.when(F.col("line") == "", F.lit("empty"))
+        .when(F.col("_n_fields") < 3, F.lit("short"))
+        .otherwise(F.lit("bad_number"))
+    )
+    quarantine = observed.filter(F.col("_bad")).select("line_no", "line", reason.alias("reason"))
     quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     observed.unpersist()
     return read_totals(spark, f"{out_dir}/totals"), counters
@@ -81,6 +86,13 @@ def traffic_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals
 
 
+def traffic_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bad log lines set aside by the totals job, with their line number and reason."""
+    out_dir = scratch_path(spark, "traffic")
+    run_traffic_totals(spark, load_table(spark, data_dir, "flow_log"), out_dir)
+    return spark.read.parquet(f"{out_dir}/quarantine").select("line_no", "line", "reason")
+
+
 def traffic_job_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line-quality counters observed while the totals job parses the log."""
     _, counters = run_traffic_totals(spark, load_table(spark, data_dir, "flow_log"), scratch_path(spark, "traffic"))
@@ -183,6 +195,16 @@ SELECT count(*) AS lines,
 FROM c
 """
 
+TRAFFIC_QUARANTINE_SQL = r"""
+WITH f AS (SELECT line_no, line, string_split(regexp_replace(line, '\t+$', ''), chr(9)) AS p FROM flow_log),
+g AS (SELECT line_no, line, len(p) AS n, CASE WHEN len(p) >= 3 THEN p[len(p) - 2] END AS up_t,
+             CASE WHEN len(p) >= 3 THEN p[len(p) - 1] END AS down_t FROM f),
+c AS (SELECT *, coalesce(regexp_full_match(up_t, '-?[0-9]+') AND regexp_full_match(down_t, '-?[0-9]+')
+             AND TRY_CAST(up_t AS BIGINT) IS NOT NULL AND TRY_CAST(down_t AS BIGINT) IS NOT NULL, false) AS ok FROM g)
+SELECT line_no, line, CASE WHEN line = '' THEN 'empty' WHEN n < 3 THEN 'short' ELSE 'bad_number' END AS reason
+FROM c WHERE n < 3 OR NOT ok
+"""
+
 DECODE_STATUS_CODES_SQL = r"""
 WITH f AS (SELECT line_no, string_split(regexp_replace(line, '\t+$', ''), chr(9)) AS p FROM flow_log)
 SELECT line_no, p[len(p)] AS status,

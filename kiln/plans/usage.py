@@ -99,6 +99,15 @@ def usage_grouping_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("gid", "country", "pkgname", "runs", "uptime_sum")
 
 
+def usage_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs and uptime by country and package with per-country subtotals and a grand total."""
+    out = grouping_sets(
+        _usage(spark, data_dir), [["country", "pkgname"], ["country"], []], ["country", "pkgname"],
+        [F.count(F.lit(1)).alias("runs"), F.sum("uptime").alias("uptime_sum")],
+    )
+    return out.select("gid", "country", "pkgname", "runs", "uptime_sum")
+
+
 def usage_salted_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-package statistics computed in two salted stages so a dominant package is split."""
     return salted_aggregate(_usage(spark, data_dir), "pkgname", "uptime").select(
@@ -211,6 +220,12 @@ SELECT CAST(grouping(country, pkgname) AS INTEGER) AS gid, country, pkgname, cou
 FROM app_usage GROUP BY GROUPING SETS ((country, pkgname), (country), (pkgname), ())
 """
 
+USAGE_ROLLUP_SQL = """
+SELECT CAST(grouping(country, pkgname) AS INTEGER) AS gid, country, pkgname, count(*) AS runs,
+       CAST(sum(uptime) AS BIGINT) AS uptime_sum
+FROM app_usage GROUP BY ROLLUP (country, pkgname)
+"""
+
 USAGE_SALTED_TOTALS_SQL = """
 SELECT pkgname, count(*) AS runs, CAST(sum(uptime) AS BIGINT) AS uptime_sum, min(uptime) AS uptime_min,
        max(uptime) AS uptime_max, avg(uptime) AS uptime_avg

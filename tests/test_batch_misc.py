@@ -70,3 +70,20 @@ def test_bundle_rollup_with_cycle(spark):
     df = spark.createDataFrame(rows, "id long, parent_id long, price long, discount long")
     got = {r.id: r.cost for r in bundle_rollup(df).collect()}
     assert got == {1: 120, 2: 40, 3: 90, 4: 30, 5: 80, 6: 6, 7: None, 8: None, 9: None}
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["traffic_quarantine", "consumer_lag", "usage_rollup", "cells_copy"],
+)
+def test_added_queries(spark, folder, name):
+    from kiln.plans import cells, topics, traffic, usage
+
+    jobs = {
+        "traffic_quarantine": (traffic.traffic_quarantine, traffic.TRAFFIC_QUARANTINE_SQL),
+        "consumer_lag": (topics.consumer_lag, topics.CONSUMER_LAG_SQL),
+        "usage_rollup": (usage.usage_rollup, usage.USAGE_ROLLUP_SQL),
+        "cells_copy": (cells.cells_copy, cells.CELLS_COPY_SQL),
+    }
+    job, sql = jobs[name]
+    assert_same(job(spark, folder), duck(folder), sql)
