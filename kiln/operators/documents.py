@@ -2,24 +2,31 @@
 
 Changes ``(seq, doc_id, action, source, upsert_source)`` apply in ``seq`` order.  Whether a document exists
 before a change is the last existence-setting change before it (a valid ``index`` or ``upsert`` sets it,
-``delete`` clears it), found with a window over the document's changes.  Versions count effective changes
-since the document's latest creation.  The final source is the last full document (``index``, or an
+``delete`` clears it), found with a chunked keyed scan so a document with very many changes is spread over
+many tasks.  Versions count effective changes since the document's latest creation.  The final source is the last full document (``index``, or an
 ``upsert`` that created it) overlaid field by field with the later patches, last writer winning; that is a
 grouped ``max_by`` over exploded top-level fields.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kiln.functions.json import as_object_map
+from kiln.operators.ordering import keyed_scan
 
 CREATED, UPDATED, DELETED, NOT_FOUND, REJECTED = "created", "updated", "deleted", "not_found", "rejected"
 
 
-def change_results(changes: DataFrame) -> DataFrame:
-    """Every distinct change with ``result``, ``version`` and parsed ``_src`` / ``_ups`` maps."""
+def change_results(changes: DataFrame, chunk_width: int = 1 << 20) -> DataFrame:
+    """Every distinct change with ``result``, ``version`` and parsed ``_src`` / ``_ups`` maps.
+
+    Three keyed scans over each document's changes in ``seq`` order (see ``keyed_scan``), none of which puts
+    a whole document in one task: the last existence-setting change before each change, the running count
+    of effective changes, and that count at the latest creation.  A version is the effective changes since
+    the latest creation.
+    """
     log = (
         changes.dropDuplicates(["seq"])
         .withColumn("_src", as_object_map("source"))
@@ -33,12 +40,8 @@ def change_results(changes: DataFrame) -> DataFrame:
         .when((action == "upsert") & ups_ok, F.lit(1))
         .when(action == "delete", F.lit(0))
     )
-    by_doc = Window.partitionBy("doc_id").orderBy("seq")
-    before = by_doc.rowsBetween(Window.unboundedPreceding, -1)
-    log = log.withColumn("_sets", sets).withColumn(
-        "_exists", F.coalesce(F.last("_sets", ignorenulls=True).over(before), F.lit(0)) == 1
-    )
-    exists = F.col("_exists")
+    log = keyed_scan(log, "doc_id", "seq", sets, "last", "_last_set", inclusive=False, chunk_width=chunk_width)
+    exists = F.coalesce(F.col("_last_set"), F.lit(0)) == 1
     result = (
         F.when(action == "index", F.when(~src_ok, REJECTED).when(exists, UPDATED).otherwise(CREATED))
         .when(action == "update", F.when(~exists, NOT_FOUND).when(~src_ok, REJECTED).otherwise(UPDATED))
@@ -53,11 +56,11 @@ def change_results(changes: DataFrame) -> DataFrame:
     )
     log = log.withColumn("result", result)
     effective = F.col("result").isin(CREATED, UPDATED, DELETED)
-    upto = by_doc.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    log = log.withColumn("_life", F.sum(F.when(F.col("result") == CREATED, 1).otherwise(0)).over(upto))
-    per_life = Window.partitionBy("doc_id", "_life").orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    version = F.sum(F.when(effective, 1).otherwise(0)).over(per_life)
-    return log.withColumn("version", F.when(effective, version).cast("bigint"))
+    log = keyed_scan(log, "doc_id", "seq", F.when(effective, 1).otherwise(0), "sum", "_effective", chunk_width=chunk_width)
+    at_creation = F.when(F.col("result") == CREATED, F.col("_effective"))
+    log = keyed_scan(log, "doc_id", "seq", at_creation, "last", "_created_at", chunk_width=chunk_width)
+    version = F.col("_effective") - F.col("_created_at") + 1
+    return log.withColumn("version", F.when(effective, version).cast("bigint")).drop("_last_set", "_effective", "_created_at")
 
 
 def _replaces(col_result: Column, action: Column) -> Column:

@@ -97,3 +97,37 @@ def window_columns(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     for name, make in exprs.items():
         df = df.withColumn(name, make(w))
     return df
+
+
+def keyed_scan(
+    df: DataFrame, key: str, order: str, value: Column, kind: str, out: str,
+    inclusive: bool = True, chunk_width: int = 1 << 20,
+) -> DataFrame:
+    """A running scan per key in ``order`` without putting a whole key in one task.
+
+    ``kind`` is ``"sum"`` (running sum, NULL counted as 0) or ``"last"`` (last non-NULL value).  Rows are cut
+    into chunks of ``chunk_width`` consecutive ``order`` values; each chunk is scanned by its own window, and
+    what enters a chunk comes from a scan over the per-chunk summaries (one row per key and chunk).  With
+    ``inclusive=False`` the current row is left out.  ``order`` must be an integer column.
+    """
+    v = "_scan_v"
+    data = df.withColumn(v, value).withColumn("_chunk", F.floor(F.col(order) / chunk_width).cast("bigint"))
+    if kind == "sum":
+        summary = data.groupBy(key, "_chunk").agg(F.sum(v).alias("_s"))
+        entering = F.sum("_s")
+    elif kind == "last":
+        summary = data.groupBy(key, "_chunk").agg(F.max_by(F.col(v), F.when(F.col(v).isNotNull(), F.col(order))).alias("_s"))
+        entering = F.last("_s", ignorenulls=True)
+    else:
+        raise ValueError(f"unknown scan kind {kind}")
+    before = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    summary = summary.select(key, "_chunk", entering.over(before).alias("_in"))
+    local_frame = Window.partitionBy(key, "_chunk").orderBy(order).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow if inclusive else -1
+    )
+    joined = data.join(summary, [key, "_chunk"])
+    if kind == "sum":
+        result = F.coalesce(F.sum(v).over(local_frame), F.lit(0)) + F.coalesce(F.col("_in"), F.lit(0))
+    else:
+        result = F.coalesce(F.last(v, ignorenulls=True).over(local_frame), F.col("_in"))
+    return joined.withColumn(out, result).drop(v, "_chunk", "_in")

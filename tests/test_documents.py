@@ -195,3 +195,13 @@ def test_apply_mapping(spark, folder):
 
 def test_parse_create_dates(spark, folder):
     assert_same(documents.parse_create_dates(spark, folder), duck(folder), documents.PARSE_CREATE_DATES_SQL)
+
+
+def test_change_results_independent_of_chunking(spark, folder):
+    from kiln.operators.documents import change_results
+    from kiln.session import load_table
+
+    _, results = fold(duck(folder))
+    log = load_table(spark, folder, "doc_changes")
+    got = {r.seq: (r.doc_id, r.action, r.result, r.version) for r in change_results(log, chunk_width=7).collect()}
+    assert got == results

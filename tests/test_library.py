@@ -182,3 +182,22 @@ def test_stream_join_definition(spark):
     left = spark.createDataFrame([("k", dt.datetime(2026, 6, 1, 0, 0, 0))], "key string, ts timestamp")
     right = spark.createDataFrame([("k", dt.datetime(2026, 6, 1, 0, 0, 30)), ("k", dt.datetime(2026, 6, 1, 1, 0, 0))], "key string, rts timestamp")
     assert stream_join(left, right, ["key"], "ts", "rts", "1 minute", "10 minutes").count() == 1
+
+
+@pytest.mark.parametrize("width", [1, 3, 1 << 20])
+def test_keyed_scan_matches_window(spark, width):
+    from pyspark.sql import Window
+
+    # Invented rows: key "a" spans many chunks, key "b" few; some values are NULL.
+    rows = [("a", i, (i % 4) if i % 3 else None) for i in range(1, 40)] + [("b", i * 7, 1) for i in range(5)]
+    df = spark.createDataFrame(rows, "k string, s long, v int")
+    out = ordering.keyed_scan(df, "k", "s", F.col("v"), "last", "last_ex", inclusive=False, chunk_width=width)
+    out = ordering.keyed_scan(out, "k", "s", F.col("v"), "sum", "run", chunk_width=width)
+    w = Window.partitionBy("k").orderBy("s")
+    want = df.select(
+        "k", "s",
+        F.last("v", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("last_ex"),
+        F.coalesce(F.sum("v").over(w.rowsBetween(Window.unboundedPreceding, 0)), F.lit(0)).alias("run"),
+    )
+    got = sorted(tuple(r) for r in out.select("k", "s", "last_ex", "run").collect())
+    assert got == sorted(tuple(r) for r in want.collect())
