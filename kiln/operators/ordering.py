@@ -41,6 +41,31 @@ def with_position(
     return out.drop("_rid", "_part_no", "_offset")
 
 
+def write_in_order(df: DataFrame, order: Sequence[Column | str], path: str, pos_col: str = "pos",
+                   key_col: str = "order_key") -> DataFrame:
+    """Write ``df`` totally ordered by ``order`` and return it read back with 1-based positions.
+
+    Files in name order hold the rows in order, each row carrying ``key_col``, an increasing key (task index
+    in the high bits, row index in the low ones).  The write is the only materialization: positions are the
+    row index plus the row counts of earlier tasks, from a table with one row per task.
+    """
+    tagged = df.orderBy(*order).withColumn(key_col, F.monotonically_increasing_id())
+    tagged.write.parquet(path)
+    stored = df.sparkSession.read.parquet(path).withColumn("_part_no", F.shiftright(key_col, _ROW_BITS))
+    counts = stored.groupBy("_part_no").agg(F.count(F.lit(1)).alias("_n"))
+    # One row per writing task, so this window is tiny.
+    offsets = counts.select(
+        "_part_no",
+        F.coalesce(
+            F.sum("_n").over(Window.orderBy("_part_no").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_offset"),
+    )
+    local_index = F.col(key_col) - F.shiftleft(F.col("_part_no"), _ROW_BITS)
+    return stored.join(F.broadcast(offsets), "_part_no").withColumn(
+        pos_col, F.col("_offset") + local_index + 1
+    ).drop("_part_no", "_offset")
+
+
 def file_positions(df: DataFrame, file_col: str = "file", pos_col: str = "pos") -> DataFrame:
     """Tag each row with its Spark partition (the output file it will be written to) and 1-based index."""
     rid = F.monotonically_increasing_id()

@@ -55,7 +55,6 @@ def run_traffic_totals(spark: SparkSession, flow_log: DataFrame, out_dir: str) -
     """
     parsed = parse_traffic(flow_log)
     observed, obs = job_counters(parsed, traffic_counters(parsed), "traffic_lines")
-    observed = observed.persist()
     totals = sum_traffic(observed.filter(~F.col("_bad")))
     write_delimited(totals, f"{out_dir}/totals")
     counters = obs.get
@@ -64,9 +63,9 @@ def run_traffic_totals(spark: SparkSession, flow_log: DataFrame, out_dir: str) -
         .when(F.col("_n_fields") < 3, F.lit("short"))
         .otherwise(F.lit("bad_number"))
     )
-    quarantine = observed.filter(F.col("_bad")).select("line_no", "line", reason.alias("reason"))
+    # A second, narrow scan: cheaper at scale than keeping the parsed log between the two writes.
+    quarantine = parsed.filter(F.col("_bad")).select("line_no", "line", reason.alias("reason"))
     quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    observed.unpersist()
     return read_totals(spark, f"{out_dir}/totals"), counters
 
 
