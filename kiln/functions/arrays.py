@@ -54,3 +54,10 @@ def sliding(arr, size: int, step: int) -> Column:
     n = F.size(arr)
     chunks = F.transform(F.sequence(F.lit(1), F.greatest(n, F.lit(1)), F.lit(step)), lambda s: F.slice(arr, s, size))
     return F.slice(chunks, 1, F.floor((n + step - 1) / step).cast("int"))
+
+
+def scan_right(arr, zero: Column, fn: Callable[[Column, Column], Column]) -> Column:
+    """All ``n + 1`` intermediate values of :func:`fold_right`, ending with ``zero``."""
+    return F.aggregate(
+        F.reverse(_col(arr)), F.array(zero), lambda acc, x: F.array_prepend(acc, fn(x, F.element_at(acc, 1)))
+    )

@@ -156,3 +156,13 @@ def keyed_scan(
     else:
         result = F.coalesce(F.last(v, ignorenulls=True).over(local_frame), F.col("_in"))
     return joined.withColumn(out, result).drop(v, "_chunk", "_in")
+
+
+def rank_traffic(totals: DataFrame, key: str = "phone") -> DataFrame:
+    """Totals split by parity of ``up + down`` (odd to part 0) and numbered by total descending in each part.
+
+    Ties all survive, ordered by key.
+    """
+    recomputed = totals.withColumn("total", F.col("up") + F.col("down"))
+    parted = recomputed.withColumn("part", F.when(F.col("total") % 2 == 1, F.lit(0)).otherwise(F.lit(1)).cast("int"))
+    return with_position(parted, [F.col("part"), F.col("total").desc(), F.col(key)], "pos", restart_by="part")

@@ -113,3 +113,11 @@ def apply_udaf(
 
     partials = df.select(*keys, value).mapInPandas(fold_partition, f"{key_schema}, {state_schema}")
     return partials.repartition(*keys).mapInPandas(merge_partition, f"{key_schema}, result {result_type}")
+
+
+def apply_udtf(spark: SparkSession, df: DataFrame, name: str, table_function, args: Sequence[str]) -> DataFrame:
+    """Run a user's one-row-to-many table function over each row (a lateral join), registered as ``name``."""
+    spark.udtf.register(name, table_function)
+    view = f"udtf_input_{name}"
+    df.createOrReplaceTempView(view)
+    return spark.sql(f"SELECT t.* FROM {view}, LATERAL {name}({', '.join(args)}) t")

@@ -9,8 +9,8 @@ from pyspark.sql.types import StructField, StructType, LongType, StringType
 from kiln.functions.text import split_keep_inner
 from kiln.operators.aggregates import job_counters, traffic_totals as sum_traffic
 from kiln.operators.joins import decode_values
-from kiln.operators.layout import partition_by_parity, partition_by_prefix
-from kiln.operators.ordering import with_position
+from kiln.operators.layout import partition_by_prefix
+from kiln.operators.ordering import rank_traffic
 from kiln.session import load_table, scratch_path
 from kiln.sources.files import parse_ragged, route_lines, write_compressed_text, write_delimited
 
@@ -104,8 +104,7 @@ def traffic_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals split by parity of the total (odd to part 0) and sorted by total descending in each part."""
     out_dir = scratch_path(spark, "traffic-rank")
     totals, _ = run_traffic_totals(spark, load_table(spark, data_dir, "flow_log"), f"{out_dir}/job1")
-    parted = partition_by_parity(totals, "total")
-    ranked = with_position(parted, [F.col("part"), F.col("total").desc(), F.col("phone")], "pos", restart_by="part")
+    ranked = rank_traffic(totals)
     ranked.select("part", "pos", "phone", "up", "down", "total").write.partitionBy("part").parquet(f"{out_dir}/ranked")
     back = spark.read.parquet(f"{out_dir}/ranked")
     return back.select(F.col("part").cast("int"), "pos", "phone", "up", "down", "total")
@@ -145,15 +144,10 @@ def compressed_rewrite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_fields_udtf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each log line to one row per tab-separated field, by a user table function callable from SQL."""
-    from kiln.operators.udfs import register_split_fields
+    from kiln.operators.udfs import SplitFields, apply_udtf
 
-    register_split_fields(spark)
     lines = load_table(spark, data_dir, "flow_log")
-    view = f"flow_lines_{abs(hash(data_dir)) % 10**8}"
-    lines.createOrReplaceTempView(view)
-    return spark.sql(
-        f"SELECT t.line_no, t.field_no, t.field FROM {view}, LATERAL split_fields(line_no, line) t"
-    )
+    return apply_udtf(spark, lines, "split_fields", SplitFields, ["line_no", "line"])
 
 
 TRAFFIC_TOTALS_SQL = r"""

@@ -117,3 +117,36 @@ def multi_export(df: DataFrame, branches: dict[str, Column], path: str, fmt: str
     )
     tagged = df.withColumn("branch", F.explode(names))
     tagged.write.mode("overwrite").partitionBy("branch").format(fmt).save(path)
+
+
+def read_json(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """JSON lines with a declared schema (or one inferred from the data when none is given)."""
+    reader = spark.read
+    if schema:
+        reader = reader.schema(schema)
+    return reader.json(path)
+
+
+def read_delimited(spark: SparkSession, path: str, fields: dict[str, int], sep: str = "\t",
+                   numeric: Sequence[str] = (), on_error: str = "fail", min_fields: int = 0) -> DataFrame:
+    """Typed fields by position (negative counts from the end) from ragged delimited text lines.
+
+    ``on_error="fail"`` fails the job on the first bad line, naming its text; ``"drop"`` leaves bad lines
+    out; ``"keep"`` returns them with the ``_bad`` flag for a quarantine.
+    """
+    parsed = parse_ragged(read_lines(spark, path), "line", sep, fields, numeric, min_fields)
+    if on_error == "keep":
+        return parsed
+    if on_error == "drop":
+        return parsed.filter(~F.col("_bad")).drop("_bad", "_n_fields")
+    # A filter, not a dropped column, so the check cannot be pruned away.
+    checked = parsed.filter(
+        F.when(F.col("_bad"), F.raise_error(F.concat(F.lit("bad line: "), F.col("line")))).otherwise(F.lit(True))
+    )
+    return checked.drop("_bad", "_n_fields")
+
+
+def write_compressed(df: DataFrame, path: str, fmt: str = "parquet", codec: str = "snappy") -> DataFrame:
+    """Write (or rewrite) a dataset with a compression codec, replacing earlier output; returns it read back."""
+    df.write.mode("overwrite").format(fmt).option("compression", codec).save(path)
+    return df.sparkSession.read.format(fmt).load(path)

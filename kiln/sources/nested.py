@@ -51,3 +51,8 @@ def load_nested(lines: DataFrame, col: str = "line") -> DataFrame:
         children.alias("children"),
         F.struct(F.element_at(addr, 1).alias("street"), F.try_element_at(addr, F.lit(2)).alias("city")).alias("address"),
     )
+
+
+def read_nested_delimited(spark, path: str) -> DataFrame:
+    """Read ``name,friends,children,address`` text lines from ``path`` into nested columns."""
+    return load_nested(spark.read.text(path).withColumnRenamed("value", "line"))

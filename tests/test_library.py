@@ -201,3 +201,30 @@ def test_keyed_scan_matches_window(spark, width):
     )
     got = sorted(tuple(r) for r in out.select("k", "s", "last_ex", "run").collect())
     assert got == sorted(tuple(r) for r in want.collect())
+
+
+def test_readers_and_writers(spark, tmp_path):
+    from kiln.functions import arrays as A
+    from kiln.session import scratch_path
+    from kiln.sources import files as S
+    from kiln.sources.formats import avro_table
+    from kiln.sources.nested import read_nested_delimited
+
+    # Made-up ragged log lines: one good, one with a trailing tab, one bad number.
+    (tmp_path / "log.txt").write_text("1\t1350\tx\t10\t20\t200\n2\t1350\tx\ty\t1\t2\t200\t\n3\t1351\t5\t1 2\t200\n")
+    spec = {"phone": 2, "up": -3, "down": -2}
+    kept = S.read_delimited(spark, str(tmp_path / "log.txt"), spec, numeric=("up", "down"), on_error="drop")
+    assert sorted((r.phone, r.up, r.down) for r in kept.collect()) == [("1350", 1, 2), ("1350", 10, 20)]
+    with pytest.raises(Exception, match="bad line"):
+        S.read_delimited(spark, str(tmp_path / "log.txt"), spec, numeric=("up", "down")).collect()
+    (tmp_path / "p.json").write_text('{"name": "TOM", "age": 20}\n{"name": "Jerry", "age": 10}\n')
+    assert S.read_json(spark, str(tmp_path / "p.json"), "name string, age int").filter("age > 12").count() == 1
+    (tmp_path / "n.txt").write_text("ann,bo_cy,a:3_b:4,street 1_town\n")
+    row = read_nested_delimited(spark, str(tmp_path / "n.txt")).first()
+    assert (row.friends, row.children, row.address.city) == (["bo", "cy"], {"a": 3, "b": 4}, "town")
+    df = spark.createDataFrame([(1, "a"), (2, None)], "id long, s string")
+    assert sorted(map(tuple, S.write_compressed(df, scratch_path(spark, "gz"), "json", "gzip").select("id", "s").collect())) == [(1, "a"), (2, None)]
+    assert avro_table(df, scratch_path(spark, "av")).count() == 2
+    z = F.lit(5).cast("bigint")
+    got = spark.range(1).select(A.scan_right(F.array(*[F.lit(i).cast("bigint") for i in range(1, 5)]), z, lambda a, b: a - b).alias("r")).first().r
+    assert got == [3, -2, 4, -1, 5]
