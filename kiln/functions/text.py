@@ -16,19 +16,25 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+_REGEX_META = set(".$|()[{^?*+\\")
+
+
 def split_keep_inner(text, sep: str) -> Column:
     """Split on a literal one-character separator the way Java's ``String.split`` does.
 
     Leading and inner empty tokens are kept and trailing empty tokens dropped; the empty string gives one
-    empty token and a string made only of separators gives none.
+    empty token and a string made only of separators gives none.  The text is split once; trailing empty
+    tokens are cut with array functions.
     """
     text = _col(text)
-    quoted = "\\Q" + sep + "\\E"
-    stripped = F.regexp_replace(text, f"(?:{quoted})+$", "")
+    pattern = sep if (len(sep) == 1 and sep not in _REGEX_META) else "\\Q" + sep + "\\E"
+    parts = F.split(text, pattern, -1)
+    # 1-based position, counted from the end, of the last non-empty token (0 when every token is empty).
+    last_filled = F.array_position(F.transform(F.reverse(parts), lambda x: x != ""), True)
     return (
         F.when(text == "", F.array(F.lit("")))
-        .when(stripped == "", F.array().cast("array<string>"))
-        .otherwise(F.split(stripped, quoted, -1))
+        .when(last_filled == 0, F.array().cast("array<string>"))
+        .otherwise(F.slice(parts, 1, F.size(parts) - last_filled + 1))
     )
 
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kiln.functions.compute import with_computed_once
 from kiln.functions.json import as_object_map
 from kiln.operators.ordering import keyed_scan
 
@@ -27,10 +28,8 @@ def change_results(changes: DataFrame, chunk_width: int = 1 << 20) -> DataFrame:
     of effective changes, and that count at the latest creation.  A version is the effective changes since
     the latest creation.
     """
-    log = (
-        changes.dropDuplicates(["seq"])
-        .withColumn("_src", as_object_map("source"))
-        .withColumn("_ups", as_object_map("upsert_source"))
+    log = with_computed_once(
+        changes.dropDuplicates(["seq"]), {"_src": as_object_map("source"), "_ups": as_object_map("upsert_source")}
     )
     action = F.col("action")
     src_ok = F.col("_src").isNotNull()

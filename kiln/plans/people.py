@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiln.functions.columns import collect_typed
+from kiln.functions.compute import with_computed_once
 from kiln.functions.json import json_integer, json_string, parse_object
 from kiln.operators.aggregates import collect_matching
 from kiln.operators.udfs import make_append_salt, register_udf
@@ -15,7 +16,7 @@ from kiln.sources.nested import load_nested, nested_lines
 
 def parsed_people(person_lines: DataFrame) -> DataFrame:
     """Lines that are complete JSON objects, with the object as variant ``_v``; other lines are skipped."""
-    return person_lines.withColumn("_v", parse_object("line")).filter(F.col("_v").isNotNull())
+    return with_computed_once(person_lines, {"_v": parse_object("line")}).filter(F.col("_v").isNotNull())
 
 
 def people(person_lines: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, LongType, StringType
 
+from kiln.functions.compute import with_computed_once
 from kiln.functions.text import split_keep_inner
 from kiln.operators.aggregates import job_counters, traffic_totals as sum_traffic
 from kiln.operators.joins import decode_values
@@ -63,8 +64,9 @@ def run_traffic_totals(spark: SparkSession, flow_log: DataFrame, out_dir: str) -
         .when(F.col("_n_fields") < 3, F.lit("short"))
         .otherwise(F.lit("bad_number"))
     )
-    # A second, narrow scan: cheaper at scale than keeping the parsed log between the two writes.
-    quarantine = parsed.filter(F.col("_bad")).select("line_no", "line", reason.alias("reason"))
+    # A second, narrow scan, cheaper at scale than keeping the parsed log between the two writes.  It reads
+    # through the observed frame, whose metrics node keeps the split from being copied into the filter.
+    quarantine = observed.filter(F.col("_bad")).select("line_no", "line", reason.alias("reason"))
     quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     return read_totals(spark, f"{out_dir}/totals"), counters
 
@@ -124,7 +126,7 @@ def decode_status_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status code names from a small dictionary; an unknown code fails the job."""
     lines = load_table(spark, data_dir, "flow_log")
     fields = split_keep_inner("line", "\t")
-    kept = lines.select("line_no", fields.alias("_f")).filter(F.size("_f") >= 3)
+    kept = with_computed_once(lines.select("line_no", "line"), {"_f": fields}).filter(F.size("_f") >= 3)
     kept = kept.select("line_no", F.element_at("_f", -1).alias("status"))
     return decode_values(kept, "status", STATUS_NAMES, "status_name")
 

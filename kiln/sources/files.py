@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kiln.functions.compute import with_computed_once
 from kiln.functions.text import split_keep_inner, strict_long
 
 
@@ -40,8 +41,7 @@ def parse_ragged(
     ``_bad``: a line is bad when it has fewer than ``min_fields`` fields or a ``numeric`` field is not a plain
     signed 64-bit decimal.
     """
-    parts = split_keep_inner(col, sep)
-    out = lines.withColumn("_fields", parts).withColumn("_n_fields", F.size("_fields"))
+    out = with_computed_once(lines, {"_fields": split_keep_inner(col, sep)}).withColumn("_n_fields", F.size("_fields"))
     enough = F.col("_n_fields") >= min_fields
     for name, pos in fields.items():
         value = F.when(enough, F.try_element_at("_fields", F.lit(pos)))
