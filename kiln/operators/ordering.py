@@ -126,15 +126,25 @@ def window_columns(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
 
 def keyed_scan(
     df: DataFrame, key: str, order: str, value: Column, kind: str, out: str,
-    inclusive: bool = True, chunk_width: int = 1 << 20,
+    inclusive: bool = True, chunk_width: int | None = 1 << 20,
 ) -> DataFrame:
     """A running scan per key in ``order`` without putting a whole key in one task.
 
     ``kind`` is ``"sum"`` (running sum, NULL counted as 0) or ``"last"`` (last non-NULL value).  Rows are cut
     into chunks of ``chunk_width`` consecutive ``order`` values; each chunk is scanned by its own window, and
     what enters a chunk comes from a scan over the per-chunk summaries (one row per key and chunk).  With
-    ``inclusive=False`` the current row is left out.  ``order`` must be an integer column.
+    ``inclusive=False`` the current row is left out.  ``order`` must be an integer column.  With
+    ``chunk_width=None`` a single window per key is used, for data whose largest key is known to be small.
     """
+    if chunk_width is None:
+        frame = Window.partitionBy(key).orderBy(order).rowsBetween(
+            Window.unboundedPreceding, Window.currentRow if inclusive else -1
+        )
+        if kind == "sum":
+            return df.withColumn(out, F.coalesce(F.sum(value).over(frame), F.lit(0)))
+        if kind == "last":
+            return df.withColumn(out, F.last(value, ignorenulls=True).over(frame))
+        raise ValueError(f"unknown scan kind {kind}")
     v = "_scan_v"
     data = df.withColumn(v, value).withColumn("_chunk", F.floor(F.col(order) / chunk_width).cast("bigint"))
     if kind == "sum":

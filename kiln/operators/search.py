@@ -33,6 +33,16 @@ def term_postings(docs: DataFrame, fields: Sequence[str] = ("title", "content"))
     ).select("field", "term", "doc_id", "tf", "doc_len")
 
 
+def build_index(docs: DataFrame, path: str, fields: Sequence[str] = ("title", "content")) -> DataFrame:
+    """Write the postings of ``docs`` to ``path`` sorted by (field, term) and return the stored index.
+
+    Tokenizing happens once here; searches read the stored postings, and the sort lets a term lookup skip
+    row groups by their min/max statistics.
+    """
+    term_postings(docs, fields).repartitionByRange("field", "term").sortWithinPartitions("field", "term").write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
 def with_total_hits(hits: DataFrame) -> DataFrame:
     """Add ``total_hits``, the number of hit rows, as a scalar subquery."""
     return hits.withColumn("total_hits", hits.select(F.count(F.lit(1))).scalar())

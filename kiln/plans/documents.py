@@ -30,8 +30,11 @@ def store_collection(spark: SparkSession, docs: DataFrame, path: str) -> DataFra
 
 
 def final_collection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The collection after all changes, stored as a table and read back."""
-    docs = D.collection(_results(spark, data_dir))
+    """The collection after all changes, stored as a table and read back.
+
+    The per-change results feed both the final state and the field merge, so they are checkpointed once.
+    """
+    docs = D.collection(_results(spark, data_dir).checkpoint())
     return store_collection(spark, docs, scratch_path(spark, "articles"))
 
 
@@ -63,8 +66,14 @@ def docs_apply_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def term_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Postings of title and content terms."""
-    return S.term_postings(final_collection(spark, data_dir), INDEXED_FIELDS)
+    """Postings of title and content terms, stored as the search index."""
+    return _index(spark, final_collection(spark, data_dir))
+
+
+def _index(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    return S.build_index(docs, scratch_path(spark, "postings"), INDEXED_FIELDS).select(
+        "field", "term", "doc_id", "tf", "doc_len"
+    )
 
 
 def search_all(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,22 +84,22 @@ def search_all(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_text_bm25(spark: SparkSession, data_dir: str, query: str = "lucene 全文 RESTful", k: int = 10) -> DataFrame:
     """Free-text search over title and content, BM25-ranked top ``k``."""
     docs = final_collection(spark, data_dir)
-    return S.bm25(S.term_postings(docs, INDEXED_FIELDS), docs, query, k)
+    return S.bm25(_index(spark, docs), docs, query, k)
 
 
 def search_wildcard(spark: SparkSession, data_dir: str, field: str = "title", pattern: str = "pra*") -> DataFrame:
     """Wildcard search on whole terms of one field."""
-    return S.search_wildcard(S.term_postings(final_collection(spark, data_dir), INDEXED_FIELDS), field, pattern)
+    return S.search_wildcard(_index(spark, final_collection(spark, data_dir)), field, pattern)
 
 
 def search_term(spark: SparkSession, data_dir: str, field: str = "content", term: str = "全") -> DataFrame:
     """Exact term search in one field."""
-    return S.search_term(S.term_postings(final_collection(spark, data_dir), INDEXED_FIELDS), field, term)
+    return S.search_term(_index(spark, final_collection(spark, data_dir)), field, term)
 
 
 def search_fuzzy(spark: SparkSession, data_dir: str, field: str = "title", query: str = "halmur") -> DataFrame:
     """Near-spelling search in one field."""
-    return S.search_fuzzy(S.term_postings(final_collection(spark, data_dir), INDEXED_FIELDS), field, query)
+    return S.search_fuzzy(_index(spark, final_collection(spark, data_dir)), field, query)
 
 
 def dictionary_postings(spark: SparkSession, data_dir: str) -> DataFrame:

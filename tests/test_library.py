@@ -228,3 +228,11 @@ def test_readers_and_writers(spark, tmp_path):
     z = F.lit(5).cast("bigint")
     got = spark.range(1).select(A.scan_right(F.array(*[F.lit(i).cast("bigint") for i in range(1, 5)]), z, lambda a, b: a - b).alias("r")).first().r
     assert got == [3, -2, 4, -1, 5]
+
+
+def test_keyed_scan_single_window_path(spark):
+    rows = [("a", i, (i % 4) if i % 3 else None) for i in range(1, 20)]
+    df = spark.createDataFrame(rows, "k string, s long, v int")
+    chunked = ordering.keyed_scan(df, "k", "s", F.col("v"), "last", "o", inclusive=False, chunk_width=4)
+    single = ordering.keyed_scan(df, "k", "s", F.col("v"), "last", "o", inclusive=False, chunk_width=None)
+    assert sorted(map(tuple, chunked.collect())) == sorted(map(tuple, single.collect()))
