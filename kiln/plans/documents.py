@@ -24,8 +24,8 @@ def _results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_collection(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
-    """Replace the stored collection at ``path`` with ``docs`` and return the stored table."""
-    docs.write.mode("overwrite").parquet(path)
+    """Store ``docs`` as the collection's new state at a new ``path`` and return the stored table."""
+    docs.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

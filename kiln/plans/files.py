@@ -23,7 +23,7 @@ def file_lines(files: DataFrame) -> DataFrame:
 def word_count_job(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """The main batch job: count space-separated words of every file in ``input_dir``.
 
-    Writes ``word<TAB>count`` lines to ``output_dir`` (replacing earlier output) and returns them read back.
+    Writes ``word<TAB>count`` lines to the new folder ``output_dir`` and returns them read back.
     """
     counts = word_count(file_lines(read_whole_files(spark, input_dir)), "line", " ")
     write_delimited(counts, output_dir)

@@ -67,7 +67,7 @@ def run_traffic_totals(spark: SparkSession, flow_log: DataFrame, out_dir: str) -
     # A second, narrow scan, cheaper at scale than keeping the parsed log between the two writes.  It reads
     # through the observed frame, whose metrics node keeps the split from being copied into the filter.
     quarantine = observed.filter(F.col("_bad")).select("line_no", "line", reason.alias("reason"))
-    quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    quarantine.write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
     return read_totals(spark, f"{out_dir}/totals"), counters
 
 

@@ -64,9 +64,9 @@ def read_tagged(df: DataFrame, file_col: str, prefixes: dict[str, str], default:
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = "\t", null_text: str = "null") -> None:
-    """Write rows as separator-joined lines without a header, replacing earlier output."""
+    """Write rows as separator-joined lines without a header into a new folder ``path``."""
     cols = [F.coalesce(F.col(c).cast("string"), F.lit(null_text)) for c in df.columns]
-    df.select(F.concat_ws(sep, *cols).alias("value")).write.mode("overwrite").text(path)
+    df.select(F.concat_ws(sep, *cols).alias("value")).write.mode("errorifexists").text(path)
 
 
 def route_lines(df: DataFrame, col: str, needle: str, path: str) -> DataFrame:
@@ -74,13 +74,13 @@ def route_lines(df: DataFrame, col: str, needle: str, path: str) -> DataFrame:
     routed = df.select(col).distinct().withColumn(
         "route", F.when(F.col(col).contains(needle), F.lit("target")).otherwise(F.lit("other"))
     )
-    routed.write.mode("overwrite").partitionBy("route").parquet(path)
+    routed.write.mode("errorifexists").partitionBy("route").parquet(path)
     return routed.sparkSession.read.parquet(path).select(col, "route")
 
 
 def write_compressed_text(df: DataFrame, col: str, path: str, codec: str = "gzip") -> None:
-    """Write one column as compressed text lines, replacing earlier output."""
-    df.select(F.col(col).alias("value")).write.mode("overwrite").option("compression", codec).text(path)
+    """Write one column as compressed text lines into a new folder ``path``."""
+    df.select(F.col(col).alias("value")).write.mode("errorifexists").option("compression", codec).text(path)
 
 
 def escape_export(col: Column, sep: str, null_token: str) -> Column:
@@ -101,8 +101,8 @@ def export_lines(df: DataFrame, sep: str = "\u0001", null_token: str = "\\N") ->
 
 
 def export_directory(df: DataFrame, path: str, sep: str = "\u0001", null_token: str = "\\N") -> None:
-    """Export rows as delimited text lines into ``path``, replacing earlier output."""
-    export_lines(df, sep, null_token).write.mode("overwrite").text(path)
+    """Export rows as delimited text lines into a new folder ``path``."""
+    export_lines(df, sep, null_token).write.mode("errorifexists").text(path)
 
 
 def multi_export(df: DataFrame, branches: dict[str, Column], path: str, fmt: str = "parquet") -> None:
@@ -116,7 +116,7 @@ def multi_export(df: DataFrame, branches: dict[str, Column], path: str, fmt: str
         lambda x: x.isNotNull(),
     )
     tagged = df.withColumn("branch", F.explode(names))
-    tagged.write.mode("overwrite").partitionBy("branch").format(fmt).save(path)
+    tagged.write.mode("errorifexists").partitionBy("branch").format(fmt).save(path)
 
 
 def read_json(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
@@ -147,6 +147,6 @@ def read_delimited(spark: SparkSession, path: str, fields: dict[str, int], sep:
 
 
 def write_compressed(df: DataFrame, path: str, fmt: str = "parquet", codec: str = "snappy") -> DataFrame:
-    """Write (or rewrite) a dataset with a compression codec, replacing earlier output; returns it read back."""
-    df.write.mode("overwrite").format(fmt).option("compression", codec).save(path)
+    """Write (or rewrite into a new folder) a dataset with a compression codec; returns it read back."""
+    df.write.mode("errorifexists").format(fmt).option("compression", codec).save(path)
     return df.sparkSession.read.format(fmt).load(path)

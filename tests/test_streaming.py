@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from kiln.session import local_path, scratch_path
 from kiln.streaming import jobs
+from kiln.streaming.sinks import read_batches
 from kiln.streaming.sources import RECORD_SCHEMA, stream_file_lines, stream_records
 
 T0 = dt.datetime(2026, 6, 1, 0, 0, 0)
@@ -95,7 +96,7 @@ def test_deduplicate_keeps_lowest_offset(spark, dirs):
     jobs.deduplicate(stream_records(spark, f"{dirs}/in", max_files=1), f"{dirs}/out", f"{dirs}/ck")
     _feed_more(spark, f"{dirs}/in", [_rec(9, "u2", "b", 4, seq=2), _rec(10, "u3", "c", 5, seq=3)], 1)
     jobs.deduplicate(stream_records(spark, f"{dirs}/in", max_files=1), f"{dirs}/out", f"{dirs}/ck")
-    got = sorted(r.offset for r in spark.read.parquet(f"{dirs}/out").collect())
+    got = sorted(r.offset for r in read_batches(spark, f"{dirs}/out").collect())
     assert got == [3, 4, 10]
 
 
@@ -109,3 +110,14 @@ def test_file_lines_stream(spark, dirs):
     jobs.file_lines(stream_file_lines(spark, f"{dirs}/in", max_files=1), f"{dirs}/out", f"{dirs}/ck")
     got = sorted(tuple(r) for r in spark.read.parquet(f"{dirs}/out").collect())
     assert got == [("/b.txt", 1, "x"), ("/b.txt", 2, "y"), ("/sub/a.txt", 1, "one"), ("/sub/a.txt", 2, "two")]
+
+
+def test_retried_batch_counts_once(spark, dirs):
+    from kiln.streaming.sinks import batch_folder_sink
+
+    # Two committed attempts of batch 0 (a retry after the first write) and one of batch 1.
+    write = batch_folder_sink(f"{dirs}/out")
+    write(spark.createDataFrame([(1,), (2,)], "v int"), 0)
+    write(spark.createDataFrame([(1,), (2,)], "v int"), 0)
+    write(spark.createDataFrame([(3,)], "v int"), 1)
+    assert sorted((r.batch_id, r.v) for r in read_batches(spark, f"{dirs}/out").collect()) == [(0, 1), (0, 2), (1, 3)]
