@@ -36,10 +36,10 @@ def term_postings(docs: DataFrame, fields: Sequence[str] = ("title", "content"))
 def build_index(docs: DataFrame, path: str, fields: Sequence[str] = ("title", "content")) -> DataFrame:
     """Write the postings of ``docs`` to ``path`` sorted by (field, term) and return the stored index.
 
-    Tokenizing happens once here; searches read the stored postings, and the sort lets a term lookup skip
-    row groups by their min/max statistics.
+    Tokenizing happens once here; searches read the stored postings.  Each output file is sorted by
+    (field, term), so a term lookup skips row groups by their min/max statistics without a global sort.
     """
-    term_postings(docs, fields).repartitionByRange("field", "term").sortWithinPartitions("field", "term").write.parquet(path)
+    term_postings(docs, fields).sortWithinPartitions("field", "term").write.parquet(path)
     return docs.sparkSession.read.parquet(path)
 
 

@@ -121,3 +121,15 @@ def test_retried_batch_counts_once(spark, dirs):
     write(spark.createDataFrame([(1,), (2,)], "v int"), 0)
     write(spark.createDataFrame([(3,)], "v int"), 1)
     assert sorted((r.batch_id, r.v) for r in read_batches(spark, f"{dirs}/out").collect()) == [(0, 1), (0, 2), (1, 3)]
+
+
+def test_keyed_summary_matches_user_fold(spark, dirs):
+    rows = [_rec(0, "u1", "v0", 5), _rec(1, "u1", "v1", 3), _rec(2, "u2", "w", 1), _rec(3, "u1", "v3", 4), _rec(4, None, "z", 9)]
+    _feed(spark, f"{dirs}/in", [rows[:3]])
+    _feed_more(spark, f"{dirs}/in", rows[3:], 1)
+    jobs.keyed_summary(stream_records(spark, f"{dirs}/in", max_files=1), f"{dirs}/a", f"{dirs}/cka")
+    jobs.keyed_state(stream_records(spark, f"{dirs}/in", max_files=1), f"{dirs}/b", f"{dirs}/ckb")
+    cols = ["records", "first_ts", "last_ts", "last_value"]
+    a = sorted(map(tuple, jobs.read_latest_per_key(spark, f"{dirs}/a", ["key"], cols).collect()))
+    b = sorted(map(tuple, jobs.read_latest_per_key(spark, f"{dirs}/b", ["key"], cols).collect()))
+    assert a == b and len(a) == 2
