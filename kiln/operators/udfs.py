@@ -65,11 +65,6 @@ class SplitFields:
             yield line_no, i, field
 
 
-def register_split_fields(spark: SparkSession) -> None:
-    """Register the field splitter as the SQL table function ``split_fields``."""
-    spark.udtf.register("split_fields", SplitFields)
-
-
 def apply_udaf(
     df: DataFrame,
     keys: Sequence[str],

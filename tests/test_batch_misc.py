@@ -50,7 +50,7 @@ def test_balances_sum_to_zero(spark, sf_small):
 
 def test_avro_without_default_fails(spark, sf_small):
     from kiln.session import load_table, scratch_path
-    from kiln.sources.formats import avro_field, evolved_reader_schema, read_avro, write_avro
+    from kiln.sources.formats import evolved_reader_schema, read_avro, write_avro
 
     df = load_table(spark, sf_small, "fund_transfers")
     path = scratch_path(spark, "avro-nodefault")

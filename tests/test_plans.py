@@ -1,6 +1,5 @@
 """Physical plans have the intended shape: pushed filters, pruned columns, join strategies, no stray Python."""
 
-import os
 import uuid
 
 import pytest

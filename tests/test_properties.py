@@ -1,6 +1,5 @@
 """Laws checked on generated inputs: skew remedies change nothing, samples partition, retention is idempotent."""
 
-import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
