@@ -5,4 +5,12 @@ plans and optimizes the whole job.  Jobs that write output take the destination
 what they wrote, read back.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# User functions defined in this package (aggregate steps, state folds, table functions) are shipped to the
+# Python workers by value, so executors run them without having the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
