@@ -272,3 +272,9 @@ def cells_copy(log: DataFrame, path: str) -> DataFrame:
     """Copy the change log with its full history to ``path`` and return the copy."""
     log.write.mode("errorifexists").parquet(path)
     return log.sparkSession.read.parquet(path)
+
+
+def append_changes(store: str, batch: DataFrame) -> DataFrame:
+    """Append a batch of changes to the stored log at ``store`` without rewriting stored files; returns the log."""
+    batch.select(*CHANGE_COLUMNS).write.mode("append").parquet(store)
+    return batch.sparkSession.read.parquet(store)

@@ -9,7 +9,6 @@ from kiln.operators import cells as C
 from kiln.operators.joins import lookup_join
 from kiln.operators.layout import key_split_points as split_points, partition_by_ranges, spread_keys
 from kiln.operators.ordering import with_position
-from kiln.plans.people import people
 from kiln.session import load_table, scratch_path
 
 # Version limits per column family (families not listed keep one version).
@@ -64,15 +63,6 @@ def cells_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.select("pos", "line")
 
 
-def cells_append_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the odd-seq changes, append the even-seq batch without rewriting, read the visible cells."""
-    changes = _changes(spark, data_dir)
-    store = scratch_path(spark, "cell-store")
-    changes.filter(F.col("seq") % 2 == 1).write.parquet(store)
-    changes.filter(F.col("seq") % 2 == 0).write.mode("append").parquet(store)
-    return C.latest(spark.read.parquet(store)).select(*C.CELL, "ts", "seq", "value")
-
-
 def cells_increment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counter columns (web:views, web:clicks) as sums of their put deltas."""
     return C.increments(_changes(spark, data_dir), "web", ["views", "clicks"])
@@ -169,18 +159,6 @@ def cells_page(spark: SparkSession, data_dir: str, after_key: str = "id5", size:
     return cells.join(rows, "row_key", "left_semi").select(*C.CELL, "ts", "value")
 
 
-def cells_import_wide(spark: SparkSession, data_dir: str, ts: int = 1780272000000) -> DataFrame:
-    """People (latest line per uid) converted to ``info`` cells, written sorted by key in key ranges."""
-    typed = people(load_table(spark, data_dir, "person_lines")).filter(F.col("uid").isNotNull())
-    wide = typed.groupBy("uid").agg(
-        F.max_by(F.struct("name", "age", "city"), "line_id").alias("_p")
-    ).select("uid", "_p.name", "_p.age", "_p.city")
-    cells = C.to_cells(wide, "uid", "info", ["name", "age", "city"], ts)
-    path = scratch_path(spark, "imported")
-    cells.repartitionByRange("row_key").sortWithinPartitions("row_key", "qualifier").write.parquet(path)
-    return spark.read.parquet(path).select(*C.CELL, "ts", "value")
-
-
 def cells_diff(spark: SparkSession, data_dir: str, cut_ts: int = 1780876800000) -> DataFrame:
     """Differences between the table as of ``cut_ts`` (exclusive) and now."""
     changes = _changes(spark, data_dir)

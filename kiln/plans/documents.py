@@ -48,13 +48,6 @@ def docs_change_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return _results(spark, data_dir).select("seq", "doc_id", "action", "result", "version")
 
 
-def docs_multi_get(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Multi-get for the ids of every update and delete change (position = seq)."""
-    changes = load_table(spark, data_dir, "doc_changes").dropDuplicates(["seq"])
-    requests = changes.filter(F.col("action").isin("delete", "update")).select(F.col("seq").alias("position"), "doc_id")
-    return D.multi_get(final_collection(spark, data_dir), requests)
-
-
 def docs_apply_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents typed by the article mapping under strict mode; refused ones also go to their own output."""
     typed, rejected = D.apply_mapping(final_collection(spark, data_dir), ARTICLE_MAPPING, "strict")

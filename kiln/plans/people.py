@@ -11,7 +11,6 @@ from kiln.functions.json import json_integer, json_string, parse_object
 from kiln.operators.aggregates import collect_matching
 from kiln.operators.udfs import make_append_salt, register_udf
 from kiln.session import load_table
-from kiln.sources.nested import load_nested, nested_lines
 
 
 def parsed_people(person_lines: DataFrame) -> DataFrame:
@@ -61,17 +60,6 @@ def mixed_list_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed.select("line_id", plus_one.alias("plus_one"))
 
 
-def nested_people_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """People as delimited text (``name,friends,children,address``) loaded into array, map and struct columns."""
-    lines = nested_lines(parsed_people(load_table(spark, data_dir, "person_lines")))
-    loaded = load_nested(lines)
-    return loaded.select(
-        "line_id", "name", "friends", "children", "address",
-        F.try_element_at("friends", F.lit(1)).alias("first_friend"),
-        F.size("children").alias("n_children"),
-    )
-
-
 PEOPLE_CTE = r"""
 p AS (SELECT line_id, TRY_CAST(line AS JSON) AS j FROM person_lines
       WHERE json_valid(line) AND json_type(TRY_CAST(line AS JSON)) = 'OBJECT'),

@@ -5,27 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kiln.functions.json import json_string
-
-
-def nested_lines(parsed: DataFrame) -> DataFrame:
-    """Render people (variant ``_v``) with a string name as ``name,F,C,A`` text lines.
-
-    F joins friends with ``_``; C joins children as ``key:value`` with ``_`` in key order; A is
-    ``street_city``.
-    """
-    v = F.col("_v")
-    friends = F.coalesce(F.try_variant_get(v, "$.friends", "array<string>"), F.array().cast("array<string>"))
-    children = F.coalesce(F.try_variant_get(v, "$.children", "map<string,string>"), F.create_map().cast("map<string,string>"))
-    entries = F.transform(F.array_sort(F.map_entries(children)), lambda e: F.concat(e["key"], F.lit(":"), e["value"]))
-    address = F.concat_ws(
-        "_", F.try_variant_get(v, "$.address.street", "string"), F.try_variant_get(v, "$.address.city", "string")
-    )
-    name = json_string(v, "$.name")
-    return parsed.filter(name.isNotNull()).select(
-        "line_id",
-        F.concat_ws(",", name, F.array_join(friends, "_"), F.array_join(entries, "_"), address).alias("line"),
-    )
 
 
 def load_nested(lines: DataFrame, col: str = "line") -> DataFrame:

@@ -19,7 +19,6 @@ def folder(request, data_root):
         (cells.cells_get, cells.CELLS_GET_SQL),
         (cells.cells_scan_range, cells.CELLS_SCAN_RANGE_SQL),
         (cells.cells_dump, cells.CELLS_DUMP_SQL),
-        (cells.cells_append_batch, cells.CELLS_LATEST_SQL),
         (cells.cells_increment, cells.CELLS_INCREMENT_SQL),
         (cells.cells_count, cells.CELLS_COUNT_SQL),
         (cells.cells_purge, cells.CELLS_PURGE_SQL),

@@ -81,15 +81,6 @@ def test_change_results_match_fold(spark, folder):
     assert got == results
 
 
-def test_multi_get(spark, folder):
-    con = duck(folder)
-    docs, _ = fold(con)
-    reqs = con.sql("SELECT DISTINCT seq, doc_id FROM doc_changes WHERE action IN ('delete', 'update')").fetchall()
-    want = sorted((s, d) for s, d in reqs if d in docs)
-    got = sorted((r.position, r.doc_id) for r in documents.docs_multi_get(spark, folder).collect())
-    assert got == want
-
-
 TERM = re.compile(r"[^\W\d_]+|\d+", re.UNICODE)
 
 

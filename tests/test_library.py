@@ -236,3 +236,16 @@ def test_keyed_scan_single_window_path(spark):
     chunked = ordering.keyed_scan(df, "k", "s", F.col("v"), "last", "o", inclusive=False, chunk_width=4)
     single = ordering.keyed_scan(df, "k", "s", F.col("v"), "last", "o", inclusive=False, chunk_width=None)
     assert sorted(map(tuple, chunked.collect())) == sorted(map(tuple, single.collect()))
+
+
+def test_append_changes_and_wide_cells(spark):
+    from kiln.session import scratch_path
+
+    store = scratch_path(spark, "store")
+    base = spark.createDataFrame([("r", "f", "q", 1, 1, "put", "a")], "row_key string, family string, qualifier string, ts long, seq long, op string, value string")
+    base.write.parquet(store)
+    log = cells.append_changes(store, spark.createDataFrame([("r", "f", "q", 2, 2, "put", "b")], base.schema))
+    assert [(r.ts, r.value) for r in cells.latest(log).collect()] == [(2, "b")]
+    wide = spark.createDataFrame([("u1", "ann", 30), ("u2", None, None)], "uid string, name string, age int")
+    got = sorted(tuple(r) for r in cells.to_cells(wide, "uid", "info", ["name", "age"], 5).collect())
+    assert got == [("u1", "info", "age", 5, "30"), ("u1", "info", "name", 5, "ann")]
