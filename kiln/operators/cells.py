@@ -278,3 +278,80 @@ def append_changes(store: str, batch: DataFrame) -> DataFrame:
     """Append a batch of changes to the stored log at ``store`` without rewriting stored files; returns the log."""
     batch.select(*CHANGE_COLUMNS).write.mode("append").parquet(store)
     return batch.sparkSession.read.parquet(store)
+
+
+def get_rows(changes: DataFrame, keys: Sequence[str], family: str | None = None, qualifier: str | None = None,
+             ts: int | None = None) -> DataFrame:
+    """Cells of the listed row keys, narrowed to a family, a column, or one exact version timestamp.
+
+    The key list is applied to the raw log (every delete scope lies within a row); the column narrowing only
+    after visibility.  Without ``ts`` the latest cells are returned, with it the version at that timestamp.
+    """
+    scoped = changes.filter(F.col("row_key").isin(*keys))
+    cells = versions(scoped).filter(F.col("ts") == ts) if ts is not None else latest(scoped)
+    if family is not None:
+        cells = cells.filter(F.col("family") == family)
+    if qualifier is not None:
+        cells = cells.filter(F.col("qualifier") == qualifier)
+    return cells
+
+
+def scan_range(changes: DataFrame, start: str | None, stop: str | None, limit: int | None = None) -> DataFrame:
+    """Latest cells of row keys in ``[start, stop)`` (open ends allowed); ``limit`` counts rows, not cells."""
+    scoped = changes
+    if start is not None:
+        scoped = scoped.filter(F.col("row_key") >= start)
+    if stop is not None:
+        scoped = scoped.filter(F.col("row_key") < stop)
+    cells = latest(scoped)
+    if limit is None:
+        return cells
+    return cells.join(F.broadcast(first_rows(cells, limit)), "row_key", "left_semi")
+
+
+def page_after(changes: DataFrame, after_key: str, size: int) -> DataFrame:
+    """Latest cells of the ``size`` row keys that follow ``after_key``."""
+    cells = latest(changes.filter(F.col("row_key") > after_key))
+    return cells.join(F.broadcast(first_rows(cells, size, after_key)), "row_key", "left_semi")
+
+
+def where_column(cells: DataFrame, family: str, qualifier: str, test: Column, if_missing: bool = False,
+                 exclude: bool = True) -> DataFrame:
+    """Whole rows kept by one column's value; rows without the column pass only if ``if_missing``."""
+    tested = (F.col("family") == family) & (F.col("qualifier") == qualifier)
+    verdict = cells.filter(tested).select("row_key", F.coalesce(test, F.lit(False)).alias("_pass"))
+    if if_missing:
+        failing = verdict.filter(~F.col("_pass")).select("row_key").distinct()
+        kept = lookup_join(cells, failing, "row_key", "left_anti")
+    else:
+        passing = verdict.filter(F.col("_pass")).select("row_key").distinct()
+        kept = lookup_join(cells, passing, "row_key", "left_semi")
+    return kept.filter(~tested) if exclude else kept
+
+
+def first_per_row(cells: DataFrame) -> DataFrame:
+    """The first cell of each row in scan order (partial aggregation, no per-row buffering)."""
+    first = cells.groupBy("row_key").agg(F.min(F.struct("family", "qualifier", "ts", "value")).alias("_c"))
+    return first.select("row_key", "_c.family", "_c.qualifier", "_c.ts", "_c.value")
+
+
+def skip_rows(cells: DataFrame, passes: Column) -> DataFrame:
+    """Rows all of whose cells pass (a NULL test fails)."""
+    return rows_where(cells, F.coalesce(passes, F.lit(False)), "all")
+
+
+def while_match(cells: DataFrame, passes: Column) -> DataFrame:
+    """Cells in scan order before the first failing one (all cells when none fails)."""
+    stop = first_failure(cells, passes)
+    return cells.filter(stop.isNull() | (F.struct(*scan_order()) < stop))
+
+
+def dependent_versions(vers: DataFrame, family: str, qualifier: str) -> DataFrame:
+    """Versions sharing (row, ts) with a version of the reference column, the reference included."""
+    stamps = vers.filter((F.col("family") == family) & (F.col("qualifier") == qualifier)).select("row_key", "ts").distinct()
+    return vers.join(stamps, ["row_key", "ts"], "left_semi")
+
+
+def at_timestamps(vers: DataFrame, stamps: Column) -> DataFrame:
+    """Versions whose ``ts`` satisfies ``stamps`` (an ``isin`` list or any predicate on ``ts``)."""
+    return vers.filter(stamps)

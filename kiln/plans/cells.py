@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiln.operators import cells as C
-from kiln.operators.joins import lookup_join
 from kiln.operators.layout import key_split_points as split_points, partition_by_ranges, spread_keys
 from kiln.operators.ordering import with_position
 from kiln.session import load_table, scratch_path
@@ -40,17 +39,12 @@ def cells_versions(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
 
 def cells_get(spark: SparkSession, data_dir: str, keys=("id1", "id12", "id20", "nope"), family: str = "c_f1") -> DataFrame:
     """Latest cells of one family for a list of row keys; missing rows give nothing."""
-    changes = _changes(spark, data_dir).filter(F.col("row_key").isin(*keys))
-    got = C.latest(changes).filter(F.col("family") == family)
-    return got.select(*C.CELL, "ts", "value")
+    return C.get_rows(_changes(spark, data_dir), keys, family).select(*C.CELL, "ts", "value")
 
 
 def cells_scan_range(spark: SparkSession, data_dir: str, start: str = "id2", stop: str = "id3", limit: int = 1000) -> DataFrame:
     """Latest cells of the first ``limit`` rows in ``[start, stop)``, numbered in scan order."""
-    changes = _changes(spark, data_dir).filter((F.col("row_key") >= start) & (F.col("row_key") < stop))
-    cells = C.latest(changes)
-    rows = F.broadcast(C.first_rows(cells, limit))
-    picked = cells.join(rows, "row_key", "left_semi")
+    picked = C.scan_range(_changes(spark, data_dir), start, stop, limit)
     return with_position(picked, C.scan_order(), "pos").select("pos", *C.CELL, "ts", "value")
 
 
@@ -99,18 +93,14 @@ def cells_filter_list(spark: SparkSession, data_dir: str) -> DataFrame:
 def cells_dependent_column(spark: SparkSession, data_dir: str, family: str = "c_f1", qualifier: str = "name") -> DataFrame:
     """Versions sharing (row, ts) with a version of a reference column, the reference included."""
     vers = C.versions(_changes(spark, data_dir))
-    stamps = vers.filter((F.col("family") == family) & (F.col("qualifier") == qualifier)).select("row_key", "ts").distinct()
-    return vers.join(stamps, ["row_key", "ts"], "left_semi").select(*C.CELL, "ts", "value")
+    return C.dependent_versions(vers, family, qualifier).select(*C.CELL, "ts", "value")
 
 
 def cells_where_column(spark: SparkSession, data_dir: str, family: str = "c_f1", qualifier: str = "sex",
                        value: str = "m") -> DataFrame:
     """Whole rows whose latest tested column equals ``value``, without the tested column."""
     cells = C.latest(_changes(spark, data_dir))
-    tested = (F.col("family") == family) & (F.col("qualifier") == qualifier)
-    passing = cells.filter(tested & (F.col("value") == value)).select("row_key").distinct()
-    kept = lookup_join(cells, passing, "row_key", "left_semi").filter(~tested)
-    return kept.select(*C.CELL, "value")
+    return C.where_column(cells, family, qualifier, F.col("value") == value).select(*C.CELL, "value")
 
 
 def cells_prefix_filter(spark: SparkSession, data_dir: str, row_prefix: str = "id12", column_prefix: str = "c") -> DataFrame:
@@ -123,14 +113,12 @@ def cells_prefix_filter(spark: SparkSession, data_dir: str, row_prefix: str = "i
 def cells_at_timestamps(spark: SparkSession, data_dir: str, step_ms: int = 3_600_000) -> DataFrame:
     """Visible versions whose timestamp is a whole multiple of ``step_ms``."""
     vers = C.versions(_changes(spark, data_dir))
-    return vers.filter(F.col("ts") % step_ms == 0).select(*C.CELL, "ts", "value")
+    return C.at_timestamps(vers, F.col("ts") % step_ms == 0).select(*C.CELL, "ts", "value")
 
 
 def cells_first_per_row(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first latest cell of each row in scan order."""
-    cells = C.latest(_changes(spark, data_dir))
-    first = cells.groupBy("row_key").agg(F.min(F.struct("family", "qualifier", "ts", "value")).alias("_c"))
-    return first.select("row_key", "_c.family", "_c.qualifier", "_c.ts", "_c.value")
+    return C.first_per_row(C.latest(_changes(spark, data_dir)))
 
 
 def _short_value(max_len: int = 100):
@@ -140,23 +128,19 @@ def _short_value(max_len: int = 100):
 def cells_skip_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows all of whose latest cells have values of at most 100 characters."""
     cells = C.latest(_changes(spark, data_dir))
-    return C.rows_where(cells, _short_value(), "all").select(*C.CELL, "value")
+    return C.skip_rows(cells, _short_value()).select(*C.CELL, "value")
 
 
 def cells_while_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest cells in scan order up to (not including) the first with a value over 100 characters."""
     cells = C.latest(_changes(spark, data_dir))
-    stop = C.first_failure(cells, _short_value())
-    kept = cells.filter(stop.isNull() | (F.struct(*C.scan_order()) < stop))
+    kept = C.while_match(cells, _short_value())
     return with_position(kept, C.scan_order(), "pos").select("pos", *C.CELL, "value")
 
 
 def cells_page(spark: SparkSession, data_dir: str, after_key: str = "id5", size: int = 50) -> DataFrame:
     """Latest cells of the ``size`` rows that follow ``after_key``."""
-    changes = _changes(spark, data_dir).filter(F.col("row_key") > after_key)
-    cells = C.latest(changes)
-    rows = F.broadcast(C.first_rows(cells, size, after_key))
-    return cells.join(rows, "row_key", "left_semi").select(*C.CELL, "ts", "value")
+    return C.page_after(_changes(spark, data_dir), after_key, size).select(*C.CELL, "ts", "value")
 
 
 def cells_diff(spark: SparkSession, data_dir: str, cut_ts: int = 1780876800000) -> DataFrame:

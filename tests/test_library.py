@@ -249,3 +249,20 @@ def test_append_changes_and_wide_cells(spark):
     wide = spark.createDataFrame([("u1", "ann", 30), ("u2", None, None)], "uid string, name string, age int")
     got = sorted(tuple(r) for r in cells.to_cells(wide, "uid", "info", ["name", "age"], 5).collect())
     assert got == [("u1", "info", "age", 5, "30"), ("u1", "info", "name", 5, "ann")]
+
+
+def test_cell_read_operators(spark):
+    log = spark.createDataFrame(
+        [("id1", "c_f1", "sex", 1, 1, "put", "m"), ("id1", "c_f1", "name", 1, 2, "put", "a"), ("id1", "c_f1", "name", 2, 3, "put", "b"),
+         ("id2", "c_f1", "sex", 1, 4, "put", "F "), ("id2", "c_f1", "name", 1, 5, "put", "c"), ("id3", "c_f1", "name", 3, 6, "put", "d")],
+        "row_key string, family string, qualifier string, ts long, seq long, op string, value string",
+    )
+    assert [r.value for r in cells.get_rows(log, ["id1", "nope"], "c_f1", "name", ts=1).collect()] == ["a"]
+    latest = cells.latest(log)
+    keep = sorted(r.row_key for r in cells.where_column(latest, "c_f1", "sex", F.col("value") == "m").collect())
+    keep_missing = sorted(r.row_key for r in cells.where_column(latest, "c_f1", "sex", F.col("value") == "m", if_missing=True).collect())
+    assert keep == ["id1"] and keep_missing == ["id1", "id3"]
+    assert [r.row_key for r in cells.page_after(log, "id1", 1).collect()] == ["id2", "id2"]
+    assert sorted(r.row_key for r in cells.scan_range(log, "id1", "id3", 1).collect()) == ["id1", "id1"]
+    stop_at_f = cells.while_match(latest, F.col("value") != "F ")
+    assert sorted((r.row_key, r.qualifier) for r in stop_at_f.collect()) == [("id1", "name"), ("id1", "sex"), ("id2", "name")]
