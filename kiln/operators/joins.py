@@ -71,7 +71,7 @@ def salted_join(
         )
         .drop("_hot")
     )
-    cond = [salted_left[k].eqNullSafe(salted_right[k]) & salted_left[k].isNotNull() for k in keys]
+    cond = [salted_left[k] == salted_right[k] for k in keys]
     cond.append(salted_left["_salt"] == salted_right["_salt"])
     joined = salted_left.join(salted_right, cond, how)
     right_only = [c for c in right.columns if c not in keys]

@@ -97,8 +97,8 @@ def bm25(postings: DataFrame, docs: DataFrame, query: str, k: int = 10, k1: floa
         F.sum("_l").alias("dl")
     )
     lengths = docs.select("doc_id").join(per_doc_len, "doc_id", "left").select("doc_id", F.coalesce("dl", F.lit(0)).alias("dl"))
-    n_docs = lengths.select(F.count(F.lit(1))).scalar()
-    avgdl = lengths.select(F.avg("dl")).scalar()
+    stats = lengths.select(F.struct(F.count(F.lit(1)).alias("n"), F.avg("dl").alias("avgdl")).alias("s")).scalar()
+    n_docs, avgdl = stats.getField("n"), stats.getField("avgdl")
     matched = postings.filter(F.col("term").isin(*q_terms)).groupBy("term", "doc_id").agg(F.sum("tf").alias("tf"))
     df = matched.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     idf = F.log(1 + (n_docs - F.col("df") + 0.5) / (F.col("df") + 0.5))
