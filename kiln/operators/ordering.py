@@ -42,15 +42,18 @@ def with_position(
 
 
 def write_in_order(df: DataFrame, order: Sequence[Column | str], path: str, pos_col: str = "pos",
-                   key_col: str = "order_key") -> DataFrame:
+                   key_col: str = "order_key", partition_by: str | None = None) -> DataFrame:
     """Write ``df`` totally ordered by ``order`` and return it read back with 1-based positions.
 
     Files in name order hold the rows in order, each row carrying ``key_col``, an increasing key (task index
     in the high bits, row index in the low ones).  The write is the only materialization: positions are the
-    row index plus the row counts of earlier tasks, from a table with one row per task.
+    row index plus the row counts of earlier tasks, from a table with one row per task.  With
+    ``partition_by`` (a column that leads ``order``) each value gets its own folder and numbering restarts
+    in each.
     """
     tagged = df.orderBy(*order).withColumn(key_col, F.monotonically_increasing_id())
-    tagged.write.parquet(path)
+    writer = tagged.write.partitionBy(partition_by) if partition_by else tagged.write
+    writer.parquet(path)
     stored = df.sparkSession.read.parquet(path).withColumn("_part_no", F.shiftright(key_col, _ROW_BITS))
     counts = stored.groupBy("_part_no").agg(F.count(F.lit(1)).alias("_n"))
     # One row per writing task, so this window is tiny.
@@ -61,9 +64,15 @@ def write_in_order(df: DataFrame, order: Sequence[Column | str], path: str, pos_
         ).alias("_offset"),
     )
     local_index = F.col(key_col) - F.shiftleft(F.col("_part_no"), _ROW_BITS)
-    return stored.join(F.broadcast(offsets), "_part_no").withColumn(
+    out = stored.join(F.broadcast(offsets), "_part_no").withColumn(
         pos_col, F.col("_offset") + local_index + 1
     ).drop("_part_no", "_offset")
+    if partition_by:
+        firsts = out.groupBy(partition_by).agg(F.min(pos_col).alias("_first"))
+        out = out.join(F.broadcast(firsts), partition_by).withColumn(
+            pos_col, F.col(pos_col) - F.col("_first") + 1
+        ).drop("_first")
+    return out
 
 
 def file_positions(df: DataFrame, file_col: str = "file", pos_col: str = "pos") -> DataFrame:

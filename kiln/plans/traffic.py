@@ -10,8 +10,8 @@ from kiln.functions.compute import with_computed_once
 from kiln.functions.text import split_keep_inner
 from kiln.operators.aggregates import job_counters, traffic_totals as sum_traffic
 from kiln.operators.joins import decode_values
-from kiln.operators.layout import partition_by_prefix
-from kiln.operators.ordering import rank_traffic
+from kiln.operators.layout import partition_by_parity, partition_by_prefix
+from kiln.operators.ordering import write_in_order
 from kiln.session import load_table, scratch_path
 from kiln.sources.files import parse_ragged, route_lines, write_compressed_text, write_delimited
 
@@ -106,10 +106,10 @@ def traffic_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals split by parity of the total (odd to part 0) and sorted by total descending in each part."""
     out_dir = scratch_path(spark, "traffic-rank")
     totals, _ = run_traffic_totals(spark, load_table(spark, data_dir, "flow_log"), f"{out_dir}/job1")
-    ranked = rank_traffic(totals)
-    ranked.select("part", "pos", "phone", "up", "down", "total").write.partitionBy("part").parquet(f"{out_dir}/ranked")
-    back = spark.read.parquet(f"{out_dir}/ranked")
-    return back.select(F.col("part").cast("int"), "pos", "phone", "up", "down", "total")
+    parted = partition_by_parity(totals.withColumn("total", F.col("up") + F.col("down")), "total")
+    order = [F.col("part"), F.col("total").desc(), F.col("phone")]
+    ranked = write_in_order(parted, order, f"{out_dir}/ranked", partition_by="part")
+    return ranked.select(F.col("part").cast("int"), "pos", "phone", "up", "down", "total")
 
 
 def traffic_prefix_parts(spark: SparkSession, data_dir: str) -> DataFrame:
