@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiln.llm import dropout, packing, token_counts, token_files
+from kiln.llm import dropout, exact, packing, token_counts, token_files, warc
 from kiln.llm.tables import whole_text
 from kiln.session import load_table, scratch_path
 
@@ -55,3 +55,19 @@ def token_id_files(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_path(spark, "ids")
     files = token_files.write_token_files(docs, tokenizer_file("word_bpe_49k.json"), END_ID, folder)
     return token_files.read_token_files(files).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pages written to web archives and read back: payload size and digest, record type and what it revisits."""
+    chunks = warc.archive_pages(load_table(spark, data_dir, "pages"), scratch_path(spark, "warc"))
+    # A response's digest is the one of the bytes read; a revisit holds none and bears its response's.
+    digest = F.when(F.col("record_type") == "revisit", F.col("payload_digest")).otherwise(F.col("digest_so_far"))
+    return chunks.filter("last").select(
+        F.col("record_id").alias("page_id"), "payload_bytes", digest.alias("payload_digest"), "record_type", "refers_to"
+    )
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the one that stays of all texts equal to it."""
+    docs = load_table(spark, data_dir, "documents").select("doc_id", "text")
+    return exact.exact_duplicates(docs).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
