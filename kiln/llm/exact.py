@@ -89,7 +89,7 @@ def grace_rows(rows: Iterable[tuple], folder: str, limit: int, level: int = 0) -
     files = [system.open_output_stream(name) for name in names]
     for source in (table.rows, rows):
         for row in source:
-            # High digits: a task's rows already share the low ones.
+            # Each level takes the next four bits from the top.
             pickle.dump(tuple(row), files[(row[0] >> 60 - 4 * level) % FANOUT])
     table = None
     for file in files:

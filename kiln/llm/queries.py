@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiln.llm import dropout, exact, packing, token_counts, token_files, warc
+from kiln.llm import dropout, exact, packing, simhash, token_counts, token_files, warc
 from kiln.llm.tables import whole_text
 from kiln.session import load_table, scratch_path
 
@@ -71,3 +71,9 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the one that stays of all texts equal to it."""
     docs = load_table(spark, data_dir, "documents").select("doc_id", "text")
     return exact.exact_duplicates(docs).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its SimHash fingerprint and the group of near duplicates it belongs to."""
+    found = simhash.near_duplicates(load_table(spark, data_dir, "documents"), shingle_words=3, radius=3)
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.fs
 from pyspark.sql import Column, DataFrame
@@ -41,3 +42,38 @@ def batches_by_bytes(rows: Iterator[tuple], schema: pa.Schema, size_of, limit: i
             held, size = [], 0
     if held:
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*held), schema.types)], schema=schema)
+
+
+def sorted_groups(batches: Iterator[pa.RecordBatch], keys: list[str], at_least: int = 1) -> Iterator[pa.RecordBatch]:
+    """The runs of rows with equal number ``keys`` in a sorted stream; runs of fewer than ``at_least`` rows are left out."""
+    held: list[pa.RecordBatch] = []
+
+    def key(batch: pa.RecordBatch, row: int) -> list:
+        return [batch[k][row] for k in keys]
+
+    def run() -> Iterator[pa.RecordBatch]:
+        if sum(b.num_rows for b in held) >= at_least:
+            yield held[0] if len(held) == 1 else pa.concat_batches(held)
+
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        changes = np.zeros(batch.num_rows - 1, bool)
+        for k in keys:
+            values = batch[k].to_numpy(zero_copy_only=False)
+            changes |= values[1:] != values[:-1]
+        starts = np.concatenate([[0], np.flatnonzero(changes) + 1])
+        if held and key(held[0], 0) != key(batch, 0):
+            yield from run()
+            held = []
+        if len(starts) > 1:
+            held.append(batch.slice(0, starts[1]))
+            yield from run()
+            stops = np.append(starts[2:], batch.num_rows)
+            for i in np.flatnonzero((stops - starts[1:] >= at_least)[:-1]):
+                yield batch.slice(starts[1 + i], stops[i] - starts[1 + i])
+            held = [batch.slice(starts[-1])]
+        else:
+            held.append(batch)
+    if held:
+        yield from run()
