@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiln.llm import dropout, exact, packing, simhash, token_counts, token_files, warc
+from kiln.llm import dropout, exact, neighbours, packing, simhash, token_counts, token_files, warc
 from kiln.llm.tables import whole_text
 from kiln.session import load_table, scratch_path
 
@@ -77,3 +77,8 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its SimHash fingerprint and the group of near duplicates it belongs to."""
     found = simhash.near_duplicates(load_table(spark, data_dir, "documents"), shingle_words=3, radius=3)
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def near_copy_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding with its number of near duplicates and the group it belongs to."""
+    return neighbours.near_duplicate_vectors(load_table(spark, data_dir, "embeddings"), threshold=0.95)
