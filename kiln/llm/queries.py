@@ -4,16 +4,21 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiln.llm import dropout, exact, neighbours, packing, simhash, token_counts, token_files, warc
+from kiln.llm import (
+    dropout, exact, neighbours, packing, quality, simhash, token_counts, token_files, toxicity, warc,
+)
 from kiln.llm.tables import whole_text
 from kiln.session import load_table, scratch_path
 
 END_ID = 2
 SEQUENCE_LENGTH = 1024
 CONTEXT_LIMIT = 4096
+#: Documents below the first or from the second score on are not fit for training.
+KEEP_SCORE = 0.3
+TOXIC_SCORE = 0.3
 
 
 def tokenizer_file(name: str) -> str:
@@ -82,3 +87,27 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copy_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every embedding with its number of near duplicates and the group it belongs to."""
     return neighbours.near_duplicate_vectors(load_table(spark, data_dir, "embeddings"), threshold=0.95)
+
+
+def held_out(parts: int, left: int) -> Column:
+    """Whether a document's labels are kept from training: those of one remainder of the checksum of its id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts == left, F.lit(False))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document by a network that has not seen the held-out labels."""
+    docs = load_table(spark, data_dir, "documents")
+    labels = load_table(spark, data_dir, "labels").filter(~held_out(5, 0))
+    scored = docs.select("doc_id", held_out(5, 0).alias("held_out"), quality.quality_score(docs, labels).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= KEEP_SCORE).cast("int"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document, and how many of its sentences are toxic."""
+    docs = load_table(spark, data_dir, "documents")
+    labels = load_table(spark, data_dir, "labels").filter(~held_out(4, 2))
+    found = docs.select("doc_id", held_out(4, 2).alias("held_out"), toxicity.toxicity_score(docs, labels).alias("found"))
+    return found.select(
+        "doc_id", "held_out", "found.score", (F.col("found.score") >= TOXIC_SCORE).cast("int").alias("predicted"),
+        F.size("found.offending").alias("n_offending"),
+    )
