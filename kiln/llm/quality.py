@@ -48,10 +48,8 @@ def word_vectors(docs: DataFrame) -> np.ndarray:
     """The vector of every bucket: the sum of the index vectors around its words in the whole corpus, at length 1.
 
     Each task adds up its own documents and the sums are merged in a tree; all of them are tables of
-    ``BUCKETS`` x ``DIMENSIONS`` numbers.  There is one task for each core of the cluster, so the number of tables
-    does not depend on the size of the corpus.
+    ``BUCKETS`` x ``DIMENSIONS`` numbers, 1 MB, which is little beside the input of a task.
     """
-    spark = docs.sparkSession
 
     def gather(rows: Iterator) -> Iterator[np.ndarray]:
         words, (places, signs) = Words(), index_vectors()
@@ -65,8 +63,8 @@ def word_vectors(docs: DataFrame) -> np.ndarray:
                         np.add.at(sums, at, signs[there, i])
         yield sums.astype(np.float32)
 
-    texts = docs.select(whole_text().alias("text")).coalesce(max(1, spark.sparkContext.defaultParallelism))
-    sums = texts.rdd.mapPartitions(gather).treeReduce(np.add).reshape(BUCKETS, DIMENSIONS)
+    tables = docs.select(whole_text().alias("text")).rdd.mapPartitions(gather)
+    sums = tables.treeAggregate(np.zeros(BUCKETS * DIMENSIONS, np.float32), np.add, np.add).reshape(BUCKETS, DIMENSIONS)
     return sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
 
 
