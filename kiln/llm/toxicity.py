@@ -37,11 +37,12 @@ class SentenceModel:
         self.weights: dict[str, float] = {}
         self.known: dict[str, float] = {}
 
-    def _places(self, parts: list[list[str]], labels: np.ndarray) -> dict[str, int]:
+    def _places(self, texts: list[str], labels: np.ndarray) -> dict[str, int]:
         """The features that occur in toxic documents most above chance, by standard deviations (3 at least)."""
         counts = {0: Counter(), 1: Counter()}
-        for own, label in zip(parts, labels.tolist()):
-            counts[label].update({f for word in set(own).difference(ENDS) for f in word_features(word)})
+        for text, label in zip(texts, labels.tolist()):
+            words = set(PART.findall(text.lower())).difference(ENDS)
+            counts[label].update({f for word in words for f in word_features(word)})
         share, above = labels.mean(), {}
         for feature, toxic in counts[1].items():
             n = toxic + counts[0][feature]
@@ -51,16 +52,14 @@ class SentenceModel:
 
     def fit(self, texts: list[str], labels: np.ndarray) -> SentenceModel:
         """Learn from whole texts, among which both labels occur."""
-        parts = [PART.findall(t.lower()) for t in texts]
-        places = self._places(parts, labels)
-        of_word = {w: [places[f] for f in word_features(w) if f in places] for w in set().union(*parts).difference(ENDS)}
+        places = self._places(texts, labels)
         used, sentences, owners = [], [], []
-        for doc, own in enumerate(parts):
+        for doc, text in enumerate(texts):
             owners.append(doc)
-            for part in own:
+            for part in PART.findall(text.lower()):
                 if part in ENDS:
                     owners.append(doc)
-                elif found := of_word[part]:
+                elif found := [places[f] for f in word_features(part) if f in places]:
                     used += found
                     sentences += [len(owners) - 1] * len(found)
         used, sentences, owners = (np.array(x, np.int64) for x in (used, sentences, owners))
@@ -114,7 +113,9 @@ def toxicity_score(docs: DataFrame, labels: DataFrame, rows: int = 12_000, max_c
     documents of both kinds every score is 0 and no sentence is listed.
     """
     short = docs.filter(F.length(whole_text()) <= max_chars)
-    known = labelled_sample(short, labels, "toxic", rows).orderBy("text", "label").toPandas()
+    known = labelled_sample(short, labels, "toxic", rows).toPandas().sort_values(
+        ["text", "label"], ignore_index=True
+    )
     model = SentenceModel().fit(known["text"].tolist(), known["label"].to_numpy()) if known["label"].nunique() == 2 else None
 
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
