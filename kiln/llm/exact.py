@@ -6,11 +6,13 @@ import hashlib
 import pickle
 import uuid
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from kiln.llm.tables import batches_by_bytes, file_system, stored, whole_text
 from kiln.session import scratch_path
@@ -26,7 +28,7 @@ CONTENTS = pa.schema(
 
 
 class ContentTable:
-    """An open-addressing table of distinct contents with the best document and the number of each.
+    """An open-addressing table of distinct contents with the best document, the number and any payload of each.
 
     Slots are found by hash and probed one after the other; contents are equal only if all their bytes are.
     """
@@ -45,19 +47,19 @@ class ContentTable:
             at = (at + 1) % len(self.slots)
         return at
 
-    def add(self, hash_: int, content: bytes, n_chars: int, doc_id: int, n: int) -> None:
+    def add(self, hash_: int, content: bytes, n_chars: int, doc_id: int, n: int, payload: tuple = ()) -> None:
         at = self._slot(hash_, content)
         found = self.slots[at]
         if found is not None:
             row = self.rows[found]
             # More characters win, then the smaller id; a missing id comes last.
             if (-n_chars, doc_id is None, doc_id or 0) < (-row[2], row[3] is None, row[3] or 0):
-                row[2:4] = n_chars, doc_id
+                row[2], row[3], row[5] = n_chars, doc_id, payload
             row[4] += n
             return
         self.slots[at] = len(self.rows)
-        self.rows.append([hash_, content, n_chars, doc_id, n])
-        self.bytes += len(content) + 200
+        self.rows.append([hash_, content, n_chars, doc_id, n, payload])
+        self.bytes += len(content) * (2 if payload else 1) + 200
         if 3 * len(self.rows) > 2 * len(self.slots):
             self.slots = [None] * (2 * len(self.slots))
             for i, row in enumerate(self.rows):
@@ -106,6 +108,12 @@ def grace_rows(rows: Iterable[tuple], folder: str, limit: int, level: int = 0) -
     system.delete_dir(inner)
 
 
+def content_of(text: str) -> tuple[int, bytes]:
+    """What is compared of a text, and its signed 64-bit hash."""
+    content = text.encode().translate(None, IGNORED_SPACE.encode())
+    return xxhash.xxh3_64_intdigest(content) - (1 << 63), content
+
+
 def distinct_contents(docs: DataFrame, memory_bytes: int = 96 << 20) -> DataFrame:
     """One row per distinct text of ``doc_id, text`` (white space aside): text_sha256, keep_id and group_size.
 
@@ -120,18 +128,18 @@ def distinct_contents(docs: DataFrame, memory_bytes: int = 96 << 20) -> DataFram
             table = ContentTable()
             for batch in batches:
                 for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-                    content = text.encode().translate(None, IGNORED_SPACE.encode())
-                    table.add(xxhash.xxh3_64_intdigest(content) - (1 << 63), content, len(text), doc_id, 1)
+                    table.add(*content_of(text), len(text), doc_id, 1)
                     if table.bytes > memory_bytes:
-                        yield from table.rows
+                        yield from (row[:5] for row in table.rows)
                         table = ContentTable()
-            yield from table.rows
+            yield from (row[:5] for row in table.rows)
 
         yield from batches_by_bytes(rows(), CONTENTS, lambda row: len(row[1]))
 
     def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         incoming = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
-        for some in batches_by_bytes(grace_rows(incoming, folder, memory_bytes), CONTENTS, lambda row: len(row[1])):
+        groups = (row[:5] for row in grace_rows(incoming, folder, memory_bytes))
+        for some in batches_by_bytes(groups, CONTENTS, lambda row: len(row[1])):
             digests = [hashlib.sha256(content).hexdigest() for content in some["content"].to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(digests), some["doc_id"], some["n"]], ["text_sha256", "keep_id", "group_size"]
@@ -162,3 +170,41 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
         (alone | F.col("keep_id").eqNullSafe(F.col("doc_id"))).alias("kept"),
     )
+
+
+def without_copies(docs: DataFrame, memory_bytes: int = 96 << 20) -> DataFrame:
+    """The rows of ``docs`` that stay by the rule of ``exact_duplicates``; of wholly repeated rows, one.
+
+    Whole rows take part in the Grace hashing, so the texts are shuffled once and nothing is joined.
+    """
+    names = docs.columns
+    folder = scratch_path(docs.sparkSession, "spill")
+    at_id, at_text = names.index("doc_id"), names.index("text")
+
+    def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            for row in zip(*(column.to_pylist() for column in batch.columns[: len(names)])):
+                text = row[at_text] or ""
+                yield *content_of(text), len(text), row[at_id], 1, row
+
+    def hashed(rows: Iterable[list], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+        schema = schema.append(pa.field("hash", pa.int64())) if "hash" not in schema.names else schema
+        yield from batches_by_bytes(((*row[5], row[0]) for row in rows), schema, lambda row: len(row[at_text] or ""))
+
+    def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            table = ContentTable()
+            for row in rows_of(iter([batch])):
+                table.add(*row)
+            yield from hashed(table.rows, batch.schema)
+
+    def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = next(batches, None)
+        if first is not None:
+            yield from hashed(grace_rows(rows_of(chain([first], batches)), folder, memory_bytes), first.schema)
+
+    # Names by position leave room for the hash beside columns of any name.
+    plain = docs.toDF(*(f"c{i}" for i in range(len(names))))
+    fields = StructType([*plain.schema.fields, StructField("hash", LongType())])
+    dealt = plain.mapInArrow(local, fields).repartition("hash")
+    return dealt.mapInArrow(merged, fields).drop("hash").toDF(*names)

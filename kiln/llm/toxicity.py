@@ -28,7 +28,8 @@ class SentenceModel:
     """Multiple-instance learning: a document is toxic if any of its sentences is.
 
     A sentence's probability is the logistic function of a bias and the weights of its words.  The document's is the
-    noisy-or of its sentences, 1 - prod(1 - p), and only the document's label enters the loss.
+    noisy-or of its sentences, 1 - prod(1 - p), and only the document's label enters the loss.  Sentences without
+    weighed words say nothing and count once for the document, so a text is not toxic for being long.
     """
 
     def __init__(self, features: int = 2000, steps: int = 300, rate: float = 0.1, decay: float = 1e-4):
@@ -53,13 +54,17 @@ class SentenceModel:
     def fit(self, texts: list[str], labels: np.ndarray) -> SentenceModel:
         """Learn from whole texts, among which both labels occur."""
         places = self._places(texts, labels)
-        used, sentences, owners = [], [], []
+        # The first instance of each document is the bias alone; then come its sentences with weighed words.
+        used, sentences, owners = [], [], list(range(len(texts)))
         for doc, text in enumerate(texts):
-            owners.append(doc)
+            fresh = True
             for part in PART.findall(text.lower()):
                 if part in ENDS:
-                    owners.append(doc)
+                    fresh = True
                 elif found := [places[f] for f in word_features(part) if f in places]:
+                    if fresh:
+                        owners.append(doc)
+                        fresh = False
                     used += found
                     sentences += [len(owners) - 1] * len(found)
         used, sentences, owners = (np.array(x, np.int64) for x in (used, sentences, owners))
@@ -92,8 +97,11 @@ class SentenceModel:
             self.known[word] = 0.0 if word in ENDS else self._weight(word)
         weights = np.fromiter(map(self.known.__getitem__, parts), np.float64, len(parts))
         ends = np.fromiter((p in ENDS for p in parts), bool, len(parts))
-        z = np.clip(self.bias + np.bincount(np.cumsum(ends) - ends, weights, 1), -30, 30)
-        return float(-np.expm1(-np.logaddexp(0, z).sum())), [(float(1 / (1 + np.exp(-z[i]))), int(i)) for i in np.flatnonzero(z > 0)]
+        place = np.cumsum(ends) - ends
+        told = np.flatnonzero(np.bincount(place, weights != 0))
+        z = np.clip(self.bias + np.bincount(place, weights)[told], -30, 30) if len(told) else np.zeros(0)
+        total = np.logaddexp(0, z).sum() + np.logaddexp(0, self.bias)
+        return float(-np.expm1(-total)), [(float(1 / (1 + np.exp(-x))), int(i)) for x, i in zip(z, told) if x > 0]
 
 
 def offending_sentences(text: str, found: list[tuple[float, int]]) -> list[dict]:
