@@ -59,7 +59,7 @@ def search_terms(text) -> Column:
 def strict_long(text) -> Column:
     """A plain signed decimal (optional minus, ASCII digits) that fits in 64 bits, else NULL."""
     text = _col(text)
-    return F.when(text.rlike("^-?[0-9]+$"), text.try_cast("bigint"))
+    return F.when(text.rlike(r"^-?[0-9]+\z"), text.try_cast("bigint"))
 
 
 def wildcard_to_like(pattern: str) -> str:

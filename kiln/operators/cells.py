@@ -38,11 +38,20 @@ def distinct_changes(changes: DataFrame) -> DataFrame:
     return changes.dropDuplicates(["seq"])
 
 
+# Parts that the changes of one row are joined in, so that a row with very many cells is not one task's work.
+ROW_PARTS = 64
+
+
+def _row_part() -> Column:
+    """The part of its row that a column belongs to."""
+    return F.pmod(F.xxhash64("family", "qualifier"), F.lit(ROW_PARTS)).cast("int")
+
+
 def delete_horizons(changes: DataFrame) -> DataFrame:
-    """Per row key, a map from delete scope to the highest delete ``ts`` in it.
+    """Per part of a row, a map from delete scope to the highest delete ``ts`` in it.
 
-    Scope keys: ``""`` for the whole row, ``family`` for a family, ``family NUL qualifier`` for a column.
-    One row per row key that has deletes; the map is bounded by the row's families and columns.
+    Scope keys: ``""`` for the whole row, ``family`` for a family, ``family NUL qualifier`` for a column.  Row and
+    family deletes appear in every part, column deletes in the part of their column.
     """
     deletes = changes.filter(F.col("op") != "put")
     scope = (
@@ -50,13 +59,16 @@ def delete_horizons(changes: DataFrame) -> DataFrame:
         .when(F.col("op") == "delete_family", F.col("family"))
         .when(F.col("op") == "delete_column", F.concat(F.col("family"), F.lit(_SEP), F.col("qualifier")))
     )
+    part = F.when(F.col("op") == "delete_column", _row_part())
     per_scope = (
-        deletes.withColumn("_scope", scope)
+        deletes.select("row_key", scope.alias("_scope"), part.alias("_of"), "ts")
         .filter(F.col("_scope").isNotNull())
-        .groupBy("row_key", "_scope")
+        .groupBy("row_key", "_scope", "_of")
         .agg(F.max("ts").alias("_ts"))
     )
-    return per_scope.groupBy("row_key").agg(
+    every = F.sequence(F.lit(0), F.lit(ROW_PARTS - 1))
+    parts = F.explode(F.when(F.col("_of").isNull(), every).otherwise(F.array("_of")))
+    return per_scope.select("row_key", "_scope", "_ts", parts.alias("_part")).groupBy("row_key", "_part").agg(
         F.map_from_entries(F.collect_list(F.struct("_scope", "_ts"))).alias("_deletes")
     )
 
@@ -72,14 +84,16 @@ def versions(changes: DataFrame) -> DataFrame:
         (F.col("op") == "put") & F.col("family").isNotNull() & F.col("qualifier").isNotNull()
     )
     candidates = puts.groupBy(*CELL, "ts").agg(F.max("seq").alias("seq"), F.max_by("value", "seq").alias("value"))
-    joined = lookup_join(candidates, delete_horizons(changes), "row_key", "left")
+    joined = lookup_join(
+        candidates.withColumn("_part", _row_part()), delete_horizons(changes), ["row_key", "_part"], "left"
+    )
     m = F.col("_deletes")
     horizon = F.greatest(
         F.try_element_at(m, F.lit("")),
         F.try_element_at(m, F.col("family")),
         F.try_element_at(m, F.concat(F.col("family"), F.lit(_SEP), F.col("qualifier"))),
     )
-    return joined.filter(horizon.isNull() | (F.col("ts") > horizon)).drop("_deletes")
+    return joined.filter(horizon.isNull() | (F.col("ts") > horizon)).drop("_deletes", "_part")
 
 
 def latest(changes: DataFrame) -> DataFrame:

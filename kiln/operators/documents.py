@@ -20,23 +20,14 @@ from kiln.operators.ordering import keyed_scan
 CREATED, UPDATED, DELETED, NOT_FOUND, REJECTED = "created", "updated", "deleted", "not_found", "rejected"
 
 
-# A document with more changes than this is scanned in seq-range chunks rather than by one task.
-MAX_CHANGES_PER_TASK = 1_000_000
-
-
-def change_results(changes: DataFrame, chunk_width: int | None = None) -> DataFrame:
+def change_results(changes: DataFrame, chunk_width: int = 1 << 20) -> DataFrame:
     """Every distinct change with ``result``, ``version`` and parsed ``_src`` / ``_ups`` maps.
 
     Three keyed scans over each document's changes in ``seq`` order (see ``keyed_scan``): the last
     existence-setting change before each change, the running count of effective changes, and that count at
-    the latest creation.  A version is the effective changes since the latest creation.  Unless
-    ``chunk_width`` is given, one partial aggregation measures the largest document first: below
-    ``MAX_CHANGES_PER_TASK`` each document is scanned by one window, above it in chunks of that many seqs.
+    the latest creation.  A version is the effective changes since the latest creation.  Each document is
+    scanned in chunks of ``chunk_width`` seqs, which spreads one with very many changes over tasks.
     """
-    if chunk_width is None:
-        # An upper bound is enough here: replayed copies only make a document look larger.
-        largest = changes.groupBy("doc_id").count().agg(F.max("count")).first()[0] or 0
-        chunk_width = MAX_CHANGES_PER_TASK if largest > MAX_CHANGES_PER_TASK else None
     log = with_computed_once(
         changes.dropDuplicates(["seq"]), {"_src": as_object_map("source"), "_ups": as_object_map("upsert_source")}
     )

@@ -7,14 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.  Reads at most ``max_rows + 1`` rows to find out."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
 def lookup_join(left: DataFrame, right: DataFrame, on: Sequence[str] | str, how: str = "left") -> DataFrame:
     """Join ``right`` onto ``left`` and let adaptive execution pick the strategy from measured sizes.
 
@@ -126,24 +118,19 @@ def shuffle_lookup_join(fact: DataFrame, dim: DataFrame, key: str, default=None)
     return out
 
 
-def broadcast_lookup_join(
-    fact: DataFrame, dim: DataFrame, key: str, max_rows: int = BROADCAST_MAX_ROWS
-) -> DataFrame:
-    """Map-side left join: the dimension is broadcast when it has at most ``max_rows`` rows.
+def broadcast_lookup_join(fact: DataFrame, dim: DataFrame, key: str) -> DataFrame:
+    """Map-side left join: Spark broadcasts the dimension when its measured size allows.
 
-    The bound is checked by counting at most ``max_rows + 1`` dimension rows; a larger dimension falls back
-    to a shuffle join with hot fact keys salted.
+    A larger one is joined through a shuffle, with skewed partitions split.
     """
-    if fits_broadcast(dim, max_rows):
-        return fact.join(F.broadcast(dim), key, "left")
-    return salted_join(fact, dim, [key], "left")
+    return lookup_join(fact, dim, key, "left")
 
 
 def decode_values(df: DataFrame, col: str, mapping: dict, out_col: str) -> DataFrame:
     """Replace codes from a small dictionary; an unknown code fails the job, naming the code."""
     table = F.create_map(*[F.lit(x) for kv in mapping.items() for x in kv])
     found = F.try_element_at(table, F.col(col))
-    return df.withColumn(
-        out_col,
-        F.when(found.isNull(), F.raise_error(F.concat(F.lit("unknown code: "), F.col(col)))).otherwise(found),
-    )
+    unknown = F.concat(F.lit("unknown code: "), F.coalesce(F.col(col).cast("string"), F.lit("NULL")))
+    # The check is a filter: it runs even when the decoded column is not selected.
+    known = F.when(found.isNotNull(), F.lit(True)).otherwise(F.raise_error(unknown).cast("boolean"))
+    return df.filter(known).withColumn(out_col, found)

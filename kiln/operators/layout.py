@@ -31,8 +31,24 @@ def partition_by_suffix(df: DataFrame, col: str, mapping: dict[str, int], defaul
 
 
 def resize_output(df: DataFrame, n: int, shuffle: bool = True) -> DataFrame:
-    """Change the partition (and output file) count; without a shuffle it can only shrink."""
-    return df.repartition(n) if shuffle else df.coalesce(n)
+    """Change the partition (and output file) count; without a shuffle it can only shrink.
+
+    With a shuffle, row i of the table goes to part i mod ``n``, so no part is empty if there are ``n`` rows.
+    """
+    if not shuffle:
+        return df.coalesce(n)
+    # The id holds the partition in its upper bits and the row's place in the partition in the lower 33.
+    marked = df.withColumn("_id", F.monotonically_increasing_id())
+    part = F.shiftright("_id", 33)
+    starts, start = [], 0
+    for row in marked.groupBy(part.alias("p")).count().orderBy("p").collect():
+        starts.append((row["p"], start))
+        start += row["count"]
+    if not starts:
+        return df.repartition(n)
+    before = F.create_map(*[F.lit(x) for pair in starts for x in pair])
+    place = F.element_at(before, part) + F.col("_id").bitwiseAND(F.lit((1 << 33) - 1))
+    return marked.repartitionById(n, F.pmod(place, F.lit(n)).cast("int")).drop("_id")
 
 
 def distribute_by(df: DataFrame, cols: Sequence[str], n: int | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kiln.functions.text import split_lines
 from kiln.operators.aggregates import char_count, group_tokens, word_count
 from kiln.session import load_table, scratch_path
-from kiln.sources.files import read_whole_files, write_delimited
+from kiln.sources.files import read_lines, write_delimited
 from kiln.sources.formats import pack_files
 
 
@@ -25,13 +25,13 @@ def word_count_job(spark: SparkSession, input_dir: str, output_dir: str) -> Data
 
     Writes ``word<TAB>count`` lines to the new folder ``output_dir`` and returns them read back.
     """
-    counts = word_count(file_lines(read_whole_files(spark, input_dir)), "line", " ")
+    counts = word_count(read_lines(spark, input_dir), "line", " ")
     write_delimited(counts, output_dir)
     # Words never hold line ends, but may hold tabs: the count follows the last tab.
     back = spark.read.text(output_dir)
     return back.select(
-        F.regexp_extract("value", r"^(.*)\t(-?[0-9]+)$", 1).alias("word"),
-        F.regexp_extract("value", r"^(.*)\t(-?[0-9]+)$", 2).cast("bigint").alias("count"),
+        F.regexp_extract("value", r"(?s)^(.*)\t([0-9]+)\z", 1).alias("word"),
+        F.regexp_extract("value", r"(?s)^(.*)\t([0-9]+)\z", 2).cast("bigint").alias("count"),
     )
 
 

@@ -52,7 +52,7 @@ def reduce_side_join(spark: SparkSession, data_dir: str) -> DataFrame:
     joined = joined.select("id", "pid", F.coalesce("pname", F.lit("")).alias("pname"), "amount")
     path = scratch_path(spark, "reduce-join")
     write_delimited(joined, path)
-    return joined_lines(spark, path, ["id", "pid", "pname", "amount"], null_pid=True)
+    return joined_lines(spark, path, ["id", "pid", "pname", "amount"], null_name=False)
 
 
 def map_side_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,19 +64,20 @@ def map_side_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined_lines(spark, path, ["id", "pname", "amount"])
 
 
-def joined_lines(spark: SparkSession, path: str, cols: list[str], null_pid: bool = False) -> DataFrame:
-    """Read tab-separated join output; ``null`` text is NULL for names and ids."""
+def joined_lines(spark: SparkSession, path: str, cols: list[str], null_name: bool = True) -> DataFrame:
+    """Read tab-separated join output, whose name column may itself hold tabs.
+
+    The amount is read from the end of the line and the name is what lies between it and the first columns.  The text
+    ``null`` is NULL; in a name only with ``null_name``.
+    """
     parts = F.split(F.col("value"), "\t", -1)
-    exprs = []
-    for i, name in enumerate(cols):
-        item = parts.getItem(i)
-        if name == "id":
-            exprs.append(F.nullif(item, F.lit("null")).cast("bigint").alias(name))
-        elif name == "amount":
-            exprs.append(F.nullif(item, F.lit("null")).cast("int").alias(name))
-        else:
-            exprs.append(F.nullif(item, F.lit("null")).alias(name))
-    return spark.read.text(path).select(*exprs)
+    lead = len(cols) - 2
+    name = F.concat_ws("\t", F.slice(parts, lead + 1, F.size(parts) - lead - 1))
+    fields = {c: F.nullif(parts.getItem(i), F.lit("null")) for i, c in enumerate(cols[:lead])}
+    fields["id"] = fields["id"].cast("bigint")
+    fields["pname"] = F.nullif(name, F.lit("null")) if null_name else name
+    fields["amount"] = F.nullif(F.element_at(parts, -1), F.lit("null")).cast("int")
+    return spark.read.text(path).select(*[fields[c].alias(c) for c in cols])
 
 
 def null_bypass_join(spark: SparkSession, data_dir: str) -> DataFrame:

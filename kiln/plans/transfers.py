@@ -34,8 +34,8 @@ def _amount_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source account, amounts ordered by (ts, transfer_id), with the running sum of each prefix."""
     t = _transfers(spark, data_dir).filter(F.col("amount").isNotNull())
     w = Window.partitionBy("src").orderBy("ts", "transfer_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    t = t.withColumn("_run", F.sum("amount").over(w))
-    grouped = t.groupBy("src").agg(F.array_sort(F.collect_list(F.struct("ts", "transfer_id", "_run", "amount"))).alias("_rows"))
+    t = t.withColumns({"_run": F.sum("amount").over(w), "_n": F.row_number().over(w)})
+    grouped = t.groupBy("src").agg(F.array_sort(F.collect_list(F.struct("_n", "_run", "amount"))).alias("_rows"))
     return grouped.select(
         "src",
         F.transform("_rows", lambda r: r["amount"]).alias("amounts"),

@@ -96,7 +96,7 @@ def test_deduplicate_keeps_lowest_offset(spark, dirs):
     jobs.deduplicate(stream_records(spark, f"{dirs}/in", max_files=1), f"{dirs}/out", f"{dirs}/ck")
     _feed_more(spark, f"{dirs}/in", [_rec(9, "u2", "b", 4, seq=2), _rec(10, "u3", "c", 5, seq=3)], 1)
     jobs.deduplicate(stream_records(spark, f"{dirs}/in", max_files=1), f"{dirs}/out", f"{dirs}/ck")
-    got = sorted(r.offset for r in read_batches(spark, f"{dirs}/out").collect())
+    got = sorted(r.offset for r in jobs.read_deduplicated(spark, f"{dirs}/out").collect())
     assert got == [3, 4, 10]
 
 
