@@ -37,12 +37,19 @@ class DropoutEncoder:
         self.known: list[dict[str, bytes]] = [{} for _ in range(variants)]
 
     def _word(self, word: str, variant: int) -> bytes:
+        known = self.known[variant]
+        # A last mark that no piece joins to its neighbour is a token of its own.
+        if len(word) > 1 and word[-2:] not in self.merger.inner and word[-1] in self.merger.ranks:
+            stem = word[:-1]
+            if stem not in known:
+                known[stem] = self._word(stem, variant)
+            return known[stem] + self.ids[word[-1]].to_bytes(4, "little")
         key = zlib.crc32(word.encode("utf-8", "surrogatepass"), self.seed * self.variants + variant & 0xFFFFFFFF)
+        limit = self.limit
 
         def skips(rank: int, position: int) -> bool:
-            mixed = (key ^ (rank * 0x9E3779B1 + position * 0x85EBCA6B)) & 0xFFFFFFFF
-            mixed = (mixed ^ mixed >> 15) * 0x2C1B3C6D & 0xFFFFFFFF
-            return (mixed ^ mixed >> 13) & 0xFFFFFF < self.limit
+            # The middle bits of a product depend on all lower bits of its factors.
+            return ((key ^ rank * 0x9E3779B1 ^ position * 0x85EBCA6B) * 0x2C1B3C6D >> 20) & 0xFFFFFF < limit
 
         ids = array("I")
         for symbol in self.merger.merge(SPACE + word, skips if self.limit else None):
