@@ -294,14 +294,22 @@ def append_changes(store: str, batch: DataFrame) -> DataFrame:
     return batch.sparkSession.read.parquet(store)
 
 
-def get_rows(changes: DataFrame, keys: Sequence[str], family: str | None = None, qualifier: str | None = None,
-             ts: int | None = None) -> DataFrame:
-    """Cells of the listed row keys, narrowed to a family, a column, or one exact version timestamp.
+def latest_as_of(changes: DataFrame, as_of: int) -> DataFrame:
+    """The newest visible version of every cell as of a past timestamp: later puts and deletes do not count."""
+    return latest(changes.filter(F.col("ts") <= as_of))
 
-    The key list is applied to the raw log (every delete scope lies within a row); the column narrowing only
+
+def get_rows(changes: DataFrame, keys: Sequence[str] | DataFrame, family: str | None = None,
+             qualifier: str | None = None, ts: int | None = None) -> DataFrame:
+    """Cells of the given row keys, narrowed to a family, a column, or one exact version timestamp.
+
+    ``keys`` is a short list, or a table of any size with a ``row_key`` column.  They are applied to the raw log (every delete scope lies within a row); the column narrowing only
     after visibility.  Without ``ts`` the latest cells are returned, with it the version at that timestamp.
     """
-    scoped = changes.filter(F.col("row_key").isin(*keys))
+    if isinstance(keys, DataFrame):
+        scoped = lookup_join(changes, keys.select("row_key").distinct(), "row_key", "left_semi")
+    else:
+        scoped = changes.filter(F.col("row_key").isin(*keys))
     cells = versions(scoped).filter(F.col("ts") == ts) if ts is not None else latest(scoped)
     if family is not None:
         cells = cells.filter(F.col("family") == family)

@@ -100,9 +100,12 @@ def apply_mapping(docs: DataFrame, mapping: dict[str, str], dynamic: str = "stri
     """Type documents by a field mapping (``keyword``, ``text``, ``long``, ``date``).
 
     Returns ``(typed, rejected)``: ``typed`` has one row per document with ``accepted`` and the sorted
-    ``unknown_fields``; under ``strict`` a document with unknown fields is not accepted and its typed
-    columns are NULL.  ``rejected`` lists refused documents with a reason.
+    ``unknown_fields``.  ``dynamic`` says what becomes of these: ``strict`` refuses the document and leaves its typed
+    columns NULL, ``true`` adds them to the typed row as the map ``added_fields`` (field to JSON text), ``false``
+    leaves them in the source alone.  ``rejected`` lists refused documents with a reason.
     """
+    if dynamic not in ("strict", "true", "false"):
+        raise ValueError(f"unknown mapping mode: {dynamic}")
     m = as_object_map("source")
     known = F.array(*[F.lit(k) for k in mapping])
     unknown = F.array_sort(F.array_except(F.map_keys(m), known))
@@ -120,6 +123,9 @@ def apply_mapping(docs: DataFrame, mapping: dict[str, str], dynamic: str = "stri
         else:
             value = text
         cols.append(F.when(F.col("accepted"), value).alias(field))
+    if dynamic == "true":
+        added = F.map_filter("_m", lambda name, _: F.array_contains("unknown_fields", name))
+        cols.append(F.transform_values(added, lambda _, value: F.to_json(value)).alias("added_fields"))
     out = typed.select("doc_id", "accepted", "unknown_fields", *cols)
     rejected = typed.filter(~F.col("accepted")).select(
         "doc_id", F.concat(F.lit("unknown fields: "), F.array_join("unknown_fields", ", ")).alias("reason")

@@ -105,7 +105,8 @@ def bm25(postings: DataFrame, docs: DataFrame, query: str, k: int = 10, k1: floa
     scored = matched.join(F.broadcast(df), "term").join(lengths, "doc_id")
     part = idf * F.col("tf") * (k1 + 1) / (F.col("tf") + k1 * (1 - b + b * F.col("dl") / avgdl))
     scores = scored.groupBy("doc_id").agg(F.sum(part).alias("score"))
-    ranked = with_total_hits(scores)
+    # Every document with a matching term is a hit, so counting them needs no scores.
+    ranked = scores.withColumn("total_hits", matched.select(F.count_distinct("doc_id")).scalar())
     best = ranked.orderBy(F.col("score").desc(), F.col("doc_id")).limit(k)
     from pyspark.sql import Window
 

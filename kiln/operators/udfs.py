@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf, udtf
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 _MASK64 = np.uint64(0xFFFFFFFFFFFFFFFF)
 
@@ -78,36 +82,48 @@ def apply_udaf(
 ) -> DataFrame:
     """A user aggregate in the zero / add / merge / finish shape, combined on the map side.
 
-    Each task folds its rows into one state per key (``mapInPandas``).  The states are hash-partitioned on
-    the keys, and each task then merges the states of its keys and finishes them.  A task holds one state
-    per key it sees, never a group's rows, so a dominant key costs no more than any other.
+    Each task sorts its rows by key and folds one key at a time into a state.  The states are hash-partitioned on
+    the keys, then merged and finished in the same way.  A task holds one state, whatever the number of keys or the
+    size of a group; Spark's sort spills.  NULL keys form a group, and ``add`` gets None for a NULL value.
     """
     keys = list(keys)
-    state_fields = [f.strip().split()[0] for f in state_schema.split(",")]
-    key_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in df.schema.fields if f.name in keys)
-
-    def fold_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        states: dict = {}
-        for pdf in batches:
-            key_rows = zip(*[pdf[c].tolist() for c in keys])
-            for k, x in zip(key_rows, pdf[value].tolist()):
-                states[k] = add(states.get(k, zero()), x)
-        if states:
-            yield pd.DataFrame([list(k) + list(s) for k, s in states.items()], columns=keys + state_fields)
-
-    def merge_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        states: dict = {}
-        for pdf in batches:
-            key_rows = zip(*[pdf[c].tolist() for c in keys])
-            state_rows = zip(*[pdf[c].tolist() for c in state_fields])
-            for k, st in zip(key_rows, state_rows):
-                states[k] = merge(states[k], st) if k in states else merge(zero(), st)
-        if states:
-            rows = [list(k) + [finish(s)] for k, s in states.items()]
-            yield pd.DataFrame(rows, columns=keys + ["result"])
-
-    partials = df.select(*keys, value).mapInPandas(fold_partition, f"{key_schema}, {state_schema}")
-    return partials.repartition(*keys).mapInPandas(merge_partition, f"{key_schema}, result {result_type}")
+    states = StructType.fromDDL(state_schema)
+    key_fields = [df.schema[k] for k in keys]
+    partial_schema = StructType(key_fields + states.fields)
+    result_schema = StructType(key_fields + StructType.fromDDL(f"result {result_type}").fields)
+    rows = df.select(*keys, value).sortWithinPartitions(*keys)
+    partials = rows.mapInArrow(
+        _fold_runs(len(keys), zero, lambda state, row: add(state, row[0]), lambda state: state, partial_schema),
+        partial_schema,
+    )
+    return partials.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(
+        _fold_runs(len(keys), zero, merge, lambda state: (finish(state),), result_schema), result_schema
+    )
+
+
+def _fold_runs(n_keys: int, zero: Callable, step: Callable, emit: Callable, schema: StructType, batch_rows: int = 10_000):
+    """A ``mapInArrow`` function that folds each run of rows with equal leading ``n_keys`` columns into one row."""
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        arrow = to_arrow_schema(schema)
+        rows = (row for batch in batches for row in zip(*[column.to_pylist() for column in batch.columns]))
+        done: list[tuple] = []
+        for _, run in groupby(rows, key=lambda row: tuple("NaN" if k != k else (k,) for k in row[:n_keys])):
+            state = zero()
+            for row in run:
+                state = step(state, row[n_keys:])
+            done.append((*row[:n_keys], *emit(state)))
+            if len(done) == batch_rows:
+                yield _record_batch(done, arrow)
+                done = []
+        if done:
+            yield _record_batch(done, arrow)
+
+    return fold
+
+
+def _record_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
 
 def apply_udtf(spark: SparkSession, df: DataFrame, name: str, table_function, args: Sequence[str]) -> DataFrame:

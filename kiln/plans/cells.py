@@ -31,6 +31,11 @@ def cells_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.latest(_changes(spark, data_dir)).select(*C.CELL, "ts", "seq", "value")
 
 
+def cells_as_of(spark: SparkSession, data_dir: str, as_of: int = 1_781_049_600_000) -> DataFrame:
+    """The visible cells as they were at a past timestamp (2026-06-10 00:00 UTC unless given)."""
+    return C.latest_as_of(_changes(spark, data_dir), as_of).select(*C.CELL, "ts", "seq", "value")
+
+
 def cells_versions(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
     """Each cell's newest ``min(n, family limit)`` visible versions."""
     kept = C.newest_versions(C.versions(_changes(spark, data_dir)), n, FAMILY_VERSION_LIMITS, default_limit=1)
@@ -206,6 +211,8 @@ latest AS (SELECT row_key, family, qualifier, max(ts) AS ts, arg_max(seq, ts) AS
 
 CELLS_LATEST_SQL = "WITH " + VISIBLE_CELLS_CTE + "SELECT row_key, family, qualifier, ts, seq, value FROM latest"
 
+CELLS_AS_OF_SQL = CELLS_LATEST_SQL.replace("* FROM cell_changes", "* FROM cell_changes WHERE ts <= 1781049600000")
+
 CELLS_VERSIONS_SQL = "WITH " + VISIBLE_CELLS_CTE + """
 SELECT row_key, family, qualifier, CAST(version AS INTEGER) AS version, ts, value FROM (
   SELECT *, row_number() OVER (PARTITION BY row_key, family, qualifier ORDER BY ts DESC) AS version FROM versions)

@@ -49,8 +49,9 @@ def traffic_counters(parsed: DataFrame) -> dict:
     }
 
 
-def run_traffic_totals(spark: SparkSession, flow_log: DataFrame, out_dir: str) -> tuple[DataFrame, dict]:
-    """The totals job: writes ``phone<TAB>up<TAB>down<TAB>total`` lines and quarantines bad lines.
+def run_traffic_totals(spark: SparkSession, flow_log: DataFrame, out_dir: str,
+                       quarantine: bool = False) -> tuple[DataFrame, dict]:
+    """The totals job: writes ``phone<TAB>up<TAB>down<TAB>total`` lines and, with ``quarantine``, the bad lines.
 
     Returns the totals read back and the line-quality counters gathered in the same pass.
     """
@@ -59,16 +60,21 @@ def run_traffic_totals(spark: SparkSession, flow_log: DataFrame, out_dir: str) -
     totals = sum_traffic(observed.filter(~F.col("_bad")))
     write_delimited(totals, f"{out_dir}/totals")
     counters = obs.get
+    if quarantine:
+        # A second, narrow scan, cheaper at scale than keeping the parsed log between the two writes.  It reads
+        # through the observed frame, whose metrics node keeps the split from being copied into the filter.
+        write_bad_lines(observed, f"{out_dir}/quarantine")
+    return read_totals(spark, f"{out_dir}/totals"), counters
+
+
+def write_bad_lines(parsed: DataFrame, path: str) -> None:
+    """Set the bad lines of a parsed log aside with the reason for each."""
     reason = (
         F.when(F.col("line") == "", F.lit("empty"))
         .when(F.col("_n_fields") < 3, F.lit("short"))
         .otherwise(F.lit("bad_number"))
     )
-    # A second, narrow scan, cheaper at scale than keeping the parsed log between the two writes.  It reads
-    # through the observed frame, whose metrics node keeps the split from being copied into the filter.
-    quarantine = observed.filter(F.col("_bad")).select("line_no", "line", reason.alias("reason"))
-    quarantine.write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
-    return read_totals(spark, f"{out_dir}/totals"), counters
+    parsed.filter(F.col("_bad")).select("line_no", "line", reason.alias("reason")).write.mode("errorifexists").parquet(path)
 
 
 def read_totals(spark: SparkSession, path: str) -> DataFrame:
@@ -83,14 +89,15 @@ def read_totals(spark: SparkSession, path: str) -> DataFrame:
 
 def traffic_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upload, download and total bytes per phone over the good lines of the traffic log."""
-    totals, _ = run_traffic_totals(spark, load_table(spark, data_dir, "flow_log"), scratch_path(spark, "traffic"))
+    log = load_table(spark, data_dir, "flow_log")
+    totals, _ = run_traffic_totals(spark, log, scratch_path(spark, "traffic"), quarantine=True)
     return totals
 
 
 def traffic_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bad log lines set aside by the totals job, with their line number and reason."""
     out_dir = scratch_path(spark, "traffic")
-    run_traffic_totals(spark, load_table(spark, data_dir, "flow_log"), out_dir)
+    run_traffic_totals(spark, load_table(spark, data_dir, "flow_log"), out_dir, quarantine=True)
     return spark.read.parquet(f"{out_dir}/quarantine").select("line_no", "line", "reason")
 
 

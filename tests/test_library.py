@@ -266,3 +266,36 @@ def test_cell_read_operators(spark):
     assert sorted(r.row_key for r in cells.scan_range(log, "id1", "id3", 1).collect()) == ["id1", "id1"]
     stop_at_f = cells.while_match(latest, F.col("value") != "F ")
     assert sorted((r.row_key, r.qualifier) for r in stop_at_f.collect()) == [("id1", "name"), ("id1", "sex"), ("id2", "name")]
+
+
+def test_get_rows_by_a_table_of_keys(spark):
+    log = spark.createDataFrame(
+        [("id1", "f", "q", 1, 1, "put", "a"), ("id2", "f", "q", 1, 2, "put", "b"), ("id2", "f", "q", 2, 3, "put", "c")],
+        "row_key string, family string, qualifier string, ts long, seq long, op string, value string",
+    )
+    keys = spark.createDataFrame([("id2",), ("id2",), ("nope",), (None,)], "row_key string")
+    assert [(r.row_key, r.value) for r in cells.get_rows(log, keys).collect()] == [("id2", "c")]
+
+
+def test_user_aggregate_groups_null_and_nan_keys(spark):
+    from kiln.operators.udfs import apply_udaf
+
+    nan = float("nan")
+    rows = [(None, 1.0, 1), (None, 1.0, 2), (2**60 + 1, nan, 3), (2**60 + 1, nan, None), (2**60, nan, 5)]
+    df = spark.createDataFrame(rows, "k bigint, x double, v int").repartition(3)
+    out = apply_udaf(
+        df, ["k", "x"], "v", lambda: (0, 0), lambda s, v: (s[0] + 1, s[1] + (v or 0)),
+        lambda a, b: (a[0] + b[0], a[1] + b[1]), lambda s: f"{s[0]}:{s[1]}", "n bigint, total bigint", "string",
+    )
+    assert sorted((r.k or 0, r.result) for r in out.collect()) == [(0, "2:3"), (2**60, "1:5"), (2**60 + 1, "2:3")]
+
+
+def test_mapping_modes(spark):
+    from kiln.operators.documents import apply_mapping
+
+    docs = spark.createDataFrame([("d1", '{"title": "t", "extra": 5}'), ("d2", '{"title": "u"}')], "doc_id string, source string")
+    found = {mode: apply_mapping(docs, {"title": "text"}, mode) for mode in ("strict", "true", "false")}
+    titles = {mode: {r.doc_id: r.title for r in typed.collect()} for mode, (typed, _) in found.items()}
+    assert titles == {"strict": {"d1": None, "d2": "u"}, "true": {"d1": "t", "d2": "u"}, "false": {"d1": "t", "d2": "u"}}
+    assert {r.doc_id: r.added_fields for r in found["true"][0].collect()} == {"d1": {"extra": "5"}, "d2": {}}
+    assert "added_fields" not in found["false"][0].columns

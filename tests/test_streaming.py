@@ -133,3 +133,33 @@ def test_keyed_summary_matches_user_fold(spark, dirs):
     a = sorted(map(tuple, jobs.read_latest_per_key(spark, f"{dirs}/a", ["key"], cols).collect()))
     b = sorted(map(tuple, jobs.read_latest_per_key(spark, f"{dirs}/b", ["key"], cols).collect()))
     assert a == b and len(a) == 2
+
+
+def test_nearby_pairs_across_a_restart(spark, dirs):
+    def run():
+        logs, orders = (
+            stream_records(spark, f"{dirs}/in", max_files=1).filter(F.col("topic") == t) for t in ("app-log", "orders")
+        )
+        jobs.nearby_pairs(logs, orders, f"{dirs}/out", f"{dirs}/ck")
+
+    _feed(spark, f"{dirs}/in", [[_rec(0, "u1", None, 0), _rec(1, None, "x", 0), _rec(2, "u1", "far", 1201)]])
+    run()
+    # Orders exactly 10 minutes after the first record, just beyond it, of no key, and an hour late.
+    orders = [(0, "u1", "a", 600), (1, "u1", "b", 600.5), (2, None, "c", 0), (3, "u1", "d", -600), (4, "u2", "e", 0)]
+    _feed_more(spark, f"{dirs}/in", [_rec(*o, topic="orders") for o in orders] + [_rec(5, "u9", "late", 3600)], 1)
+    run()
+    _feed_more(spark, f"{dirs}/in", [_rec(6, "u9", "z", 3000, topic="orders"), _rec(7, "u1", "y", 1, topic="orders")], 2)
+    run()
+    got = sorted((r.log_offset, r.order_offset) for r in read_batches(spark, f"{dirs}/out").collect())
+    assert got == [(0, 0), (0, 3), (0, 7), (5, 6)]
+
+
+def test_enrich_join_and_blocklist_with_a_frequent_key(spark, dirs):
+    rows = [_rec(i, "u1", "v", i) for i in range(40)] + [_rec(40, None, "v", 1), _rec(41, "u2", "v", 1)]
+    _feed(spark, f"{dirs}/in", [rows])
+    people = spark.createDataFrame([("u1", "ann", 9), ("u3", "bo", 30)], "uid string, name string, age int")
+    jobs.enrich_join(stream_records(spark, f"{dirs}/in"), people, f"{dirs}/joined", f"{dirs}/ck1")
+    names = {r.offset: r.name for r in read_batches(spark, f"{dirs}/joined").select("offset", "name").collect()}
+    assert names == {i: "ann" for i in range(40)} | {40: None, 41: None}
+    jobs.blocklist_filter(stream_records(spark, f"{dirs}/in"), f"{dirs}/kept", f"{dirs}/ck2", lambda: people)
+    assert sorted(r.offset for r in read_batches(spark, f"{dirs}/kept").collect()) == [40, 41]
