@@ -299,3 +299,29 @@ def test_mapping_modes(spark):
     assert titles == {"strict": {"d1": None, "d2": "u"}, "true": {"d1": "t", "d2": "u"}, "false": {"d1": "t", "d2": "u"}}
     assert {r.doc_id: r.added_fields for r in found["true"][0].collect()} == {"d1": {"extra": "5"}, "d2": {}}
     assert "added_fields" not in found["false"][0].columns
+
+
+def test_sorted_files_keep_each_key_whole(spark):
+    rows = [(f"o{i % 7}", i % 5) for i in range(60)]
+    df = spark.createDataFrame(rows, "order_id string, price int").repartition(6)
+    laid_out = {
+        "then by price": ordering.secondary_sort(df, "order_id", [F.col("price").desc()], 4),
+        "by both": ordering.sort_by(df.repartition(4, "order_id"), ["order_id", F.col("price").desc()]),
+        "by key": ordering.cluster_by(df, ["order_id"], 4),
+    }
+    for name, out in laid_out.items():
+        parts = {}
+        for r in out.withColumn("part", F.spark_partition_id()).collect():
+            parts.setdefault(r.part, []).append((r.order_id, 0 if name == "by key" else -r.price))
+        assert all(part == sorted(part) for part in parts.values()), name
+        assert sum(len({k for k, _ in part}) for part in parts.values()) == 7, name
+
+
+def test_appended_salt_is_a_repeatable_number_below_ten(spark):
+    from kiln.operators.udfs import make_append_salt
+
+    df = spark.createDataFrame([("ann", i) for i in range(50)] + [(None, 50), ("bo", None)], "name string, id long")
+    runs = [[r.s for r in df.select(make_append_salt(seed)("name", "id").alias("s")).collect()] for seed in (7, 7, 8)]
+    assert runs[0] == runs[1] != runs[2] and runs[0][50] is None
+    salts = [float(s[3:]) for s in runs[0][:50]]
+    assert all(0 <= x < 10 for x in salts) and len(set(salts)) == 50
