@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kiln.operators.joins import lookup_join
-from kiln.operators.ordering import top_n_per_group
+from kiln.operators.ordering import before_each, top_n_per_group
 
 CELL = ["row_key", "family", "qualifier"]
 _SEP = "\u0000"
@@ -103,6 +103,26 @@ def latest(changes: DataFrame) -> DataFrame:
     )
 
 
+def history(changes: DataFrame) -> DataFrame:
+    """Every version with the time span in which it held: ``valid_from`` and the exclusive ``valid_to``.
+
+    A version ends at the next version of its cell or the next delete in its scope, whichever comes first, and has a
+    NULL ``valid_to`` if neither comes.  One that is deleted at its own timestamp never held and is left out.
+    """
+    puts = changes.filter((F.col("op") == "put") & F.col("family").isNotNull() & F.col("qualifier").isNotNull())
+    spans = puts.groupBy(*CELL, "ts").agg(F.max_by("value", "seq").alias("value"))
+    for op, scope in (("delete_row", CELL[:1]), ("delete_family", CELL[:2]), ("delete_column", CELL)):
+        marks = changes.filter(F.col("op") == op).select(*scope, "ts").dropna().distinct()
+        rows = spans.withColumn("_put", F.lit(True)).unionByName(marks.withColumn("_put", F.lit(False)), True)
+        # From the newest back, deletes first at equal timestamps: the last end before a version is its next one.
+        ends = F.col("ts") if scope == CELL else F.when(~F.col("_put"), F.col("ts"))
+        order = [F.col("ts").desc(), F.col("_put")]
+        spans = before_each(rows, scope, order, {f"_{op}": ("last", ends)}).filter("_put").drop("_put")
+    valid_to = F.least("_delete_row", "_delete_family", "_delete_column")
+    held = spans.select(*CELL, F.col("ts").alias("valid_from"), valid_to.alias("valid_to"), "value")
+    return held.filter(F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from")))
+
+
 def newest_versions(vers: DataFrame, n: int, family_limits: dict[str, int] | None = None,
                     default_limit: int | None = None) -> DataFrame:
     """Each cell's newest ``min(n, family limit)`` versions with ``version`` 1 for the newest."""
@@ -318,6 +338,23 @@ def get_rows(changes: DataFrame, keys: Sequence[str] | DataFrame, family: str |
     return cells
 
 
+def get_batch(changes: DataFrame, requests: DataFrame) -> DataFrame:
+    """Latest cells for a table of get requests of any size, one row per request and cell found.
+
+    ``requests`` is ``(request, scope, row_key, family, qualifier)``; ``scope`` is ``row``, ``family`` or ``column``.  A
+    request that lacks a name its scope needs finds nothing.
+    """
+    cells = get_rows(changes, requests).withColumn("_part", _row_part()).checkpoint()
+    # Requests for more than one column are repeated for each part of their row, so that no part waits for another.
+    every_part = F.explode(F.sequence(F.lit(0), F.lit(ROW_PARTS - 1))).alias("_part")
+    found = []
+    for scope, names in (("row", CELL[:1]), ("family", CELL[:2]), ("column", CELL)):
+        part = _row_part().alias("_part") if scope == "column" else every_part
+        wanted = requests.filter(F.col("scope") == scope).select("request", *names, part)
+        found.append(cells.join(wanted, [*names, "_part"]).select("request", *CELL, "ts", "value"))
+    return found[0].unionAll(found[1]).unionAll(found[2])
+
+
 def scan_range(changes: DataFrame, start: str | None, stop: str | None, limit: int | None = None) -> DataFrame:
     """Latest cells of row keys in ``[start, stop)`` (open ends allowed); ``limit`` counts rows, not cells."""
     scoped = changes

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kiln.functions.compute import with_computed_once
-from kiln.functions.json import as_object_map
+from kiln.functions.json import INTEGER_KINDS, as_object_map
 from kiln.operators.ordering import keyed_scan
 
 CREATED, UPDATED, DELETED, NOT_FOUND, REJECTED = "created", "updated", "deleted", "not_found", "rejected"
@@ -133,6 +133,34 @@ def apply_mapping(docs: DataFrame, mapping: dict[str, str], dynamic: str = "stri
     return out, rejected
 
 
+def searchable_part(docs: DataFrame, mapping: dict[str, str], dynamic: str) -> DataFrame:
+    """Documents with ``searchable``, the JSON object of the fields that a search may look at.
+
+    Under the mode ``true`` that is every field, since undeclared ones are added to the mapping; under ``false`` only the
+    declared ones.  ``source`` stays unchanged.  Build a search index from this part in place of the source.
+    """
+    if dynamic not in ("true", "false"):
+        raise ValueError(f"not a lenient mapping mode: {dynamic}")
+    if dynamic == "true":
+        return docs.withColumn("searchable", F.col("source"))
+    declared = F.map_filter(as_object_map("source"), lambda name, _: name.isin(*mapping))
+    return docs.withColumn("searchable", F.to_json(declared))
+
+
+def resulting_mapping(docs: DataFrame, mapping: dict[str, str], dynamic: str) -> DataFrame:
+    """The mapping ``(field, type)`` after loading ``docs``: the declared fields, and under ``true`` the added ones.
+
+    An added field is ``text`` or ``long`` if all its values are, else it has the JSON type that holds them all.
+    """
+    declared = docs.sparkSession.createDataFrame(list(mapping.items()), "field string, type string")
+    if dynamic != "true":
+        return declared
+    fields = docs.select(F.explode(as_object_map("source")).alias("field", "value")).filter(~F.col("field").isin(*mapping))
+    kind = F.schema_of_variant_agg("value")
+    kind = F.when(kind == "STRING", "text").when(kind.isin(*INTEGER_KINDS), "long").otherwise(F.lower(kind))
+    return declared.unionAll(fields.groupBy("field").agg(kind.alias("type")))
+
+
 def docs_put(docs: DataFrame, new: DataFrame) -> DataFrame:
     """Insert or wholly replace documents by id; a replaced document's version goes up by one.
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -177,6 +179,41 @@ def keyed_scan(
     return joined.withColumn(out, result).drop(v, "_chunk", "_in")
 
 
+def before_each(df: DataFrame, keys: Sequence[str], order: Sequence[Column], values: dict[str, tuple[str, Column]]) -> DataFrame:
+    """Add what came before each row of its key in ``order``, without putting a whole key in one task.
+
+    ``values`` maps a new column to ``("sum", value)``, the sum over the earlier rows (0 if none), or ``("last", value)``,
+    the last non-NULL value among them.  The table is sorted by range, which cuts a large key into several parts; each
+    part is scanned by its own window, and what enters it comes from one summary row per key and part.  NULL keys form
+    a key of their own.
+    """
+    tagged = df.orderBy(*keys, *order).withColumn("_rid", F.monotonically_increasing_id())
+    tagged = tagged.withColumn("_part_no", F.shiftright("_rid", _ROW_BITS)).checkpoint()
+    earlier = Window.partitionBy(*keys, "_part_no").orderBy("_rid").rowsBetween(Window.unboundedPreceding, -1)
+    parts_before = Window.partitionBy(*keys).orderBy("_part_no").rowsBetween(Window.unboundedPreceding, -1)
+    inside, per_part, entering = {}, [], []
+    for name, (kind, value) in values.items():
+        if kind == "sum":
+            inside[name] = F.coalesce(F.sum(value).over(earlier), F.lit(0))
+            per_part.append(F.sum(value).alias(name))
+            entering.append(F.coalesce(F.sum(name).over(parts_before), F.lit(0)).alias(f"_in_{name}"))
+        elif kind == "last":
+            inside[name] = F.last(value, ignorenulls=True).over(earlier)
+            per_part.append(F.max_by(value, F.when(value.isNotNull(), F.col("_rid"))).alias(name))
+            entering.append(F.last(name, ignorenulls=True).over(parts_before).alias(f"_in_{name}"))
+        else:
+            raise ValueError(f"unknown scan kind {kind}")
+    by = [*keys, "_part_no"]
+    summary = tagged.groupBy(*by).agg(*per_part).select(*[F.col(k).alias(f"_of_{k}") for k in by], *entering)
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in by])
+    joined = tagged.withColumns(inside).join(summary, same)
+    combined = {
+        name: F.col(name) + F.col(f"_in_{name}") if kind == "sum" else F.coalesce(name, f"_in_{name}")
+        for name, (kind, _) in values.items()
+    }
+    return joined.withColumns(combined).select(*df.columns, *values)
+
+
 def rank_traffic(totals: DataFrame, key: str = "phone") -> DataFrame:
     """Totals split by parity of ``up + down`` (odd to part 0) and numbered by total descending in each part.
 

@@ -36,6 +36,21 @@ def cells_as_of(spark: SparkSession, data_dir: str, as_of: int = 1_781_049_600_0
     return C.latest_as_of(_changes(spark, data_dir), as_of).select(*C.CELL, "ts", "seq", "value")
 
 
+def cells_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value of every cell with the time span in which it held."""
+    return C.history(_changes(spark, data_dir)).select(*C.CELL, "valid_from", "valid_to", "value")
+
+
+def cells_get_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every deleted place holds now: each delete is a get request for its row, family or column."""
+    changes = _changes(spark, data_dir)
+    deletes = C.distinct_changes(changes.filter(F.col("op").startswith("delete_")))
+    requests = deletes.select(
+        F.col("seq").alias("request"), F.substring_index("op", "_", -1).alias("scope"), *C.CELL
+    )
+    return C.get_batch(changes, requests)
+
+
 def cells_versions(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
     """Each cell's newest ``min(n, family limit)`` visible versions."""
     kept = C.newest_versions(C.versions(_changes(spark, data_dir)), n, FAMILY_VERSION_LIMITS, default_limit=1)
@@ -213,6 +228,25 @@ CELLS_LATEST_SQL = "WITH " + VISIBLE_CELLS_CTE + "SELECT row_key, family, qualif
 
 CELLS_AS_OF_SQL = CELLS_LATEST_SQL.replace("* FROM cell_changes", "* FROM cell_changes WHERE ts <= 1781049600000")
 
+CELLS_HISTORY_SQL = "WITH " + VISIBLE_CELLS_CTE + """,
+stamps AS (SELECT row_key, family, qualifier, ts, arg_max_null(value, seq) AS value FROM puts GROUP BY ALL),
+ends AS (SELECT row_key, family, qualifier, ts, op FROM c WHERE op <> 'put'),
+next_stamps AS (SELECT *, lead(ts) OVER (PARTITION BY row_key, family, qualifier ORDER BY ts) AS next FROM stamps),
+spans AS (
+  SELECT s.row_key, s.family, s.qualifier, s.ts AS valid_from, least(any_value(s.next), min(e.ts)) AS valid_to,
+         any_value(s.value) AS value
+  FROM next_stamps s LEFT JOIN ends e ON e.row_key = s.row_key AND e.ts >= s.ts AND (e.op = 'delete_row'
+    OR e.family = s.family AND (e.op = 'delete_family' OR e.op = 'delete_column' AND e.qualifier = s.qualifier))
+  GROUP BY ALL)
+SELECT * FROM spans WHERE valid_to IS NULL OR valid_to > valid_from
+"""
+
+CELLS_GET_BATCH_SQL = "WITH " + VISIBLE_CELLS_CTE + """
+SELECT d.seq AS request, l.row_key, l.family, l.qualifier, l.ts, l.value
+FROM c d JOIN latest l ON d.row_key = l.row_key AND (d.op = 'delete_row' OR d.op = 'delete_family' AND d.family = l.family
+  OR d.op = 'delete_column' AND d.family = l.family AND d.qualifier = l.qualifier)
+"""
+
 CELLS_VERSIONS_SQL = "WITH " + VISIBLE_CELLS_CTE + """
 SELECT row_key, family, qualifier, CAST(version AS INTEGER) AS version, ts, value FROM (
   SELECT *, row_number() OVER (PARTITION BY row_key, family, qualifier ORDER BY ts DESC) AS version FROM versions)

@@ -58,6 +58,21 @@ def docs_apply_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def docs_dynamic_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored and searchable fields of every document under both lenient mapping modes; the mappings are stored too."""
+    docs = final_collection(spark, data_dir)
+    path = scratch_path(spark, "mappings")
+    loaded = []
+    for mode in ("true", "false"):
+        D.resulting_mapping(docs, ARTICLE_MAPPING, mode).write.parquet(f"{path}/mode={mode}")
+        part = D.searchable_part(docs, ARTICLE_MAPPING, mode)
+        names = {c: F.array_sort(F.map_keys(as_object_map(c))) for c in ("source", "searchable")}
+        loaded.append(part.select(
+            F.lit(mode).alias("mode"), "doc_id", names["source"].alias("stored"), names["searchable"].alias("searchable")
+        ))
+    return loaded[0].unionAll(loaded[1])
+
+
 def term_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Postings of title and content terms, stored as the search index."""
     return _index(spark, final_collection(spark, data_dir))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kiln.functions.arrays import consecutive_pairs, fold_left, fold_right, sliding
 from kiln.operators.aggregates import apply_transfers as balances, global_totals as totals
+from kiln.operators.ordering import before_each
 from kiln.session import load_table, scratch_path
 from kiln.sources.formats import avro_field, evolved_reader_schema, read_avro, write_avro
 
@@ -30,6 +31,22 @@ def apply_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     return balances(applied)
 
 
+def account_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every debit and credit of every account in order, with its position and the balance after it."""
+    once = _transfers(spark, data_dir).dropDuplicates(["transfer_id"]).filter(F.col("dst").isNotNull())
+    sides = F.array(
+        F.struct(F.col("src").alias("account"), F.lit(0).alias("side"), (-F.col("amount")).alias("change")),
+        F.struct(F.col("dst").alias("account"), F.lit(1).alias("side"), F.col("amount").alias("change")),
+    )
+    entries = once.select("transfer_id", "ts", F.inline(sides))
+    order = [F.col("ts"), F.col("transfer_id"), F.col("side")]
+    before = before_each(entries, ["account"], order, {"n": ("sum", F.lit(1)), "held": ("sum", F.col("change"))})
+    return before.select(
+        "account", (F.col("n") + 1).alias("pos"), "transfer_id", "ts", "change",
+        (F.col("held") + F.col("change")).alias("balance"),
+    )
+
+
 def _amount_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per source account, amounts ordered by (ts, transfer_id), with the running sum of each prefix."""
     t = _transfers(spark, data_dir).filter(F.col("amount").isNotNull())
@@ -91,6 +108,14 @@ legs AS (SELECT src AS account, -amount AS delta FROM ok UNION ALL SELECT dst, a
 SELECT account, CAST(sum(delta) AS BIGINT) AS balance FROM legs GROUP BY account
 """
 
+ACCOUNT_STATEMENT_SQL = """
+WITH t AS (SELECT DISTINCT ON (transfer_id) * FROM fund_transfers WHERE dst IS NOT NULL),
+legs AS (SELECT src AS account, 0 AS side, transfer_id, ts, -amount AS change FROM t
+         UNION ALL SELECT dst, 1, transfer_id, ts, amount FROM t)
+SELECT account, row_number() OVER w AS pos, transfer_id, ts, change, CAST(sum(change) OVER w AS BIGINT) AS balance
+FROM legs WINDOW w AS (PARTITION BY account ORDER BY ts, transfer_id, side ROWS UNBOUNDED PRECEDING)
+"""
+
 AMOUNT_LISTS_CTE = """
 l AS (SELECT src, list(amount ORDER BY ts, transfer_id) AS amounts FROM fund_transfers WHERE amount IS NOT NULL GROUP BY src)
 """

@@ -12,7 +12,7 @@ from kiln.operators import warehouse as wh
 from kiln.operators.relational import classify_rows
 from kiln.operators.aggregates import count_distinct, grouping_sets, salted_aggregate
 from kiln.operators.layout import bucket_sample
-from kiln.operators.ordering import top_k, window_columns
+from kiln.operators.ordering import cluster_by, file_positions, sort_by, top_k, window_columns
 from kiln.session import load_table, scratch_path
 from kiln.sources.files import export_directory, multi_export
 from kiln.sources.formats import orc_table
@@ -183,6 +183,54 @@ def usage_static_insert(spark: SparkSession, data_dir: str, day: str = "20260605
     return spark.table(table).select(*USAGE_COLS)
 
 
+def usage_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active devices, runs and uptime per day and country, stored by day; a rerun replaces the days it covers."""
+    db = f"warehouse_{uuid.uuid4().hex[:10]}"
+    wh.create_database(spark, db, scratch_path(spark, "db"))
+    table = f"{db}.daily_report"
+    wh.create_partitioned_table(
+        spark, table, "country STRING, devices BIGINT, runs BIGINT, uptime BIGINT, gp STRING", ["gp"]
+    )
+    rows = _usage(spark, data_dir).filter(F.col("gp").isNotNull()).select(*USAGE_COLS).distinct()
+    report = rows.groupBy("gp", F.upper(F.trim("country")).alias("country")).agg(
+        F.count_distinct("aid").alias("devices"), F.count(F.lit(1)).alias("runs"),
+        F.coalesce(F.sum(F.when(F.col("uptime") >= 0, F.col("uptime"))), F.lit(0)).alias("uptime"),
+    )
+    for _ in range(2):
+        wh.insert_dynamic_partitions(report, table)
+    return spark.table(table).select("gp", "country", "devices", "runs", "uptime")
+
+
+def usage_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of the devices first seen on a day, how many are active again on each later day."""
+    day = F.when(F.col("gp").rlike("^[0-9]{8}$"), F.try_to_date("gp", "yyyyMMdd"))
+    # A device has at most one entry for each calendar day, so its set of days stays small.
+    devices = (
+        _usage(spark, data_dir).select("aid", day.alias("day")).filter(F.col("day").isNotNull())
+        .groupBy("aid").agg(F.min("day").alias("first_day"), F.collect_set("day").alias("days"))
+    )
+    seen = devices.select("first_day", F.explode("days").alias("day"))
+    active = seen.groupBy("first_day", F.date_diff("day", "first_day").alias("day_no")).agg(
+        F.count(F.lit(1)).alias("active")
+    )
+    # One row per pair of days is left here.
+    first = F.max(F.when(F.col("day_no") == 0, F.col("active"))).over(Window.partitionBy("first_day"))
+    return active.select("first_day", "day_no", first.alias("devices"), "active")
+
+
+def usage_sorted_layouts(spark: SparkSession, data_dir: str, n: int = 8) -> DataFrame:
+    """Usage written as ``n`` files twice: each file sorted by uptime, and rows clustered by device."""
+    usage = _usage(spark, data_dir).select(*USAGE_COLS)
+    layouts = {
+        "sorted": sort_by(usage.repartition(n), [F.col("uptime").desc_nulls_last()]),
+        "clustered": cluster_by(usage, ["aid"], n),
+    }
+    path = scratch_path(spark, "layouts")
+    for name, rows in layouts.items():
+        file_positions(rows).write.parquet(f"{path}/layout={name}")
+    return spark.read.parquet(path).select("layout", "file", "pos", *USAGE_COLS)
+
+
 DISTINCT_DEVICES_SQL = "SELECT pkgname, count(DISTINCT aid) AS devices FROM app_usage GROUP BY pkgname"
 
 USAGE_WINDOW_COLUMNS_SQL = """
@@ -256,3 +304,18 @@ UNION ALL SELECT 'launcher', aid, pkgname, uptime, country, gp FROM app_usage WH
 USAGE_ROWS_SQL = "SELECT aid, pkgname, uptime, country, gp FROM app_usage"
 
 USAGE_STATIC_INSERT_SQL = "SELECT aid, pkgname, uptime, country, gp FROM app_usage WHERE gp = '20260605'"
+
+USAGE_DAILY_REPORT_SQL = """
+SELECT gp, upper(trim(country, ' ')) AS country, count(DISTINCT aid) AS devices, count(*) AS runs,
+       CAST(coalesce(sum(uptime) FILTER (WHERE uptime >= 0), 0) AS BIGINT) AS uptime
+FROM (SELECT DISTINCT aid, pkgname, uptime, country, gp FROM app_usage WHERE gp IS NOT NULL) GROUP BY ALL
+"""
+
+USAGE_RETENTION_SQL = """
+WITH seen AS (SELECT DISTINCT aid, CAST(try_strptime(gp, '%Y%m%d') AS DATE) AS day FROM app_usage
+              WHERE regexp_full_match(gp, '[0-9]{8}') AND try_strptime(gp, '%Y%m%d') IS NOT NULL),
+firsts AS (SELECT aid, min(day) AS first_day FROM seen GROUP BY aid),
+sizes AS (SELECT first_day, count(*) AS devices FROM firsts GROUP BY first_day)
+SELECT first_day, CAST(day - first_day AS INTEGER) AS day_no, devices, count(*) AS active
+FROM seen JOIN firsts USING (aid) JOIN sizes USING (first_day) GROUP BY ALL
+"""

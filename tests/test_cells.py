@@ -16,6 +16,8 @@ def folder(request, data_root):
     [
         (cells.cells_latest, cells.CELLS_LATEST_SQL),
         (cells.cells_as_of, cells.CELLS_AS_OF_SQL),
+        (cells.cells_history, cells.CELLS_HISTORY_SQL),
+        (cells.cells_get_batch, cells.CELLS_GET_BATCH_SQL),
         (cells.cells_versions, cells.CELLS_VERSIONS_SQL),
         (cells.cells_get, cells.CELLS_GET_SQL),
         (cells.cells_scan_range, cells.CELLS_SCAN_RANGE_SQL),

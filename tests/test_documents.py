@@ -6,6 +6,7 @@ import os
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from kiln.plans import documents
 from tests.oracle import assert_same, duck
@@ -184,6 +185,32 @@ def test_apply_mapping(spark, folder):
             assert r.id == str(d["id"])
 
 
+def test_dynamic_mapping(spark, folder):
+    docs, _ = fold(duck(folder))
+    rows = {(r.mode, r.doc_id): (r.stored, r.searchable) for r in documents.docs_dynamic_mapping(spark, folder).collect()}
+    assert len(rows) == 2 * len(docs)
+    for doc_id, (_, d) in docs.items():
+        assert rows["true", doc_id] == (sorted(d), sorted(d))
+        assert rows["false", doc_id] == (sorted(d), sorted(set(d) & set(documents.ARTICLE_MAPPING)))
+
+
+def test_added_fields_are_searched_only_when_mapped(spark):
+    from kiln.operators.documents import resulting_mapping, searchable_part
+    from kiln.operators.search import search_term, term_postings
+
+    rows = [("a", 1, '{"title":"x","note":"blue","n":3}'), ("b", 1, '{"title":"blue","n":4}'), ("c", 1, "{}")]
+    docs = spark.createDataFrame(rows, "doc_id string, version long, source string")
+    found = {}
+    for mode in ("true", "false"):
+        part = searchable_part(docs, {"title": "text"}, mode)
+        assert {r.source for r in part.collect()} == {r[2] for r in rows}
+        postings = term_postings(part.select("doc_id", F.col("searchable").alias("source")), ["title", "note"])
+        found[mode] = [r.doc_id for r in search_term(postings, "note", "blue").collect()]
+    assert found == {"true": ["a"], "false": []}
+    types = {mode: {r.field: r.type for r in resulting_mapping(docs, {"title": "text"}, mode).collect()} for mode in found}
+    assert types == {"true": {"title": "text", "note": "text", "n": "long"}, "false": {"title": "text"}}
+
+
 def test_parse_create_dates(spark, folder):
     assert_same(documents.parse_create_dates(spark, folder), duck(folder), documents.PARSE_CREATE_DATES_SQL)
 

@@ -27,6 +27,8 @@ def folder(request, data_root):
         (usage.usage_multi_export, usage.USAGE_MULTI_EXPORT_SQL),
         (usage.orc_round_trip, usage.USAGE_ROWS_SQL),
         (usage.usage_partition_load, usage.USAGE_ROWS_SQL),
+        (usage.usage_daily_report, usage.USAGE_DAILY_REPORT_SQL),
+        (usage.usage_retention, usage.USAGE_RETENTION_SQL),
         (usage.usage_static_insert, usage.USAGE_STATIC_INSERT_SQL),
     ],
 )
@@ -84,3 +86,18 @@ def test_dropping_external_table_keeps_files(spark):
     spark.sql(f"DROP TABLE {db}.ext")
     assert spark.read.parquet(location).count() == 1
     assert os.path.isdir(local_path(location))
+
+
+def test_sorted_layouts_keep_all_rows_in_order(spark, folder):
+    table = usage.usage_sorted_layouts(spark, folder).toPandas()
+    want = duck(folder).sql("SELECT count(*) FROM app_usage").fetchall()[0][0]
+    for layout, rows in table.groupby("layout"):
+        assert len(rows) == want
+        for _, one in rows.sort_values("pos").groupby("file"):
+            assert one.pos.tolist() == list(range(1, len(one) + 1))
+            if layout == "sorted":
+                assert one.uptime.fillna(float("-inf")).is_monotonic_decreasing
+            else:
+                assert one.aid.is_monotonic_increasing
+    assert table[table.layout == "clustered"].groupby("aid").file.nunique().max() == 1
+    assert table.file.between(0, 7).all()
