@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ GROUP_ROWS = 1024
 #: Average vectors in a cell of one random projection.
 CELL_ROWS = 32
 
-PAIRS = "a long, b long, cosine double"
+PAIRS = "a long, b long, cosine double, joined boolean"
 
 
 def _unit(column: pa.Array) -> np.ndarray:
@@ -28,12 +29,34 @@ def _unit(column: pa.Array) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _pairs(a: np.ndarray, b: np.ndarray, cosine: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(cosine)], ["a", "b", "cosine"])
+def _pairs(a: np.ndarray, b: np.ndarray, cosine: np.ndarray, joined: bool) -> pa.RecordBatch:
+    columns = [pa.array(a), pa.array(b), pa.array(cosine), pa.array(np.full(len(a), joined))]
+    return pa.RecordBatch.from_arrays(columns, ["a", "b", "cosine", "joined"])
 
 
-def _best_in_groups(members: DataFrame, keys: list[str], size: int) -> DataFrame:
-    """The ``size`` nearest rows of every row within its group of ``keys, id, embedding``, as pairs with cosines."""
+def _first_reached(linked: np.ndarray) -> np.ndarray:
+    """For every row of a symmetric matrix of links the first row that it reaches through them."""
+    first = np.arange(len(linked))
+    left = linked.any(axis=1)
+    for row in np.flatnonzero(left):
+        if left[row]:
+            reached = np.zeros(len(linked), bool)
+            reached[row] = True
+            edge = reached
+            while edge.any():
+                edge = linked[edge].any(axis=0) & ~reached
+                reached = reached | edge
+            first[reached] = row
+            left[reached] = False
+    return first
+
+
+def _compared(members: DataFrame, keys: list[str], threshold: float, size: int) -> DataFrame:
+    """What comparing all rows within each group of ``keys, id, embedding`` gives, as pairs with cosines.
+
+    These are the ``size`` nearest rows of every row and, marked ``joined``, one pair for every row that links join to
+    an earlier one of its group.  So all links count for the components, however many a row has.
+    """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in sorted_groups(batches, keys, at_least=2):
@@ -41,13 +64,15 @@ def _best_in_groups(members: DataFrame, keys: list[str], size: int) -> DataFrame
             if len(ids) < 2:
                 continue
             unit = _unit(group["embedding"])[first]
-            for at in range(0, len(ids), GROUP_ROWS):
-                cosine = unit[at : at + GROUP_ROWS] @ unit.T
-                rows = np.arange(len(cosine))[:, None]
-                cosine[rows[:, 0], rows[:, 0] + at] = -2
-                k = min(size, len(ids) - 1)
-                best = np.argpartition(-cosine, k - 1, axis=1)[:, :k]
-                yield _pairs(np.repeat(ids[at : at + GROUP_ROWS], k), ids[best].ravel(), cosine[rows, best].ravel())
+            cosine = unit @ unit.T
+            np.fill_diagonal(cosine, -2)
+            k = min(size, len(ids) - 1)
+            rows, best = np.arange(len(ids)), np.argpartition(-cosine, k - 1, axis=1)[:, :k]
+            yield _pairs(np.repeat(ids, k), ids[best].ravel(), cosine[rows[:, None], best].ravel(), False)
+            linked = cosine >= threshold
+            reached = _first_reached(linked | linked.T)
+            later = np.flatnonzero(reached != rows)
+            yield _pairs(ids[later], ids[reached[later]], cosine[later, reached[later]], True)
 
     return members.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(compare, PAIRS)
 
@@ -83,46 +108,68 @@ def _cells(vectors: DataFrame, n_vectors: int, tables: int, seed: int) -> DataFr
 
 
 def _nearest(pairs: DataFrame, threshold: float, size: int) -> DataFrame:
-    """Neighbour lists of ``size``; a list full of links is saturated and holds up to four times as many."""
-    place = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("cosine"), "b"))
-    ranked = pairs.dropDuplicates(["a", "b"]).withColumn("_place", place)
-    return ranked.filter((F.col("_place") <= size) | (F.col("_place") <= 4 * size) & (F.col("cosine") >= threshold)).drop(
-        "_place"
-    )
+    """Neighbour lists of ``size``; a list full of links is saturated and holds up to four times as many.
+
+    The lists only guide the search.  Pairs marked ``joined`` are all kept beside them.
+    """
+    place = F.row_number().over(Window.partitionBy("a", "joined").orderBy(F.desc("cosine"), "b"))
+    ranked = pairs.dropDuplicates(["a", "b", "joined"]).withColumn("_place", place)
+    near = (F.col("_place") <= size) | (F.col("_place") <= 4 * size) & (F.col("cosine") >= threshold)
+    return ranked.filter(F.col("joined") | near).drop("_place")
 
 
-def _descend(graph: DataFrame, vectors: DataFrame, size: int) -> DataFrame:
+def _descend(graph: DataFrame, vectors: DataFrame, threshold: float, size: int) -> DataFrame:
     """Compare the neighbours of every vector, in either direction, with each other: a step of NN-descent."""
-    both = graph.select(F.col("a").alias("at"), F.col("b").alias("id")).union(
-        graph.select(F.col("b").alias("at"), F.col("a").alias("id"))
+    lists = graph.filter(~F.col("joined"))
+    both = lists.select(F.col("a").alias("at"), F.col("b").alias("id")).union(
+        lists.select(F.col("b").alias("at"), F.col("a").alias("id"))
     )
     around = both.union(vectors.select(F.col("id").alias("at"), "id")).distinct()
     members = _dealt(around, ["at"]).join(vectors.select("id", "embedding"), "id")
-    return _best_in_groups(members.select("at", "part", "id", "embedding"), ["at", "part"], size)
+    return _compared(members.select("at", "part", "id", "embedding"), ["at", "part"], threshold, size)
 
 
-def _recall(groups: DataFrame, threshold: float, sample: int) -> float:
-    """The share of links of ``sample`` vectors, found by comparing them with all others, within one component."""
-    chosen = groups.orderBy(F.xxhash64("id"), "id").limit(sample).toArrow()
+def _grouped(vectors: DataFrame, found: DataFrame) -> DataFrame:
+    """``vectors`` with the component that the ``joined`` pairs of ``found`` put each into."""
+    joined = components(found.filter("joined").select("a", "b")).withColumnRenamed("node", "id")
+    component = F.coalesce("component", "id").alias("component")
+    return stored(vectors.join(joined, "id", "left").select(*vectors.columns, component), "vector-groups")
+
+
+def _audit(groups: DataFrame, threshold: float, sample: int, turn: int) -> DataFrame:
+    """``id, own, component, links``: the links of ``sample`` vectors, compared with all others, by component.
+
+    ``own`` is the component of the vector itself.  Every ``turn`` draws other vectors.
+    """
+    chosen = groups.orderBy(F.xxhash64("id", F.lit(turn)), "id").limit(sample).toArrow()
     queries = [
         (group["dims"][0].as_py(), group["id"].to_numpy(), group["component"].to_numpy(), _unit(group["embedding"]))
         for group in sorted_groups(iter(chosen.sort_by("dims").combine_chunks().to_batches()), ["dims"])
     ]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        linked = found = 0
         for batch in batches:
             for group in sorted_groups(iter([batch.sort_by("dims")]), ["dims"]):
-                for dims, ids, component, unit in queries:
+                names, component = np.unique(group["component"].to_numpy(), return_inverse=True)
+                for dims, ids, own, unit in queries:
                     if dims == group["dims"][0].as_py():
                         links = unit @ _unit(group["embedding"]).T >= threshold
                         links &= ids[:, None] != group["id"].to_numpy()
-                        linked += int(links.sum())
-                        found += int((links & (component[:, None] == group["component"].to_numpy())).sum())
-        yield pa.RecordBatch.from_pydict({"linked": [linked], "found": [found]})
+                        row, other = np.nonzero(links)
+                        pairs, n = np.unique(row * len(names) + component[other], return_counts=True)
+                        row, other = np.divmod(pairs, len(names))
+                        columns = [pa.array(c) for c in (ids[row], own[row], names[other], n)]
+                        yield pa.RecordBatch.from_arrays(columns, ["id", "own", "component", "links"])
+
+    counts = groups.mapInArrow(compare, "id long, own long, component long, links long")
+    return stored(counts.groupBy("id", "own", "component").agg(F.sum("links").alias("links")), "audit")
+
 
-    counts = groups.mapInArrow(compare, "linked long, found long").agg(F.sum("linked"), F.sum("found")).first()
-    return counts[1] / counts[0] if counts[0] else 1.0
+def _recall(audit: DataFrame) -> float:
+    """The share of audited links that lie within one component."""
+    within = F.sum(F.when(F.col("own") == F.col("component"), F.col("links")).otherwise(0))
+    share = audit.agg(within / F.sum("links")).first()[0]
+    return 1.0 if share is None else share
 
 
 def _count_links(groups: DataFrame, threshold: float) -> DataFrame:
@@ -162,15 +209,16 @@ def usable(embedding: Column) -> Column:
 
 def near_duplicate_vectors(
     embeddings: DataFrame, threshold: float = 0.95, size: int = 8, tables: int = 12, target: float = 0.999,
-    audited: int = 1000, rounds: int = 6,
+    audited: int = 1000,
 ) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` of every row of ``vec_id, embedding``.
 
     Vectors are linked when their cosine is at least ``threshold``.  Equal vectors are compared once and counted as
     often as they occur.  The neighbour graph starts from ``tables`` random projections and is refined through
-    neighbours of neighbours.  ``audited`` vectors are then compared with all; while fewer than ``target`` of their
-    links lie within one component, another round with new projections adds to the graph.  Links are counted exactly
-    within the components.  NULL, empty and zero vectors, those with a NULL or non-finite component, and vectors of
+    neighbours of neighbours.  All links that these comparisons meet join components.  ``audited`` vectors are then
+    compared with all, and the links missed so far join components too; while fewer than ``target`` of the audited
+    links lay within one component, another round with new projections adds to the graph.  That ends, since every such
+    round leaves fewer components.  Links are counted exactly within the components.  NULL, empty and zero vectors, those with a NULL or non-finite component, and vectors of
     different lengths are not linked; an unlinked row is its own component.
     """
     good = embeddings.filter(usable(F.col("embedding"))).select("vec_id", "embedding")
@@ -180,17 +228,19 @@ def near_duplicate_vectors(
     )
     n_vectors = vectors.count()
     found = None
-    for turn in range(rounds):
+    for turn in count():
         cells = _dealt(_cells(vectors, n_vectors, tables, turn), ["dims", "cell"])
-        near = _best_in_groups(cells, ["dims", "cell", "part"], size)
+        near = _compared(cells, ["dims", "cell", "part"], threshold, size)
         graph = stored(_nearest(near if found is None else near.union(found), threshold, size), "graph")
-        found = stored(_nearest(graph.union(_descend(graph, vectors, size)), threshold, size), "graph")
-        joined = components(found.filter(F.col("cosine") >= threshold).select("a", "b"))
-        component = F.coalesce("component", "id").alias("component")
-        groups = vectors.join(joined.withColumnRenamed("node", "id"), "id", "left").select(*vectors.columns, component)
-        groups = stored(groups, "vector-groups")
-        if _recall(groups, threshold, audited) >= target:
+        found = stored(_nearest(graph.union(_descend(graph, vectors, threshold, size)), threshold, size), "graph")
+        groups = _grouped(vectors, found)
+        audit = _audit(groups, threshold, audited, turn)
+        missed = audit.filter("own != component").select("own", "component", F.lit(threshold), F.lit(True))
+        found, recall = found.union(missed), _recall(audit)
+        if recall >= target:
             break
+    if recall < 1:
+        groups = _grouped(vectors, found)
     links = groups.join(_count_links(groups, threshold), "id", "left").select(
         "id", "n", "embedding", "component", (F.coalesce("links", F.lit(0)) + F.col("n") - 1).alias("n_links")
     )

@@ -103,6 +103,23 @@ def test_scores_without_labels(spark):
     assert all(0 <= r[0] <= 1 for r in docs.select(toxicity.toxicity_score(docs, labels)["score"]).collect())
 
 
+def brute_force_links(vectors):
+    unit = vectors.astype(np.float64)
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    linked = unit @ unit.T >= 0.95
+    np.fill_diagonal(linked, False)
+    component, before = np.arange(len(unit)), None
+    while before is None or (component != before).any():
+        before, component = component, np.minimum(component, np.where(linked, component, len(unit)).min(axis=1))
+    return {i: (int(linked[i].sum()), int(component[i]), i == component[i]) for i in range(len(unit))}
+
+
+def found_links(spark, vectors, **settings):
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    found = neighbours.near_duplicate_vectors(df, **settings).collect()
+    return {r.vec_id: (r.n_links, r.component_id, r.kept) for r in found}
+
+
 def test_vector_links_equal_brute_force(spark):
     rng = np.random.default_rng(6)
     centers = rng.standard_normal((40, 16))
@@ -114,13 +131,17 @@ def test_vector_links_equal_brute_force(spark):
     df = spark.createDataFrame(table, "vec_id long, embedding array<float>, component string")
     got = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in neighbours.near_duplicate_vectors(df).collect()}
 
-    unit = vectors.astype(np.float64)
-    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
-    linked = unit @ unit.T >= 0.95
-    np.fill_diagonal(linked, False)
-    component = np.arange(len(unit))
-    for _ in unit:
-        component = np.minimum(component, np.where(linked, component, len(unit)).min(axis=1))
-    want = {i: (int(linked[i].sum()), int(component[i]), i == component[i]) for i in range(len(unit))}
+    want = brute_force_links(vectors)
     want |= {1000 + i: (0, 1000 + i, True) for i in range(6)} | {1006: (1, 1006, True), 1007: (1, 1006, False)}
     assert got == want
+
+
+def test_vector_links_between_dense_groups(spark):
+    # Every vector has hundreds of neighbours at about 0.98 in its own half and as many at about 0.96 in the other.
+    rng = np.random.default_rng(8)
+    centers = np.zeros((2, 64))
+    centers[:, 0], centers[:, 1] = 0.995, (0.1, -0.1)
+    vectors = (np.repeat(centers, 400, axis=0) + rng.standard_normal((800, 64)) * 0.143 / 8).astype(np.float32)
+    want = brute_force_links(vectors)
+    assert {c for _, c, _ in want.values()} == {0}
+    assert found_links(spark, vectors) == want
