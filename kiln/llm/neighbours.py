@@ -166,9 +166,13 @@ def _audit(groups: DataFrame, threshold: float, sample: int, turn: int) -> DataF
 
 
 def _recall(audit: DataFrame) -> float:
-    """The share of audited links that lie within one component."""
+    """The share of its links that an audited vector has within its component, on average over those with links.
+
+    Each vector counts alike, so a large group with most of the links does not hide what small ones miss.
+    """
     within = F.sum(F.when(F.col("own") == F.col("component"), F.col("links")).otherwise(0))
-    share = audit.agg(within / F.sum("links")).first()[0]
+    shares = audit.groupBy("id").agg((within / F.sum("links")).alias("share"))
+    share = shares.agg(F.avg("share")).first()[0]
     return 1.0 if share is None else share
 
 
@@ -216,9 +220,9 @@ def near_duplicate_vectors(
     Vectors are linked when their cosine is at least ``threshold``.  Equal vectors are compared once and counted as
     often as they occur.  The neighbour graph starts from ``tables`` random projections and is refined through
     neighbours of neighbours.  All links that these comparisons meet join components.  ``audited`` vectors are then
-    compared with all, and the links missed so far join components too; while fewer than ``target`` of the audited
-    links lay within one component, another round with new projections adds to the graph.  That ends, since every such
-    round leaves fewer components.  Links are counted exactly within the components.  NULL, empty and zero vectors, those with a NULL or non-finite component, and vectors of
+    compared with all, and the links missed so far join components too; while the average
+    share of an audited vector's links that lay within its component is below ``target``, another round with new
+    projections adds to the graph.  That ends, since every such round leaves fewer components.  Links are counted exactly within the components.  NULL, empty and zero vectors, those with a NULL or non-finite component, and vectors of
     different lengths are not linked; an unlinked row is its own component.
     """
     good = embeddings.filter(usable(F.col("embedding"))).select("vec_id", "embedding")

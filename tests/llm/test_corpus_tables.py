@@ -145,3 +145,13 @@ def test_vector_links_between_dense_groups(spark):
     want = brute_force_links(vectors)
     assert {c for _, c, _ in want.values()} == {0}
     assert found_links(spark, vectors) == want
+
+
+def test_vector_links_of_pairs_beside_a_large_group(spark):
+    # The large group has 99.9 % of all links; few projections and a partial audit leave pairs to later rounds.
+    rng = np.random.default_rng(9)
+    large = rng.standard_normal(64) + rng.standard_normal((900, 64)) * 0.1
+    pairs = np.repeat(rng.standard_normal((300, 64)), 2, axis=0) + rng.standard_normal((600, 64)) * 0.2
+    vectors = np.concatenate([large, pairs]).astype(np.float32)
+    want, got = brute_force_links(vectors), found_links(spark, vectors, tables=3, audited=500)
+    assert sum(got[i] != want[i] for i in want) <= 2
