@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-import zlib
+import math
+import sys
 from array import array
 from collections.abc import Iterator
+from itertools import repeat
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,14 +20,32 @@ from kiln.llm.tables import whole_text
 OWN_MARK = "\udc00"
 
 
+#: Longer words are merged anew each time: they have too many segmentations to come by one of them again.
+LONG_WORD = 32
+
+
+class Cut:
+    """A segmentation of a word: its ids when no merge after those skipped so far is skipped.
+
+    ``rest`` candidate merges follow the last skipped one.  ``after`` has the segmentations with one more skipped, by
+    the number of candidates before it.
+    """
+
+    __slots__ = ("ids", "rest", "after", "word", "skipped", "stem")
+
+    def __init__(self, ids: bytes, rest: int, word: str, skipped: tuple[int, ...], stem: Cut | None = None):
+        self.ids, self.rest, self.word, self.skipped, self.stem = ids, rest, word, skipped, stem
+        self.after: dict[int, Cut] = {}
+
+
 class DropoutEncoder:
-    """Encodes texts with each candidate merge skipped at ``rate`` by a hash of seed, word, pair and position.
+    """Encodes texts with each candidate merge skipped at ``rate``, independently for every occurrence of a word.
 
-    The same seed gives the same ids on any machine.  Neighbouring words take turns with ``variants`` keys, so a
-    word that occurs often is cut in several ways within one pass too.  A rate of 0 gives the usual segmentation.
+    What is skipped follows from the seed and the key of the text, so the same two give the same ids on any machine.
+    Segmentations are remembered by the merges they skip.  A rate of 0 gives the usual segmentation.
     """
 
-    def __init__(self, model_path: str, rate: float, seed: int, variants: int = 2, max_words: int = 1_000_000):
+    def __init__(self, model_path: str, rate: float, seed: int, max_cuts: int = 1_000_000):
         ranks, pieces = load_pieces(model_path)
         self.merger = Merger(ranks)
         self.ids = {piece: i for i, piece in enumerate(pieces)}
@@ -32,44 +53,104 @@ class DropoutEncoder:
             bytes([int(p[3:5], 16)]) if p[:3] == "<0x" and p[5:] == ">" else p.replace(SPACE, " ").encode()
             for p in pieces
         ]
-        self.limit = int(rate * (1 << 24))
-        self.seed, self.variants, self.max_words = seed, variants, max_words
-        self.known: list[dict[str, bytes]] = [{} for _ in range(variants)]
-
-    def _word(self, word: str, variant: int) -> bytes:
-        known = self.known[variant]
-        # A last mark that no piece joins to its neighbour is a token of its own.
-        if len(word) > 1 and word[-2:] not in self.merger.inner and word[-1] in self.merger.ranks:
-            stem = word[:-1]
-            if stem not in known:
-                known[stem] = self._word(stem, variant)
-            return known[stem] + self.ids[word[-1]].to_bytes(4, "little")
-        key = zlib.crc32(word.encode("utf-8", "surrogatepass"), self.seed * self.variants + variant & 0xFFFFFFFF)
-        limit = self.limit
-
-        def skips(rank: int, position: int) -> bool:
-            # The middle bits of a product depend on all lower bits of its factors.
-            return ((key ^ rank * 0x9E3779B1 ^ position * 0x85EBCA6B) * 0x2C1B3C6D >> 20) & 0xFFFFFF < limit
-
+        self.rate, self.seed, self.max_cuts = rate, seed, max_cuts
+        self.known: dict[str, Cut] = {}
+        self.n_cuts = 0
+
+    def _gaps(self, key: int) -> Iterator[int]:
+        """How many candidates are merged before each skipped one."""
+        if not self.rate:
+            yield from repeat(sys.maxsize)
+        bits = np.random.PCG64([self.seed % (1 << 64), key % (1 << 64)])
+        merged = math.log1p(-min(self.rate, 1 - 2**-53))
+        while True:
+            share = ((bits.random_raw(128) >> np.uint64(11)) + np.uint64(1)) * 2.0**-53
+            yield from (np.log(share) / merged).astype(np.int64).tolist()
+
+    def _ids(self, symbols: list[str]) -> bytes:
         ids = array("I")
-        for symbol in self.merger.merge(SPACE + word, skips if self.limit else None):
+        for symbol in symbols:
             if symbol in self.merger.ranks:
                 ids.append(self.ids[symbol])
             else:
                 ids.extend(self.ids[f"<0x{b:02X}>"] for b in symbol.replace(OWN_MARK, SPACE).encode())
         return ids.tobytes()
 
-    def encode(self, text: str) -> bytes:
+    def _cut(self, word: str, skipped: tuple[int, ...] = ()) -> Cut:
+        """The segmentation that skips the candidates with these numbers.
+
+        Merges in the order of ``Merger.merge``; for a short word, looking through all pairs is faster than a heap.
+        """
+        rank_of, pieces, none = self.merger.ranks.get, self.merger.pieces, len(self.merger.pieces)
+        symbols = list(SPACE + word)
+        ranks = [rank_of(a + b, none) for a, b in zip(symbols, symbols[1:])]
+        n = 0
+        while ranks and (rank := min(ranks)) < none:
+            i = ranks.index(rank)
+            n += 1
+            if n - 1 in skipped:
+                ranks[i] = none
+                continue
+            symbols[i : i + 2] = [pieces[rank]]
+            del ranks[i]
+            if i < len(ranks):
+                ranks[i] = rank_of(symbols[i] + symbols[i + 1], none)
+            if i:
+                ranks[i - 1] = rank_of(symbols[i - 1] + symbols[i], none)
+        self.n_cuts += 1
+        return Cut(self._ids(symbols), n - (skipped[-1] + 1 if skipped else 0), word, skipped)
+
+    def _with_mark(self, stem: Cut, word: str) -> Cut:
+        self.n_cuts += 1
+        return Cut(stem.ids + self.ids[word[-1]].to_bytes(4, "little"), stem.rest, word, stem.skipped, stem)
+
+    def _first(self, word: str) -> Cut:
+        """The usual segmentation of a word."""
+        if (cut := self.known.get(word)) is None:
+            # A last mark that no piece joins to its neighbour is a token of its own.
+            if len(word) > 1 and word[-2:] not in self.merger.inner and word[-1] in self.merger.ranks:
+                cut = self._with_mark(self._first(word[:-1]), word)
+            else:
+                cut = self._cut(word)
+            self.known[word] = cut
+        return cut
+
+    def _next(self, cut: Cut, gap: int) -> Cut:
+        """The segmentation that also skips the candidate after ``gap`` more."""
+        if (after := cut.after.get(gap)) is None:
+            if cut.stem:
+                after = self._with_mark(self._next(cut.stem, gap), cut.word)
+            else:
+                after = self._cut(cut.word, (*cut.skipped, gap + (cut.skipped[-1] + 1 if cut.skipped else 0)))
+            cut.after[gap] = after
+        return after
+
+    def encode(self, text: str, key: int = 0) -> bytes:
         """Ids as little-endian unsigned 32-bit integers; none for the empty text."""
-        words = split_words(text.replace(SPACE, OWN_MARK))
-        out: list[bytes] = [b""] * len(words)
-        for v, known in enumerate(self.known):
-            if len(known) > self.max_words:
-                known.clear()
-            own = words[v :: self.variants]
-            for word in set(own).difference(known):
-                known[word] = self._word(word, v)
-            out[v :: self.variants] = map(known.__getitem__, own)
+        if self.n_cuts > self.max_cuts:
+            self.known.clear()
+            self.n_cuts = 0
+        gaps = self._gaps(key)
+        gap = next(gaps)
+
+        def skips(rank: int, position: int) -> bool:
+            nonlocal gap
+            skipped = not gap
+            gap = next(gaps) if skipped else gap - 1
+            return skipped
+
+        out: list[bytes] = []
+        known = self.known
+        for word in split_words(text.replace(SPACE, OWN_MARK)):
+            if len(word) > LONG_WORD:
+                out.append(self._ids(self.merger.merge(SPACE + word, skips)))
+                continue
+            cut = known.get(word) or self._first(word)
+            while gap < cut.rest:
+                cut = cut.after.get(gap) or self._next(cut, gap)
+                gap = next(gaps)
+            gap -= cut.rest
+            out.append(cut.ids)
         return b"".join(out)
 
     def decode(self, ids: bytes) -> str:
@@ -78,19 +159,19 @@ class DropoutEncoder:
 
 
 def encode_with_dropout(
-    docs: DataFrame, model_path: str, rate: float = 0.1, seed: int = 1, text: str = "text"
+    docs: DataFrame, model_path: str, rate: float = 0.1, seed: int = 1, text: str = "text", doc_id: str = "doc_id"
 ) -> DataFrame:
     """``docs`` with ``ids`` (binary, little-endian unsigned 32-bit) and ``decoded``, the text read back from them.
 
-    NULL and empty texts have no ids and decode to the empty text.  Columns with these two names are replaced.
+    Equal texts are cut differently under different ids.  NULL and empty texts have no ids and decode to the empty text.  Columns with these two names are replaced.
     """
 
-    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def encoded(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         encoder = DropoutEncoder(model_path, rate, seed)
-        for texts in batches:
-            ids = [encoder.encode(t) for t in texts]
+        for texts, keys in batches:
+            ids = [encoder.encode(t, k) for t, k in zip(texts, keys.tolist())]
             yield pd.DataFrame({"ids": ids, "decoded": [encoder.decode(i) for i in ids]})
 
-    both = F.pandas_udf(encoded, "ids binary, decoded string")(whole_text(text))
+    both = F.pandas_udf(encoded, "ids binary, decoded string")(whole_text(text), F.xxhash64(doc_id, text))
     kept = [c for c in docs.columns if c not in ("ids", "decoded")]
     return docs.select(*kept, both.alias("_encoded")).select(*kept, "_encoded.ids", "_encoded.decoded")

@@ -60,6 +60,26 @@ def test_dropout_is_lossless_varied_and_repeatable():
     assert [encoder.decode(encoder.encode(t)) for t in TEXTS] == TEXTS
 
 
+def test_dropout_varies_every_occurrence(spark):
+    encoder = dropout.DropoutEncoder(PIECES, 0.1, 1)
+    word = " segmentation"
+    ids = encoder.encode(word[1:] + word * 4999)
+    usual = dropout.DropoutEncoder(PIECES, 0, 1).encode(word[1:])
+    merges = encoder.known[word[1:]].rest
+    cuts, start = [], 0
+    values = memoryview(ids).cast("I")
+    for stop in range(1, len(values) + 1):
+        if stop == len(values) or encoder.texts[values[stop]].startswith(b" "):
+            cuts.append(values[start:stop].tobytes())
+            start = stop
+    assert len(cuts) == 5000 and len(set(cuts)) > 10
+    # Some skipped merges are made up for by others, so at least the untouched share keeps the usual ids.
+    assert 0.9**merges - 0.03 < cuts.count(usual) / 5000 < 0.9
+    docs = spark.createDataFrame([(i, "several ordinary sentences about words " * 3) for i in range(9)], "doc_id long, text string")
+    rows = dropout.encode_with_dropout(docs, PIECES, rate=0.1, seed=1).collect()
+    assert len({bytes(r.ids) for r in rows}) > 5 and all(r.decoded == r.text for r in rows)
+
+
 def test_packing_places_every_piece_once(spark):
     rng = random.Random(3)
     texts = [None, *TEXTS, *(" ".join(["word"] * rng.randrange(1, 90)) for _ in range(300))]
