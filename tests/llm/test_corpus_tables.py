@@ -75,6 +75,14 @@ def test_long_documents_pass_deduplication_whole(spark, corpus):
     assert lengths[1002] == 1 and lengths[1005] > 60_000 and len(lengths) == 2
 
 
+def test_near_copies_under_repeated_and_missing_ids(spark):
+    # Made-up texts: "one", "two" and "three" differ; upper case makes near copies that are not equal.
+    one, two, three = (" ".join(f"{w}{i}" for i in range(40)) for w in ("one", "two", "three"))
+    docs = documents(spark, [(1, one), (2, one.upper()), (2, two), (3, two.upper()), (None, three), (None, three.upper())])
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "")
+    assert sorted((r.doc_id or 0, r.text.lower()) for r in kept.collect()) == [(0, three), (1, one), (2, two)]
+
+
 def test_stages_accept_no_documents(spark, corpus):
     empty = documents(spark, [])
     for name, stage in corpus_pipeline.STAGES:
