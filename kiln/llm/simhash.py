@@ -120,14 +120,21 @@ def near_links(marks: DataFrame, radius: int, blocks: int | None = None) -> Data
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
-    """``doc_id, fingerprint, component_id`` of every row of ``docs``.
+    """``doc_id, fingerprint, component_id`` of every row of ``docs``; doc_id may be of any type that has an order.
 
     Documents whose fingerprints differ in at most ``radius`` bits are linked; component_id is the smallest doc_id
     reachable by links.  Texts without words share fingerprint 0 and are linked like any others.  A NULL doc_id never
-    names a component, unless no row of the same fingerprint has an id.
+    names a component, unless no row of the component has an id.
     """
     marked = stored(fingerprints(docs.select("doc_id", "text"), shingle_words).drop("text"), "fingerprints")
     classes = stored(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("id")), "classes")
-    joined = components(near_links(classes.filter("id IS NOT NULL"), radius)).withColumnRenamed("node", "id")
-    named = classes.join(joined, "id", "left").select("fingerprint", F.coalesce("component", "id").alias("component_id"))
-    return marked.join(stored(named, "classes"), "fingerprint").select("doc_id", "fingerprint", "component_id")
+    links = near_links(classes.select(F.col("fingerprint").alias("id"), "fingerprint"), radius)
+    joined = stored(components(links).withColumnRenamed("node", "fingerprint"), "components")
+    # Only fingerprints with a link have a component; the others stand alone.
+    linked = classes.join(joined, "fingerprint")
+    smallest = linked.groupBy("component").agg(F.min("id").alias("component_id"))
+    named = stored(joined.join(smallest, "component").drop("component"), "classes")
+    found = classes.join(named, "fingerprint", "left").select(
+        "fingerprint", F.coalesce("component_id", "id").alias("component_id")
+    )
+    return marked.join(found, "fingerprint").select("doc_id", "fingerprint", "component_id")

@@ -7,6 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.fs
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +21,15 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def in_files(df: DataFrame, label: str) -> DataFrame:
+    """``df`` if its rows come straight from files, which gives each a place in ``_metadata``; else stored first."""
+    try:
+        df.select("_metadata.file_path", "_metadata.row_index")
+    except AnalysisException:
+        return stored(df, label)
+    return df
+
+
 def whole_text(name: str = "text") -> Column:
     """A text column with NULL as the empty text."""
     return F.coalesce(F.col(name), F.lit(""))

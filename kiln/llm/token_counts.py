@@ -25,14 +25,16 @@ class MergeCounter:
         self.known: dict[str, int] = {}
 
     def _word(self, word: str) -> int:
-        # A last mark that no piece joins to its neighbour is a token of its own.
-        if len(word) > 1 and word[-2:] not in self.merger.inner and word[-1] in self.merger.ranks:
-            stem = word[:-1]
-            if stem not in self.known:
-                self.known[stem] = self._word(stem)
-            return self.known[stem] + 1
-        ranks = self.merger.ranks
-        return sum(1 if s in ranks else len(s.encode()) for s in self.merger.merge(SPACE + word))
+        ranks, inner = self.merger.ranks, self.merger.inner
+        # Each last mark that no piece joins to its neighbour is a token of its own.
+        end = len(word)
+        while end > 1 and word[end - 1] in ranks and word[end - 2 : end] not in inner:
+            end -= 1
+        stem = word[:end]
+        if stem not in self.known:
+            symbols = self.merger.merge(SPACE + stem)
+            self.known[stem] = sum(1 if s in ranks else len(s.encode()) for s in symbols)
+        return self.known[stem] + len(word) - end
 
     def count(self, texts: list[str]) -> list[int]:
         if len(self.known) > self.max_words:

@@ -23,7 +23,7 @@ PIECES = os.path.join(FOLDER, "piece_bpe_32k.model")
 TEXTS = [
     "", " ", "   ", "a  b", " a", "a ", "x<|endoftext|> y", "é́ ́x", "don't can 't  's\n's", "a\tb c　d  e\x85f \x1c g",
     "１２ 三四 五", "A\nB C\n", "\nA B", "\r\n x\r\ny", "▁", "▁▁a", "a▁ b", "x</s><s> <unk> <0x0A>", "\x00a b", "😀😀 漢字",
-    "a" * 300, " " * 40 + "x", "The cat, the dog. THE END!!", "aaaa aaa aa a",
+    "a" * 300, " " * 40 + "x", "The cat, the dog. THE END!!", "aaaa aaa aa a", "7" * 5000, "的" * 5000, "0123456789" * 300,
 ]
 SCHEMA = "doc_id long, text string, score string"
 
@@ -50,22 +50,27 @@ def test_merge_counts_equal_library(spark):
 
 def test_dropout_is_lossless_varied_and_repeatable():
     library = sentencepiece.SentencePieceProcessor(model_file=PIECES)
-    plain = dropout.DropoutEncoder(PIECES, 0, 1)
+    usual = [t for t in TEXTS if "▁" not in t]
+    plain = dropout.DropoutEncoder(PIECES, 0, 1).encode(usual, [0] * len(usual))
+    assert [memoryview(ids).cast("I").tolist() for ids in plain] == [library.encode(t) for t in usual]
     text = "several ordinary sentences about encoding words in different ways " * 5
-    for t in [x for x in TEXTS if "▁" not in x]:
-        assert memoryview(plain.encode(t)).cast("I").tolist() == library.encode(t), t
-    seen = {dropout.DropoutEncoder(PIECES, 0.2, seed).encode(text) for seed in (1, 2, 3, 1)}
+    seen = {dropout.DropoutEncoder(PIECES, 0.2, seed).encode([text], [7])[0] for seed in (1, 2, 3, 1)}
     assert len(seen) == 3
     encoder = dropout.DropoutEncoder(PIECES, 0.3, 9)
-    assert [encoder.decode(encoder.encode(t)) for t in TEXTS] == TEXTS
+    keys = list(range(len(TEXTS)))
+    together = encoder.encode(TEXTS, keys)
+    assert [encoder.decode(ids) for ids in together] == TEXTS
+    assert together == [encoder.encode([t], [k])[0] for t, k in zip(TEXTS, keys)]
+    # Words merged side by side and words with a heap of their own are cut alike.
+    assert together == dropout.DropoutEncoder(PIECES, 0.3, 9, side_by_side=3).encode(TEXTS, keys)
 
 
 def test_dropout_varies_every_occurrence(spark):
     encoder = dropout.DropoutEncoder(PIECES, 0.1, 1)
     word = " segmentation"
-    ids = encoder.encode(word[1:] + word * 4999)
-    usual = dropout.DropoutEncoder(PIECES, 0, 1).encode(word[1:])
-    merges = encoder.known[word[1:]].rest
+    ids = encoder.encode([word[1:] + word * 4999], [3])[0]
+    usual = dropout.DropoutEncoder(PIECES, 0, 1).encode([word[1:]], [0])[0]
+    merges = len(word) - len(usual) // 4
     cuts, start = [], 0
     values = memoryview(ids).cast("I")
     for stop in range(1, len(values) + 1):
@@ -195,6 +200,9 @@ def test_fingerprints(spark):
     assert simhash.fingerprint(" \n", 3) == 0
     docs = table(spark, ["same old text", None, "", "Same  OLD text", "other words here now"])
     assert [r.component_id for r in simhash.near_duplicates(docs).orderBy("doc_id").collect()] == [0, 1, 1, 0, 4]
+    named = docs.selectExpr("struct(doc_id > 2 as late, concat('d', doc_id) as name) as doc_id", "text")
+    found = simhash.near_duplicates(named).orderBy("doc_id").collect()
+    assert [r.component_id.name for r in found] == ["d0", "d1", "d1", "d0", "d4"]
 
 
 def test_network_learns_and_is_calibrated():
