@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from kiln.llm import exact, packing, quality, simhash, toxicity
 from kiln.llm.queries import END_ID, KEEP_SCORE, SEQUENCE_LENGTH, TOXIC_SCORE, held_out, tokenizer_file
-from kiln.llm.tables import stored
+from kiln.llm.tables import in_files, stored
 from kiln.session import load_table
 
 
@@ -34,12 +34,14 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates: the one with the smallest id, or any if none has one."""
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
-    found = simhash.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), shingle_words=3, radius=3)
-    groups = found.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row")
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"].alias("_row")
-    kept = stored(groups.groupBy("component_id").agg(first).select("_row"), "kept-documents")
-    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
+    rows = in_files(docs, "documents")
+    place = F.struct(F.col("doc_id").isNull(), "doc_id", "_metadata.file_path", "_metadata.row_index")
+    found = simhash.near_duplicates(rows.select(place.alias("doc_id"), "text"), shingle_words=3, radius=3)
+    surplus = found.filter("doc_id != component_id").select("doc_id.file_path", "doc_id.row_index")
+    # Few rows go, so the texts that stay need not move to be compared with them.
+    surplus = stored(surplus, "near-copies").alias("surplus")
+    same = [F.col(f"docs._metadata.{part}") == F.col(f"surplus.{part}") for part in ("file_path", "row_index")]
+    return rows.alias("docs").join(surplus, same, "left_anti").select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
