@@ -12,8 +12,8 @@ from kiln.functions.text import split_keep_inner, strict_long
 
 
 def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """One ``line`` row per text line; many small files may share a task."""
-    return spark.read.text(paths).withColumnRenamed("value", "line")
+    """One ``line`` row per text line of every file in ``paths`` and their subfolders; small files may share a task."""
+    return spark.read.option("recursiveFileLookup", "true").text(paths).withColumnRenamed("value", "line")
 
 
 def read_whole_files(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
