@@ -11,22 +11,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kiln.llm.hashes import STEP, mixed
 from kiln.llm.merges import SPACE, Merger, load_pieces
 from kiln.llm.tables import whole_text
 
 # Stands for a "▁" of the text itself while its word is merged; no valid text holds a lone surrogate.
 OWN_MARK = "\udc00"
 
-# Multipliers of the SplitMix64 generator: its step and the two of its mixing function.
-STEP, MIX_1, MIX_2 = (np.uint64(n) for n in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
-
-
-def mixed(x: np.ndarray) -> np.ndarray:
-    """A well-spread 64-bit hash of each number."""
-    x = (x ^ (x >> np.uint64(30))) * MIX_1
-    x = (x ^ (x >> np.uint64(27))) * MIX_2
-    return x ^ (x >> np.uint64(31))
-
 
 class PairTable:
     """The rank of the piece that two neighbouring pieces make, for many pairs at once; ``none`` if they make none."""

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiln.llm import (
-    dropout, exact, neighbours, packing, quality, simhash, token_counts, token_files, toxicity, warc,
+    clusters, dropout, exact, mixing, neighbours, packing, phrases, quality, simhash, token_counts, token_files, toxicity,
+    warc,
 )
 from kiln.llm.tables import whole_text
 from kiln.session import load_table, scratch_path
@@ -111,3 +112,20 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "held_out", "found.score", (F.col("found.score") >= TOXIC_SCORE).cast("int").alias("predicted"),
         F.size("found.offending").alias("n_offending"),
     )
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document the training mix takes, with the size and the target of its source."""
+    taken = mixing.with_copies(load_table(spark, data_dir, "documents"))
+    return taken.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def common_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrases.collocations(load_table(spark, data_dir, "documents"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding with its cluster, its distance from the centroid and the sums of these distances."""
+    assigned, centroids = clusters.cluster_vectors(load_table(spark, data_dir, "embeddings"))
+    return clusters.with_inertia(assigned, centroids)
