@@ -8,6 +8,7 @@ last word, so the same way of counting pairs serves every length.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count as counter
 
 import numpy as np
 import pyarrow as pa
@@ -28,66 +29,70 @@ LETTERS = bytes.maketrans(UPPER + PIECE_ENDS, UPPER.lower() + END * len(PIECE_EN
 #: Edge of a tile of pair counts, as a power of two, and the tiles along each side that may be counted by address.
 TILE_BITS, TILES = 10, 64
 FILTER_BITS = 1 << 25
-COUNTED = "parts array<long>, n long"
 
 
 class Numbers(dict):
-    """Numbers the words of a language as they come, continuing a list that all languages share."""
+    """Numbers the words of a language as they come, continuing a count that all languages share."""
 
-    def __init__(self, lang: str, words: list[tuple[str, bytes]]):
+    def __init__(self, count: Iterator[int]):
         super().__init__({END: -1})
-        self.lang, self.words = lang, words
+        self.count = count
 
     def __missing__(self, word: bytes) -> int:
-        self[word] = number = len(self.words)
-        self.words.append((self.lang, word))
+        self[word] = number = next(self.count)
         return number
 
 
-def word_blocks(docs: DataFrame, block_words: int = 1 << 20) -> DataFrame:
+WORD = pa.struct([("lang", pa.string()), ("word", pa.string()), ("n", pa.int64())])
+BLOCK = pa.schema([("block", pa.int64()), ("vocabulary", pa.list_(WORD)), ("places", pa.binary())])
+
+
+def _block(number: int, numbers: dict[str, Numbers], held: list[np.ndarray]) -> pa.RecordBatch:
+    places = np.concatenate(held)
+    counts = np.bincount(places[places >= 0], minlength=sum(len(own) - 1 for own in numbers.values()))
+    # Languages come one after the other, so the words are put in the order of their numbers.
+    order = np.argsort(np.concatenate([np.fromiter(own.values(), np.int64)[1:] for own in numbers.values()]))
+    langs = pa.array([lang for lang, own in numbers.items() for _ in range(len(own) - 1)], pa.string())
+    words = pa.array([word for own in numbers.values() for word in own if word != END], pa.binary()).cast(pa.string())
+    rows = pa.StructArray.from_arrays([langs.take(pa.array(order)), words.take(pa.array(order)), pa.array(counts)], fields=list(WORD))
+    vocabulary = pa.ListArray.from_arrays([0, len(rows)], rows)
+    return pa.RecordBatch.from_arrays([pa.array([number]), vocabulary, pa.array([places.tobytes()], pa.binary())], schema=BLOCK)
+
+
+def word_blocks(docs: DataFrame, block_words: int = 1 << 21) -> DataFrame:
     """The ``lang, text`` rows as blocks of about ``block_words`` words, or one text.
 
     Returns block, vocabulary (lang, word and count of each) and places: the position in the vocabulary of every word
     of the texts in order as 32-bit integers, with -1 where a piece ends.
     """
-    word = pa.struct([("lang", pa.string()), ("word", pa.string()), ("n", pa.int64())])
-    schema = pa.schema([("block", pa.int64()), ("vocabulary", pa.list_(word)), ("places", pa.binary())])
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
-        words: list[tuple[str, bytes]] = []
-        numbers: dict[str, Numbers] = {}
-        held: list[np.ndarray] = []
-        size = 0
-
-        def full() -> pa.RecordBatch:
-            places = np.concatenate(held)
-            counts = np.bincount(places[places >= 0], minlength=len(words)).tolist()
-            rows = [{"lang": lang, "word": w.decode(), "n": n} for (lang, w), n in zip(words, counts)]
-            return pa.RecordBatch.from_pylist([{"block": block, "vocabulary": rows, "places": places.tobytes()}], schema)
-
+        count, numbers, held, size = counter(), {}, [], 0
         for batch in batches:
             for lang, text in zip(batch["lang"].to_pylist(), batch["text"].cast(pa.binary())):
                 own = numbers.get(lang)
                 if own is None:
-                    own = numbers[lang] = Numbers(lang, words)
+                    own = numbers[lang] = Numbers(count)
                 tokens = text.as_py().translate(LETTERS).replace(END, b" \xff ").split()
                 tokens.append(END)
                 held.append(np.fromiter(map(own.__getitem__, tokens), np.int32, len(tokens)))
                 size += len(tokens)
                 if size >= block_words:
-                    yield full()
-                    block, size = block + 1, 0
-                    words, numbers, held = [], {}, []
+                    yield _block(block, numbers, held)
+                    block += 1
+                    count, numbers, held, size = counter(), {}, [], 0
         if held:
-            yield full()
+            yield _block(block, numbers, held)
 
     return docs.mapInArrow(blocks, "block long, vocabulary array<struct<lang string, word string, n long>>, places binary")
 
 
-def pair_numbers(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def pair_numbers(left: np.ndarray, right: np.ndarray, ranked: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Number the distinct pairs by frequency: the number of each pair, the count and one position by number.
 
+    Unless ``ranked``, the numbers follow the order of the pairs instead, as far as these are sparse.
+
     Both sides are numbered by frequency themselves, so the pairs of low numbers are many and fill their tile of the
     square of all pairs.  Such a tile is counted by direct address; the pairs of all other tiles are sorted.
     """
@@ -117,6 +122,8 @@ def pair_numbers(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.nd
     _, first, inverse, n = np.unique(left[at] << 32 | right[at], return_index=True, return_inverse=True, return_counts=True)
     numbers[at] = inverse + found
     counts, examples = np.concatenate([*counts, n]), np.concatenate([*examples, at[first]])
+    if not ranked:
+        return numbers, counts, examples
     order = np.argsort(-counts, kind="stable")
     rank = np.empty_like(order)
     rank[order] = np.arange(len(order))
@@ -173,7 +180,7 @@ def phrase_counts(words: np.ndarray, length: int, likely: np.ndarray | None) ->
     numbers = words[starts]
     counts, examples = np.zeros(0, np.int64), np.zeros(0, np.int64)
     for i in range(1, length):
-        numbers, counts, examples = pair_numbers(numbers, words[starts + i])
+        numbers, counts, examples = pair_numbers(numbers, words[starts + i], ranked=i + 1 < length)
     return _packed(words, starts[examples], length), counts
 
 
@@ -195,11 +202,23 @@ def frequent_phrases(ranked: DataFrame, length: int, least: int, likely: np.ndar
     return stored(total.select(F.array(*parts).alias("parts"), "n"), f"phrases-{length}")
 
 
-def _ranked_blocks(blocks: DataFrame, vocabulary: DataFrame, frequent: DataFrame) -> DataFrame:
-    """The words of each block as their global numbers, -1 for rare words and ends of pieces, as 32-bit integers."""
-    own = vocabulary.join(frequent, ["lang", "word"]).groupBy("block").agg(
-        F.collect_list("place").alias("own"), F.collect_list("number").alias("number")
+def numbered_words(blocks: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
+    """The words that occur ``least`` times in all, numbered by frequency, and the blocks written in these numbers.
+
+    The words come as lang, word, a (their count) and number; the blocks as ``words``, 32-bit integers with one -1 for
+    every run of rare words and ends of pieces.
+    """
+    entry = F.struct("block", "place")
+    vocabulary = blocks.select("block", F.posexplode("vocabulary").alias("place", "word")).select("block", "place", "word.*")
+    # One shuffle counts the words and gathers where each stands in the vocabularies: once per block at most.
+    words = stored(
+        vocabulary.groupBy("lang", "word").agg(F.sum("n").alias("a"), F.collect_list(entry).alias("entries")), "words", "zstd"
     )
+    frequent = words.filter(F.col("a") >= least).select("lang", "word", "a")
+    numbered = with_position(frequent, [F.col("a").desc(), "lang", "word"], "number")
+    frequent = stored(numbered.select("lang", "word", "a", (F.col("number") - 1).alias("number")), "frequent-words")
+    spread = words.join(frequent.drop("a"), ["lang", "word"]).select("number", F.inline("entries"))
+    own = spread.groupBy("block").agg(F.collect_list("place").alias("own"), F.collect_list("number").alias("number"))
 
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -212,7 +231,8 @@ def _ranked_blocks(blocks: DataFrame, vocabulary: DataFrame, frequent: DataFrame
                 apart = np.concatenate([[True], (words[1:] >= 0) | (words[:-1] >= 0)])
                 yield pa.RecordBatch.from_arrays([pa.array([words[apart].tobytes()], pa.binary())], ["words"])
 
-    return blocks.select("block", "places").join(own, "block").select("places", "own", "number").mapInArrow(rank, "words binary")
+    ranked = blocks.select("block", "places").join(own, "block").select("places", "own", "number").mapInArrow(rank, "words binary")
+    return frequent, stored(ranked, "ranked-words", "zstd")
 
 
 def _slices(ids: str, shortest: int) -> Column:
@@ -234,12 +254,9 @@ def collocations(
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), whole_text().alias("text"))
     blocks = stored(word_blocks(texts), "word-blocks", "zstd")
-    vocabulary = blocks.select("block", F.posexplode("vocabulary").alias("place", "word")).select("block", "place", "word.*")
-    sizes = stored(vocabulary.groupBy("lang").agg(F.sum("n").alias("n")), "words-by-language")
-    totals = vocabulary.groupBy("lang", "word").agg(F.sum("n").alias("a")).filter(F.col("a") >= least)
-    numbered = with_position(totals, [F.col("a").desc(), "lang", "word"], "number")
-    frequent = stored(numbered.select("lang", "word", "a", (F.col("number") - 1).alias("number")), "frequent-words")
-    ranked = stored(_ranked_blocks(blocks, vocabulary.drop("n"), frequent.drop("a")), "ranked-words", "zstd")
+    words = blocks.select(F.inline("vocabulary"))
+    sizes = stored(words.groupBy("lang").agg(F.sum("n").alias("n")), "words-by-language")
+    frequent, ranked = numbered_words(blocks, least)
 
     counted = [frequent.select(F.array("number").alias("ids"), "a")]
     likely = None
@@ -276,6 +293,9 @@ def collocations(
     scored = cuts.withColumn("score", score).groupBy("lang", "phrase", "a", "n").agg(lowest.alias("best"))
     best = scored.select("lang", "phrase", "a", "best.l", "best.r", "n", "best.score")
     order = [F.col("score").desc(), F.col("a").desc(), F.col("phrase")]
-    return top_n_per_group(best, ["lang"], order, top).select(
+    # First the best of each part of a language, so that few rows of a large one meet in one task.
+    parted = best.withColumn("_part", F.crc32("phrase") % 32)
+    few = top_n_per_group(parted, ["lang", "_part"], order, top).drop("rank")
+    return top_n_per_group(few, ["lang"], order, top).select(
         "lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score"
     )
