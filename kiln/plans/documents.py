@@ -9,6 +9,7 @@ from kiln.functions.json import as_object_map
 from kiln.operators import documents as D
 from kiln.operators import search as S
 from kiln.session import load_table, scratch_path
+from kiln.sources.versions import replace_output
 
 # Declared field types of the article collection.
 ARTICLE_MAPPING = {"id": "keyword", "title": "text", "content": "text", "user": "keyword", "createDate": "date"}
@@ -24,9 +25,8 @@ def _results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_collection(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
-    """Store ``docs`` as the collection's new state at a new ``path`` and return the stored table."""
-    docs.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    """Store ``docs`` as the collection's state at ``path``, replacing the previous one; returns the stored table."""
+    return spark.read.parquet(replace_output(spark, path, docs.write.parquet))
 
 
 def final_collection(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,12 +23,11 @@ def file_lines(files: DataFrame) -> DataFrame:
 def word_count_job(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """The main batch job: count space-separated words of every file in ``input_dir``.
 
-    Writes ``word<TAB>count`` lines to the new folder ``output_dir`` and returns them read back.
+    Writes ``word<TAB>count`` lines, replacing the output of an earlier run at ``output_dir``, and returns them read back.
     """
     counts = word_count(read_lines(spark, input_dir), "line", " ")
-    write_delimited(counts, output_dir)
     # Words never hold line ends, but may hold tabs: the count follows the last tab.
-    back = spark.read.text(output_dir)
+    back = spark.read.text(write_delimited(counts, output_dir))
     return back.select(
         F.regexp_extract("value", r"(?s)^(.*)\t([0-9]+)\z", 1).alias("word"),
         F.regexp_extract("value", r"(?s)^(.*)\t([0-9]+)\z", 2).cast("bigint").alias("count"),

@@ -50,18 +50,16 @@ def reduce_side_join(spark: SparkSession, data_dir: str) -> DataFrame:
     facts, products = facts_and_products(load_table(spark, data_dir, "join_files"))
     joined = shuffle_lookup_join(facts, latest_products(products), "pid", default="")
     joined = joined.select("id", "pid", F.coalesce("pname", F.lit("")).alias("pname"), "amount")
-    path = scratch_path(spark, "reduce-join")
-    write_delimited(joined, path)
-    return joined_lines(spark, path, ["id", "pid", "pname", "amount"], null_name=False)
+    written = write_delimited(joined, scratch_path(spark, "reduce-join"))
+    return joined_lines(spark, written, ["id", "pid", "pname", "amount"], null_name=False)
 
 
 def map_side_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facts left-joined to product names against a broadcast product list; a missing product gives NULL."""
     facts, products = facts_and_products(load_table(spark, data_dir, "join_files"))
     joined = broadcast_lookup_join(facts, latest_products(products), "pid").select("id", "pname", "amount")
-    path = scratch_path(spark, "map-join")
-    write_delimited(joined, path, null_text="null")
-    return joined_lines(spark, path, ["id", "pname", "amount"])
+    written = write_delimited(joined, scratch_path(spark, "map-join"), null_text="null")
+    return joined_lines(spark, written, ["id", "pname", "amount"])
 
 
 def joined_lines(spark: SparkSession, path: str, cols: list[str], null_name: bool = True) -> DataFrame:

@@ -58,13 +58,13 @@ def run_traffic_totals(spark: SparkSession, flow_log: DataFrame, out_dir: str,
     parsed = parse_traffic(flow_log)
     observed, obs = job_counters(parsed, traffic_counters(parsed), "traffic_lines")
     totals = sum_traffic(observed.filter(~F.col("_bad")))
-    write_delimited(totals, f"{out_dir}/totals")
+    written = write_delimited(totals, f"{out_dir}/totals")
     counters = obs.get
     if quarantine:
         # A second, narrow scan, cheaper at scale than keeping the parsed log between the two writes.  It reads
         # through the observed frame, whose metrics node keeps the split from being copied into the filter.
         write_bad_lines(observed, f"{out_dir}/quarantine")
-    return read_totals(spark, f"{out_dir}/totals"), counters
+    return read_totals(spark, written), counters
 
 
 def write_bad_lines(parsed: DataFrame, path: str) -> None:
@@ -146,9 +146,8 @@ def route_distinct_lines(spark: SparkSession, data_dir: str, needle: str = "vide
 
 def compressed_rewrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The traffic log rewritten as gzip text files and read back line for line."""
-    path = scratch_path(spark, "gzip")
-    write_compressed_text(load_table(spark, data_dir, "flow_log"), "line", path, "gzip")
-    return spark.read.text(path).select(F.col("value").alias("line"))
+    folder = write_compressed_text(load_table(spark, data_dir, "flow_log"), "line", scratch_path(spark, "gzip"), "gzip")
+    return spark.read.text(folder).select(F.col("value").alias("line"))
 
 
 def split_fields_udtf(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from kiln.operators.ordering import cluster_by, file_positions, sort_by, top_k,
 from kiln.session import load_table, scratch_path
 from kiln.sources.files import export_directory, multi_export
 from kiln.sources.formats import orc_table
+from kiln.sources.versions import replace_output
 
 USAGE_SCHEMA = "aid STRING, pkgname STRING, uptime BIGINT, country STRING, gp STRING"
 USAGE_COLS = ["aid", "pkgname", "uptime", "country", "gp"]
@@ -126,9 +127,8 @@ def usage_bucket_sample(spark: SparkSession, data_dir: str, x: int = 1, y: int =
 
 def usage_export_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usage rows exported as Ctrl-A separated text lines with ``\\N`` for NULL, read back."""
-    path = scratch_path(spark, "export")
-    export_directory(_usage(spark, data_dir).select(*USAGE_COLS), path)
-    return spark.read.text(path).select(F.col("value").alias("line"))
+    folder = export_directory(_usage(spark, data_dir).select(*USAGE_COLS), scratch_path(spark, "export"))
+    return spark.read.text(folder).select(F.col("value").alias("line"))
 
 
 # Branches of the multi-export: name and predicate.
@@ -225,10 +225,12 @@ def usage_sorted_layouts(spark: SparkSession, data_dir: str, n: int = 8) -> Data
         "sorted": sort_by(usage.repartition(n), [F.col("uptime").desc_nulls_last()]),
         "clustered": cluster_by(usage, ["aid"], n),
     }
-    path = scratch_path(spark, "layouts")
-    for name, rows in layouts.items():
-        file_positions(rows).write.parquet(f"{path}/layout={name}")
-    return spark.read.parquet(path).select("layout", "file", "pos", *USAGE_COLS)
+
+    def write(folder: str) -> None:
+        for name, rows in layouts.items():
+            file_positions(rows).write.parquet(f"{folder}/layout={name}")
+
+    return spark.read.parquet(replace_output(spark, scratch_path(spark, "layouts"), write)).select("layout", "file", "pos", *USAGE_COLS)
 
 
 DISTINCT_DEVICES_SQL = "SELECT pkgname, count(DISTINCT aid) AS devices FROM app_usage GROUP BY pkgname"

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from kiln.functions.compute import with_computed_once
 from kiln.functions.text import split_keep_inner, strict_long
+from kiln.sources.versions import replace_output
 
 
 def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -63,10 +64,10 @@ def read_tagged(df: DataFrame, file_col: str, prefixes: dict[str, str], default:
     return df.withColumn("table", tag)
 
 
-def write_delimited(df: DataFrame, path: str, sep: str = "\t", null_text: str = "null") -> None:
-    """Write rows as separator-joined lines without a header into a new folder ``path``."""
+def write_delimited(df: DataFrame, path: str, sep: str = "\t", null_text: str = "null") -> str:
+    """Write rows as separator-joined lines without a header, replacing the output at ``path``; returns its folder."""
     cols = [F.coalesce(F.col(c).cast("string"), F.lit(null_text)) for c in df.columns]
-    df.select(F.concat_ws(sep, *cols).alias("value")).write.mode("errorifexists").text(path)
+    return replace_output(df.sparkSession, path, df.select(F.concat_ws(sep, *cols).alias("value")).write.text)
 
 
 def route_lines(df: DataFrame, col: str, needle: str, path: str) -> DataFrame:
@@ -78,9 +79,10 @@ def route_lines(df: DataFrame, col: str, needle: str, path: str) -> DataFrame:
     return routed.sparkSession.read.parquet(path).select(col, "route")
 
 
-def write_compressed_text(df: DataFrame, col: str, path: str, codec: str = "gzip") -> None:
-    """Write one column as compressed text lines into a new folder ``path``."""
-    df.select(F.col(col).alias("value")).write.mode("errorifexists").option("compression", codec).text(path)
+def write_compressed_text(df: DataFrame, col: str, path: str, codec: str = "gzip") -> str:
+    """Write one column as compressed text lines, replacing the output at ``path``; returns its folder."""
+    lines = df.select(F.col(col).alias("value"))
+    return replace_output(df.sparkSession, path, lines.write.option("compression", codec).text)
 
 
 def escape_export(col: Column, sep: str, null_token: str) -> Column:
@@ -100,9 +102,9 @@ def export_lines(df: DataFrame, sep: str = "\u0001", null_token: str = "\\N") ->
     return df.select(F.concat_ws(sep, *fields).alias("line"))
 
 
-def export_directory(df: DataFrame, path: str, sep: str = "\u0001", null_token: str = "\\N") -> None:
-    """Export rows as delimited text lines into a new folder ``path``."""
-    export_lines(df, sep, null_token).write.mode("errorifexists").text(path)
+def export_directory(df: DataFrame, path: str, sep: str = "\u0001", null_token: str = "\\N") -> str:
+    """Export rows as delimited text lines, replacing the output at ``path``; returns its folder."""
+    return replace_output(df.sparkSession, path, export_lines(df, sep, null_token).write.text)
 
 
 def multi_export(df: DataFrame, branches: dict[str, Column], path: str, fmt: str = "parquet") -> None:
@@ -147,6 +149,6 @@ def read_delimited(spark: SparkSession, path: str, fields: dict[str, int], sep:
 
 
 def write_compressed(df: DataFrame, path: str, fmt: str = "parquet", codec: str = "snappy") -> DataFrame:
-    """Write (or rewrite into a new folder) a dataset with a compression codec; returns it read back."""
-    df.write.mode("errorifexists").format(fmt).option("compression", codec).save(path)
-    return df.sparkSession.read.format(fmt).load(path)
+    """Write a dataset with a compression codec, replacing the output at ``path``; returns it read back."""
+    folder = replace_output(df.sparkSession, path, df.write.format(fmt).option("compression", codec).save)
+    return df.sparkSession.read.format(fmt).load(folder)

@@ -325,3 +325,36 @@ def test_appended_salt_is_a_repeatable_number_below_ten(spark):
     assert runs[0] == runs[1] != runs[2] and runs[0][50] is None
     salts = [float(s[3:]) for s in runs[0][:50]]
     assert all(0 <= x < 10 for x in salts) and len(set(salts)) == 50
+
+
+def test_a_second_run_replaces_the_output(spark, tmp_path):
+    from kiln.plans.files import word_count_job
+    from kiln.sources.versions import current_version, replace_output
+
+    # Files in folders of folders, one of them empty.
+    (tmp_path / "in" / "a" / "b").mkdir(parents=True)
+    (tmp_path / "in" / "a" / "one.txt").write_text("x y\nx")
+    (tmp_path / "in" / "a" / "b" / "two.txt").write_text("y  y\n")
+    (tmp_path / "in" / "none.txt").touch()
+    out = str(tmp_path / "out")
+    assert {r.word: r["count"] for r in word_count_job(spark, str(tmp_path / "in"), out).collect()} == {"x": 2, "y": 3, "": 1}
+    first = current_version(spark, out)
+    (tmp_path / "in" / "a" / "one.txt").write_text("z")
+    (tmp_path / "in" / "a" / "b" / "two.txt").write_text("z")
+    assert [tuple(r) for r in word_count_job(spark, str(tmp_path / "in"), out).collect()] == [("z", 2)]
+    assert spark.read.text(current_version(spark, out)).collect()[0].value == "z\t2"
+    # The former version is still whole for those who read it, and a failed run changes nothing.
+    assert spark.read.text(first).count() == 3
+    before = current_version(spark, out)
+    with pytest.raises(ZeroDivisionError):
+        replace_output(spark, out, lambda folder: 1 / 0)
+    assert current_version(spark, out) == before
+
+
+def test_text_after_a_json_object_is_an_error(spark):
+    from kiln.functions.json import as_object_map, parse_object
+
+    texts = ['{"a":1}', ' {"a":[1]} ', '{"a":1} tail', '{"a":1}]', '{"a":1},"b":2', '{"a":1}}', '{"a":1}{}', "[1]", "{", "", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    rows = df.select(as_object_map("t").isNotNull().alias("m"), parse_object("t").isNotNull().alias("p")).collect()
+    assert [r.m for r in rows] == [r.p for r in rows] == [True, True] + [False] * 9

@@ -2,12 +2,14 @@
 
 import datetime as dt
 import os
+import sqlite3
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
 
 from kiln.session import local_path, scratch_path
-from kiln.streaming import jobs
+from kiln.streaming import jobs, store
 from kiln.streaming.sinks import read_batches
 from kiln.streaming.sources import RECORD_SCHEMA, stream_file_lines, stream_records
 
@@ -90,14 +92,103 @@ def test_keyed_state_survives_restart(spark, dirs):
     }
 
 
+def _sequence_rows(offsets):
+    return [_rec(offset, "u1", "a", sec, seq=seq) for offset, sec, seq in offsets]
+
+
 def test_deduplicate_keeps_lowest_offset(spark, dirs):
-    first = [_rec(5, "u1", "a", 0, seq=1), _rec(3, "u1", "a", 1, seq=1), _rec(4, "u2", "b", 1, seq=2)]
-    _feed(spark, f"{dirs}/in", [first])
-    jobs.deduplicate(stream_records(spark, f"{dirs}/in", max_files=1), f"{dirs}/out", f"{dirs}/ck")
-    _feed_more(spark, f"{dirs}/in", [_rec(9, "u2", "b", 4, seq=2), _rec(10, "u3", "c", 5, seq=3)], 1)
-    jobs.deduplicate(stream_records(spark, f"{dirs}/in", max_files=1), f"{dirs}/out", f"{dirs}/ck")
-    got = sorted(r.offset for r in jobs.read_deduplicated(spark, f"{dirs}/out").collect())
-    assert got == [3, 4, 10]
+    def run():
+        jobs.deduplicate(stream_records(spark, f"{dirs}/in", max_files=1), f"{dirs}/out", f"{dirs}/ck")
+
+    # Sequence numbers on both sides of a block's end, a producer without numbers and one that repeats within a batch.
+    _feed(spark, f"{dirs}/in", [_sequence_rows([(5, 0, 1), (3, 1, 1), (4, 1, 1023), (6, 1, 1024)])])
+    run()
+    unnumbered = [("app-log", 0, offset, "u1", "a", T0, None, None) for offset in (7, 8)]
+    _feed_more(spark, f"{dirs}/in", _sequence_rows([(9, 4, 1023), (10, 5, 3), (11, 2, 1024), (12, 5, 3)]) + unnumbered, 1)
+    run()
+    rows = [tuple(r) for r in read_batches(spark, f"{dirs}/out").select("offset", "batch_id").collect()]
+    assert sorted(offset for offset, _ in rows) == [3, 4, 6, 7, 8, 10]
+
+
+def test_deduplicate_forgets_what_the_watermark_has_passed(spark, dirs):
+    def run():
+        jobs.deduplicate(stream_records(spark, f"{dirs}/in", max_files=1), f"{dirs}/out", f"{dirs}/ck")
+        return {r[0] for r in spark.read.format("statestore").load(f"{dirs}/ck").select("key._block").collect()}
+
+    _feed(spark, f"{dirs}/in", [_sequence_rows([(i, i, i) for i in range(5)])])
+    assert run() == {0}
+    _feed_more(spark, f"{dirs}/in", _sequence_rows([(5, 86_400, 5000)]), 1)
+    assert run() == {4}
+    # What comes a day late counts as new.
+    _feed_more(spark, f"{dirs}/in", _sequence_rows([(6, 86_401, 5000), (7, 1, 1)]), 2)
+    run()
+    assert sorted(r.offset for r in read_batches(spark, f"{dirs}/out").collect()) == [0, 1, 2, 3, 4, 5, 7]
+
+
+def test_sessions_across_restarts_and_late_records(spark, dirs):
+    def run():
+        stream = stream_records(spark, f"{dirs}/in", max_files=1)
+        jobs.user_sessions(stream, f"{dirs}/out", f"{dirs}/ck")
+        cols = ["key", "session_start", "session_end", "records"]
+        found = jobs.read_sessions(spark, f"{dirs}/out", f"{dirs}/ck").select(*cols).collect()
+        return sorted((r.key, (r.session_start - T0).total_seconds() / 60, (r.session_end - T0).total_seconds() / 60, r.records)
+                      for r in found)
+
+    def at(*minutes, key="u1"):
+        return [_rec(i, key, None if i else "", 60 * m) for i, m in enumerate(minutes)]
+
+    # Exactly half an hour belongs to the session; a millisecond more doesn't.
+    _feed(spark, f"{dirs}/in", [at(0, 30, 60 + 1 / 60_000, 100) + at(5, key=None) + at(7, 7, key="u2")])
+    first = run()
+    assert first == [("u1", 0, 30, 2), ("u1", 60 + 1 / 60_000, 60 + 1 / 60_000, 1), ("u1", 100, 100, 1), ("u2", 7, 7, 2)]
+    # A late record joins two sessions that were kept in the checkpoint.
+    _feed_more(spark, f"{dirs}/in", at(80), 1)
+    assert run() == [("u1", 0, 30, 2), ("u1", 60 + 1 / 60_000, 100, 3), ("u2", 7, 7, 2)]
+    _feed_more(spark, f"{dirs}/in", at(5000), 2)
+    assert run() == [("u1", 0, 30, 2), ("u1", 60 + 1 / 60_000, 100, 3), ("u1", 5000, 5000, 1), ("u2", 7, 7, 2)]
+    # Only the last session is still state.
+    assert spark.read.format("statestore").load(f"{dirs}/ck").count() == 1
+
+
+def test_totals_count_a_repeated_batch_once(spark, tmp_path):
+    def connect():
+        (tmp_path / f"opened-{uuid.uuid4().hex}").touch()
+        return sqlite3.connect(tmp_path / "totals.db", timeout=60)
+
+    schema = "day string, city string, orders long, amount long"
+    one = spark.createDataFrame([("d1", "x", 1, 10), ("d1", "", 2, -4), ("d2", "o'x", 1, 5)], schema)
+    two = spark.createDataFrame([("d1", "x", 3, 7)], schema)
+    keys, sums = ["day", "city"], ["orders", "amount"]
+    store.create_totals(connect, "t", {"day": "VARCHAR(10)", "city": "VARCHAR(99)"}, sums)
+    # The first attempt of batch 0 ended after one of its rows.
+    store.add_to_totals(one.limit(1), 0, connect, "t", keys, sums)
+    for batch_id, rows in ((0, one), (0, one), (1, two), (1, two)):
+        opened = len(list(tmp_path.glob("opened-*")))
+        store.add_to_totals(rows.coalesce(1), batch_id, connect, "t", keys, sums)
+        assert len(list(tmp_path.glob("opened-*"))) == opened + 1
+    found = store.read_totals(spark, connect, "t", schema, split_by="amount", parts=3).collect()
+    assert sorted(map(tuple, found)) == [("d1", "", 2, -4), ("d1", "x", 4, 17), ("d2", "o'x", 1, 5)]
+
+
+def test_city_revenue_across_a_restart(spark, dirs, tmp_path):
+    def connect():
+        return sqlite3.connect(tmp_path / "revenue.db", timeout=60)
+
+    def run():
+        store.city_revenue(stream_records(spark, f"{dirs}/in", max_files=1), people, connect, f"{dirs}/ck")
+        found = store.read_totals(spark, connect, "city_revenue", "day string, city string, orders long, amount long", "amount")
+        return sorted(map(tuple, found.collect()))
+
+    people = spark.createDataFrame([(1, "u1", "Old"), (2, "u1", "Rom"), (3, "u2", None)], "line_id long, uid string, city string")
+    values = [(0, "u1", '{"amount": 5}'), (1, "u2", '{"amount": 7}'), (2, None, '{"amount": 1}'), (3, "u1", '{"amount": 2.5}'),
+              (4, "u1", "[]"), (5, "u1", None), (6, "u1", '{"amount": 3} x'), (7, "u9", '{"amount": -2}')]
+    _feed(spark, f"{dirs}/in", [[_rec(*v, 10) for v in values]])
+    assert run() == [("2026-06-01", "", 3, 6), ("2026-06-01", "Rom", 1, 5)]
+    # A redelivery, an order of the next day and a late one.
+    more = [_rec(8, "u1", '{"amount": 5}', 12, seq=0), _rec(9, "u1", '{"amount": 4}', 86_400), _rec(10, "u1", '{"amount": 1}', 5)]
+    _feed_more(spark, f"{dirs}/in", more, 1)
+    want = [("2026-06-01", "", 3, 6), ("2026-06-01", "Rom", 2, 6), ("2026-06-02", "Rom", 1, 4)]
+    assert run() == want and run() == want
 
 
 def test_file_lines_stream(spark, dirs):
