@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from kiln.functions.json import as_object_map
 from kiln.operators import documents as D
 from kiln.operators import search as S
+from kiln.operators.related import related_documents
 from kiln.session import load_table, scratch_path
 from kiln.sources.versions import replace_output
 
@@ -115,6 +116,13 @@ def dictionary_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.dictionary_postings(final_collection(spark, data_dir), USER_DICTIONARY, INDEXED_FIELDS)
 
 
+def docs_related(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """For every article the ``k`` others most similar in the wording of title and content."""
+    docs = final_collection(spark, data_dir)
+    terms = S.term_postings(docs, INDEXED_FIELDS).groupBy("doc_id", "term").agg(F.sum("tf").alias("tf"))
+    return related_documents(terms, docs.count(), k)
+
+
 def parse_create_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """``createDate`` text of each change read as a date, and the change time as epoch milliseconds."""
     changes = load_table(spark, data_dir, "doc_changes")

@@ -19,9 +19,9 @@ def first_deliveries(stream: DataFrame, delay_minutes: int = 61) -> DataFrame:
     """The records of ``stream`` without redeliveries: of equal (topic, partition, producer_id, sequence), the first.
 
     Within a batch the lowest offset is the first; offsets rise from batch to batch.  What has been seen is kept until
-    the watermark, ``delay_minutes`` behind the latest ``ts``, is as much later than the last record of the block.  A
-    record that comes later than that counts as new, so none is lost.  Records without a producer or sequence number
-    cannot be told apart and all stay.
+    the watermark, ``delay_minutes`` behind the latest ``ts``, is as much later than the last record of the block.
+    Records later than the watermark are dropped, since their first delivery may be forgotten.  Records without a
+    producer or sequence number cannot be told apart and all stay.
     """
     names = stream.columns
     delay = delay_minutes * 60_000

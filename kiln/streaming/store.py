@@ -66,11 +66,12 @@ def read_totals(spark: SparkSession, connect: Connect, table: str, schema: str,
     return spark.range(0, parts, 1, parts).mapInPandas(read, schema)
 
 
-def city_revenue(orders: DataFrame, people: DataFrame, connect: Connect, checkpoint: str, table: str = "city_revenue") -> None:
+def city_revenue(orders: DataFrame, people: DataFrame, connect: Connect, checkpoint: str, table: str = "city_revenue",
+                 delay_minutes: int = 2880) -> None:
     """Keep the orders and their amount per day and city of the buyer current in an external table.
 
     ``orders`` is a stream of records whose value is a JSON object with a whole ``amount``; others are skipped, and
-    redelivered ones count once.  ``people`` has uid, line_id and city; the highest line_id of a uid counts.  Orders of
+    redelivered ones count once.  An order may be ``delay_minutes`` late.  ``people`` has uid, line_id and city; the highest line_id of a uid counts.  Orders of
     unknown buyers and cities go to the city ''.
     """
     create_totals(connect, table, {"day": "VARCHAR(10)", "city": "VARCHAR(1000)"}, ["orders", "amount"])
@@ -86,4 +87,4 @@ def city_revenue(orders: DataFrame, people: DataFrame, connect: Connect, checkpo
         totals = placed.groupBy("day", "city").agg(F.sum("orders").alias("orders"), F.sum("amount").alias("amount"))
         add_to_totals(totals, batch_id, connect, table, ["day", "city"], ["orders", "amount"])
 
-    run_to_end(start(first_deliveries(orders), checkpoint, per_batch))
+    run_to_end(start(first_deliveries(orders, delay_minutes), checkpoint, per_batch))

@@ -119,10 +119,10 @@ def test_deduplicate_forgets_what_the_watermark_has_passed(spark, dirs):
     assert run() == {0}
     _feed_more(spark, f"{dirs}/in", _sequence_rows([(5, 86_400, 5000)]), 1)
     assert run() == {4}
-    # What comes a day late counts as new.
+    # What comes a day late is dropped, as it may be a copy of a forgotten record.
     _feed_more(spark, f"{dirs}/in", _sequence_rows([(6, 86_401, 5000), (7, 1, 1)]), 2)
     run()
-    assert sorted(r.offset for r in read_batches(spark, f"{dirs}/out").collect()) == [0, 1, 2, 3, 4, 5, 7]
+    assert sorted(r.offset for r in read_batches(spark, f"{dirs}/out").collect()) == [0, 1, 2, 3, 4, 5]
 
 
 def test_sessions_across_restarts_and_late_records(spark, dirs):
