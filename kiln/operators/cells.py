@@ -21,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kiln.operators.joins import lookup_join
+from kiln.operators.joins import hot_keys, lookup_join
 from kiln.operators.ordering import before_each, top_n_per_group
 
 CELL = ["row_key", "family", "qualifier"]
@@ -38,20 +38,33 @@ def distinct_changes(changes: DataFrame) -> DataFrame:
     return changes.dropDuplicates(["seq"])
 
 
-# Parts that the changes of one row are joined in, so that a row with very many cells is not one task's work.
+# Parts that the changes of a large row are joined in, so that a row with very many cells is not one task's work.
 ROW_PARTS = 64
 
 
-def _row_part() -> Column:
-    """The part of its row that a column belongs to."""
-    return F.pmod(F.xxhash64("family", "qualifier"), F.lit(ROW_PARTS)).cast("int")
+def large_rows(changes: DataFrame) -> DataFrame:
+    """``row_key, _hot`` of the rows that hold a thousandth of all changes or more; a thousand at most."""
+    return F.broadcast(hot_keys(changes, ["row_key"]))
 
 
-def delete_horizons(changes: DataFrame) -> DataFrame:
-    """Per part of a row, a map from delete scope to the highest delete ``ts`` in it.
+def _with_part(df: DataFrame, large: DataFrame, whole: Column | None = None) -> DataFrame:
+    """Add ``_part``, the part of its row that each column belongs to: 0, unless the row is large.
 
-    Scope keys: ``""`` for the whole row, ``family`` for a family, ``family NUL qualifier`` for a column.  Row and
-    family deletes appear in every part, column deletes in the part of their column.
+    What concerns the ``whole`` row is repeated for every part of it.
+    """
+    own = F.pmod(F.xxhash64("family", "qualifier"), F.lit(ROW_PARTS)).cast("int")
+    marked = df.join(large, "row_key", "left")
+    if whole is None:
+        return marked.withColumn("_part", F.when(F.col("_hot"), own).otherwise(0)).drop("_hot")
+    every = F.sequence(F.lit(0), F.lit(ROW_PARTS - 1))
+    parts = F.when(F.col("_hot"), F.when(whole, every).otherwise(F.array(own))).otherwise(F.array(F.lit(0)))
+    return marked.withColumn("_part", F.explode(parts)).drop("_hot")
+
+
+def delete_horizons(changes: DataFrame, large: DataFrame) -> DataFrame:
+    """Per row, or part of a ``large`` one, a map from delete scope to the highest delete ``ts`` in it.
+
+    Scope keys: ``""`` for the whole row, ``family`` for a family, ``family NUL qualifier`` for a column.
     """
     deletes = changes.filter(F.col("op") != "put")
     scope = (
@@ -59,16 +72,11 @@ def delete_horizons(changes: DataFrame) -> DataFrame:
         .when(F.col("op") == "delete_family", F.col("family"))
         .when(F.col("op") == "delete_column", F.concat(F.col("family"), F.lit(_SEP), F.col("qualifier")))
     )
-    part = F.when(F.col("op") == "delete_column", _row_part())
-    per_scope = (
-        deletes.select("row_key", scope.alias("_scope"), part.alias("_of"), "ts")
-        .filter(F.col("_scope").isNotNull())
-        .groupBy("row_key", "_scope", "_of")
-        .agg(F.max("ts").alias("_ts"))
+    per_scope = deletes.withColumn("_scope", scope).filter(F.col("_scope").isNotNull()).groupBy("row_key", "_scope").agg(
+        F.max("ts").alias("_ts"), F.first("family").alias("family"), F.first("qualifier").alias("qualifier")
     )
-    every = F.sequence(F.lit(0), F.lit(ROW_PARTS - 1))
-    parts = F.explode(F.when(F.col("_of").isNull(), every).otherwise(F.array("_of")))
-    return per_scope.select("row_key", "_scope", "_ts", parts.alias("_part")).groupBy("row_key", "_part").agg(
+    placed = _with_part(per_scope, large, ~F.col("_scope").contains(_SEP))
+    return placed.groupBy("row_key", "_part").agg(
         F.map_from_entries(F.collect_list(F.struct("_scope", "_ts"))).alias("_deletes")
     )
 
@@ -84,16 +92,15 @@ def versions(changes: DataFrame) -> DataFrame:
         (F.col("op") == "put") & F.col("family").isNotNull() & F.col("qualifier").isNotNull()
     )
     candidates = puts.groupBy(*CELL, "ts").agg(F.max("seq").alias("seq"), F.max_by("value", "seq").alias("value"))
-    joined = lookup_join(
-        candidates.withColumn("_part", _row_part()), delete_horizons(changes), ["row_key", "_part"], "left"
-    )
+    large = large_rows(changes)
+    joined = lookup_join(_with_part(candidates, large), delete_horizons(changes, large), ["row_key", "_part"], "left")
     m = F.col("_deletes")
     horizon = F.greatest(
         F.try_element_at(m, F.lit("")),
         F.try_element_at(m, F.col("family")),
         F.try_element_at(m, F.concat(F.col("family"), F.lit(_SEP), F.col("qualifier"))),
     )
-    return joined.filter(horizon.isNull() | (F.col("ts") > horizon)).drop("_deletes", "_part")
+    return joined.filter(horizon.isNull() | (F.col("ts") > horizon)).select(*CELL, "ts", "seq", "value")
 
 
 def latest(changes: DataFrame) -> DataFrame:
@@ -200,10 +207,10 @@ def filter_list(flags: Sequence[Column], mode: str) -> Column:
 
 
 def dump_line(cells: DataFrame) -> Column:
-    """A cell as one text line: key, a tab, then column, timestamp and value."""
+    """A cell as one text line: key, a tab, then column, timestamp and value; a NULL value is empty."""
     return F.concat(
         F.col("row_key"), F.lit("\tcolumn="), F.col("family"), F.lit(":"), F.col("qualifier"),
-        F.lit(", timestamp="), F.col("ts").cast("string"), F.lit(", value="), F.col("value"),
+        F.lit(", timestamp="), F.col("ts").cast("string"), F.lit(", value="), F.coalesce("value", F.lit("")),
     )
 
 
@@ -211,9 +218,9 @@ def increments(changes: DataFrame, family: str, qualifiers: Sequence[str]) -> Da
     """Counter totals: put values of the counter columns read as signed 64-bit deltas and summed."""
     from kiln.functions.text import strict_long
 
-    puts = distinct_changes(changes).filter(
-        (F.col("op") == "put") & (F.col("family") == family) & F.col("qualifier").isin(*qualifiers)
-    )
+    counted = (F.col("op") == "put") & (F.col("family") == family) & F.col("qualifier").isin(*qualifiers)
+    # Rows of one seq are copies, so the few that count can be chosen first.
+    puts = distinct_changes(changes.filter(counted))
     deltas = puts.withColumn("_delta", strict_long(F.col("value"))).filter(F.col("_delta").isNotNull())
     return deltas.groupBy(*CELL).agg(F.sum("_delta").alias("counter"))
 
@@ -344,13 +351,14 @@ def get_batch(changes: DataFrame, requests: DataFrame) -> DataFrame:
     ``requests`` is ``(request, scope, row_key, family, qualifier)``; ``scope`` is ``row``, ``family`` or ``column``.  A
     request that lacks a name its scope needs finds nothing.
     """
-    cells = get_rows(changes, requests).withColumn("_part", _row_part()).checkpoint()
-    # Requests for more than one column are repeated for each part of their row, so that no part waits for another.
-    every_part = F.explode(F.sequence(F.lit(0), F.lit(ROW_PARTS - 1))).alias("_part")
+    found_cells = get_rows(changes, requests).checkpoint()
+    large = large_rows(found_cells)
+    cells = _with_part(found_cells, large)
     found = []
     for scope, names in (("row", CELL[:1]), ("family", CELL[:2]), ("column", CELL)):
-        part = _row_part().alias("_part") if scope == "column" else every_part
-        wanted = requests.filter(F.col("scope") == scope).select("request", *names, part)
+        # Requests for more than one column of a large row are repeated for each of its parts.
+        placed = _with_part(requests.filter(F.col("scope") == scope), large, F.lit(scope != "column"))
+        wanted = placed.select("request", *names, "_part")
         found.append(cells.join(wanted, [*names, "_part"]).select("request", *CELL, "ts", "value"))
     return found[0].unionAll(found[1]).unionAll(found[2])
 

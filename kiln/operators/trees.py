@@ -1,10 +1,4 @@
-"""Forest rollups from an adjacency table ``(id, parent_id)`` by path doubling.
-
-Ancestor pairs are built with ``log2(depth)`` rounds of joins: with ``P`` the pairs at distance 1..m and
-``J`` the pairs at distance exactly m, a round adds ``J`` composed with ``P`` (distances m+1..2m) and squares
-``J``.  When ``J`` is empty every chain has reached its root.  If a round adds no pair while ``J`` is not
-empty, the nodes left in ``J`` lie on or under a cycle.  Each round is checkpointed to cut lineage.
-"""
+"""Forest rollups from an adjacency table ``(id, parent_id)`` by doubling the distance looked up."""
 
 from __future__ import annotations
 
@@ -12,51 +6,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def ancestor_pairs(nodes: DataFrame, id_col: str = "id", parent_col: str = "parent_id") -> tuple[DataFrame, DataFrame]:
-    """``(node, anc)`` for every proper ancestor, and the ``node`` ids on or under a cycle.
+def subtree_sums(nodes: DataFrame, value: str, id_col: str = "id", parent_col: str = "parent_id") -> DataFrame:
+    """``(id, total)``: the sum of ``value`` over each node and all its descendants; NULL on and under a cycle.
 
-    A parent id that matches no node makes the node a root.
+    Every node keeps the sum of what lies less than d levels below it and its ancestor d levels up, which starts with
+    its own value and its parent.  Nodes d levels down hold the next d levels, so adding their sums doubles d.  There is
+    one row per node in every round and a round per doubling of the depth.  A parent id without a node makes a root.
     """
-    ids = nodes.select(F.col(id_col).alias("anc"))
-    edges = (
-        nodes.select(F.col(id_col).alias("node"), F.col(parent_col).alias("anc"))
-        .filter(F.col("anc").isNotNull())
-        .join(ids, "anc", "left_semi")
-        .select("node", "anc")
-    )
-    pairs = edges.checkpoint()
-    jump = pairs
-    n_pairs = pairs.count()
-    while not jump.isEmpty():
-        a, p = jump.alias("a"), pairs.alias("p")
-        reach = a.join(p, F.col("a.anc") == F.col("p.node")).select(F.col("a.node").alias("node"), F.col("p.anc").alias("anc"))
-        grown = pairs.unionByName(reach).distinct().checkpoint()
-        b = jump.alias("b")
-        jump = (
-            a.join(b, F.col("a.anc") == F.col("b.node"))
-            .select(F.col("a.node").alias("node"), F.col("b.anc").alias("anc"))
-            .distinct()
-            .checkpoint()
+    ids = nodes.select(F.col(id_col).alias("up"))
+    own = nodes.select(F.col(id_col).alias("id"), F.col(parent_col).alias("up"), F.col(value).cast("long").alias("total"))
+    rooted = own.join(ids, "up", "left_semi").select("id", "up")
+    state = own.select("id", "total").join(rooted, "id", "left").checkpoint()
+    most, reached = state.count(), 1
+    # After as many levels as there are nodes, only those whose line of ancestors never ends still have one.
+    while reached <= most and not state.filter("up IS NOT NULL").isEmpty():
+        # Sums of endless lines may leave 64 bits; they are not used.
+        below = state.filter("up IS NOT NULL").groupBy(F.col("up").alias("id")).agg(F.try_sum("total").alias("_below"))
+        higher = state.select(F.col("id").alias("up"), F.col("up").alias("_higher"))
+        summed = state.join(below, "id", "left").select(
+            "id", "up", F.try_add("total", F.coalesce("_below", F.lit(0))).alias("total")
         )
-        n_grown = grown.count()
-        pairs = grown
-        if n_grown == n_pairs:
-            return pairs, jump.select("node").distinct()
-        n_pairs = n_grown
-    return pairs, jump.select("node")
-
-
-def subtree_sums(nodes: DataFrame, value: str, id_col: str = "id", parent_col: str = "parent_id") -> DataFrame:
-    """``(id, total)``: the sum of ``value`` over each node and all its descendants; NULL for cyclic nodes."""
-    pairs, cyclic = ancestor_pairs(nodes, id_col, parent_col)
-    values = nodes.select(F.col(id_col).alias("node"), F.col(value).alias("_v"))
-    below = pairs.join(values, "node").groupBy(F.col("anc").alias(id_col)).agg(F.sum("_v").alias("_below"))
-    own = nodes.select(id_col, F.col(value).alias("_own"))
-    flagged = own.join(below, id_col, "left").join(
-        cyclic.select(F.col("node").alias(id_col), F.lit(True).alias("_cyclic")), id_col, "left"
-    )
-    total = F.col("_own") + F.coalesce(F.col("_below"), F.lit(0))
-    return flagged.select(id_col, F.when(F.col("_cyclic").isNull(), total).alias("total"))
+        state = summed.join(higher, "up", "left").select("id", F.col("_higher").alias("up"), "total").checkpoint()
+        reached *= 2
+    return state.select(F.col("id").alias(id_col), F.when(F.col("up").isNull(), F.col("total")).alias("total"))
 
 
 def bundle_rollup(nodes: DataFrame, price: str = "price", discount: str = "discount",

@@ -87,8 +87,8 @@ def truncate_table(spark: SparkSession, table: str, partition: dict | None = Non
 
 def write_bucketed(df: DataFrame, table: str, cols: Sequence[str], n: int, sort_cols: Sequence[str] = (),
                    location: str | None = None) -> None:
-    """Store ``df`` in ``n`` buckets by ``cols`` (Spark's bucket hash), sorted within buckets."""
-    writer = df.write.bucketBy(n, *cols)
+    """Store ``df`` in ``n`` buckets by ``cols`` (Spark's bucket hash), sorted within buckets, as one file each."""
+    writer = df.repartition(n, *cols).write.bucketBy(n, *cols)
     if sort_cols:
         writer = writer.sortBy(*sort_cols)
     if location:

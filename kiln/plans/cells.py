@@ -267,7 +267,7 @@ FROM latest WHERE row_key IN (SELECT row_key FROM keys)
 CELLS_DUMP_SQL = "WITH " + VISIBLE_CELLS_CTE + """
 SELECT row_number() OVER (ORDER BY row_key, family, qualifier) AS pos,
        row_key || chr(9) || 'column=' || family || ':' || qualifier || ', timestamp=' || CAST(ts AS VARCHAR)
-       || ', value=' || value AS line
+       || ', value=' || coalesce(value, '') AS line
 FROM latest
 """
 

@@ -11,8 +11,9 @@ from kiln.functions.columns import normalize_string, to_document
 from kiln.operators import warehouse as wh
 from kiln.operators.relational import classify_rows
 from kiln.operators.aggregates import count_distinct, grouping_sets, salted_aggregate
-from kiln.operators.layout import bucket_sample
-from kiln.operators.ordering import cluster_by, file_positions, sort_by, top_k, window_columns
+from kiln.operators.layout import bucket_sample, partition_by_ranges
+from kiln.operators.ordering import cluster_by, file_positions, sort_by, top_k, window_columns, write_in_order
+from kiln.operators.ranges import balanced_splits
 from kiln.session import load_table, scratch_path
 from kiln.sources.files import export_directory, multi_export
 from kiln.sources.formats import orc_table
@@ -233,6 +234,27 @@ def usage_sorted_layouts(spark: SparkSession, data_dir: str, n: int = 8) -> Data
     return spark.read.parquet(replace_output(spark, scratch_path(spark, "layouts"), write)).select("layout", "file", "pos", *USAGE_COLS)
 
 
+def usage_bulk_load(spark: SparkSession, data_dir: str, ranges: int = 8) -> DataFrame:
+    """Usage as cells of the wide-column table: balanced key ranges, each written as sorted cells to its own folder.
+
+    The split points are stored beside the ranges.  Rows without an uptime or a real day are left out; the greatest
+    uptime of a device, package and day counts.
+    """
+    day = F.when(F.col("gp").rlike(r"^[0-9]{8}\z"), F.try_to_date("gp", "yyyyMMdd"))
+    rows = _usage(spark, data_dir).select(
+        F.col("aid").alias("row_key"), F.lit("cf").alias("family"), F.col("pkgname").alias("qualifier"),
+        F.unix_millis(day.cast("timestamp")).alias("ts"), "uptime",
+    ).filter("uptime IS NOT NULL AND ts IS NOT NULL")
+    cells = rows.groupBy("row_key", "family", "qualifier", "ts").agg(F.max("uptime").cast("string").alias("value")).checkpoint()
+    path = scratch_path(spark, "bulk-load")
+    splits = balanced_splits(cells, "row_key", ranges)
+    spark.createDataFrame(list(enumerate(splits, 1)), "split_no int, boundary string").write.parquet(f"{path}/splits")
+    ranged = partition_by_ranges(cells, "row_key", splits)
+    order = ["range_no", "row_key", "qualifier", F.col("ts").desc()]
+    loaded = write_in_order(ranged, order, f"{path}/cells", partition_by="range_no")
+    return loaded.select(F.col("range_no").cast("int"), "pos", "row_key", "family", "qualifier", "ts", "value")
+
+
 DISTINCT_DEVICES_SQL = "SELECT pkgname, count(DISTINCT aid) AS devices FROM app_usage GROUP BY pkgname"
 
 USAGE_WINDOW_COLUMNS_SQL = """

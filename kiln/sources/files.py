@@ -18,14 +18,21 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
 
 
 def read_whole_files(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
-    """One ``(path, modified, content)`` row per file, read whole.
-
-    Spark's file listing gives no split to a zero-byte file, so empty files yield no row here.
-    """
+    """One ``(path, modified, content)`` row per file in ``path`` and its subfolders, read whole; empty files too."""
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    return reader.load(path).select("path", F.col("modificationTime").alias("modified"), "content")
+    files = reader.load(path)
+    # A scan skips files without bytes. The listing has them, with escaped names and two more slashes.
+    listed = spark.createDataFrame([(name,) for name in files.inputFiles()], "name string")
+    name = F.url_decode(F.regexp_replace(F.replace("name", F.lit("+"), F.lit("%2B")), "^([a-z]+):///", "$1:/"))
+    empty = [r["path"] for r in listed.select(name.alias("path")).join(files.select("path"), "path", "left_anti").collect()]
+    hadoop = spark._jvm.org.apache.hadoop.fs.Path
+    times = [hadoop(p).getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(hadoop(p)).getModificationTime() for p in empty]
+    none = spark.createDataFrame(list(zip(empty, times)), "path string, ms long").select(
+        "path", F.timestamp_millis("ms").alias("modified"), F.lit(b"").alias("content")
+    )
+    return files.select("path", F.col("modificationTime").alias("modified"), "content").unionAll(none)
 
 
 def parse_ragged(

@@ -30,9 +30,11 @@ def _segments(root: str) -> dict[str, list[str]]:
 
 
 class SegmentPartition(InputPartition):
-    def __init__(self, topic: str, partition: int, files: list[str]):
+    """One segment file, so that the new segments of a busy partition are read side by side."""
+
+    def __init__(self, topic: str, partition: int, path: str):
         super().__init__(None)
-        self.topic, self.partition, self.files = topic, partition, files
+        self.topic, self.partition, self.path = topic, partition, path
 
 
 class SegmentStreamReader(DataSourceStreamReader):
@@ -52,26 +54,23 @@ class SegmentStreamReader(DataSourceStreamReader):
             done = start.get(tp, 0)
             if upto > done:
                 topic, partition = tp.rsplit("/", 1)
-                parts.append(SegmentPartition(topic, int(partition), listing[tp][done:upto]))
+                parts += [SegmentPartition(topic, int(partition), path) for path in listing[tp][done:upto]]
         return parts
 
     def read(self, partition: SegmentPartition):
         import pyarrow as pa
         import pyarrow.parquet as pq
 
-        for path in partition.files:
-            table = pq.read_table(path, columns=["offset", "key", "value", "ts"])
-            n = table.num_rows
-            ts = table.column("ts").cast(pa.timestamp("us", tz="UTC"))
-            batch = pa.table({
-                "topic": pa.array([partition.topic] * n, pa.string()),
-                "partition": pa.array([partition.partition] * n, pa.int32()),
-                "offset": table.column("offset").cast(pa.int64()),
-                "key": table.column("key").cast(pa.string()),
-                "value": table.column("value").cast(pa.string()),
-                "ts": ts,
-            })
-            yield from batch.to_batches()
+        table = pq.read_table(partition.path, columns=["offset", "key", "value", "ts"])
+        n = table.num_rows
+        yield from pa.table({
+            "topic": pa.array([partition.topic] * n, pa.string()),
+            "partition": pa.array([partition.partition] * n, pa.int32()),
+            "offset": table.column("offset").cast(pa.int64()),
+            "key": table.column("key").cast(pa.string()),
+            "value": table.column("value").cast(pa.string()),
+            "ts": table.column("ts").cast(pa.timestamp("us", tz="UTC")),
+        }).to_batches()
 
     def commit(self, end: dict) -> None:
         pass

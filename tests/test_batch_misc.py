@@ -1,6 +1,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from kiln.plans import bundles, files, orders, topics, transfers
 from tests.oracle import assert_same, duck
@@ -72,6 +73,15 @@ def test_bundle_rollup_with_cycle(spark):
     assert got == {1: 120, 2: 40, 3: 90, 4: 30, 5: 80, 6: 6, 7: None, 8: None, 9: None}
 
 
+def test_deep_chain_keeps_one_row_per_node(spark):
+    from kiln.operators.trees import subtree_sums
+
+    n = 100_000
+    chain = spark.range(n).select("id", F.when(F.col("id") > 0, F.col("id") - 1).alias("parent_id"), F.lit(1).alias("v"))
+    found = subtree_sums(chain, "v")
+    assert found.count() == n and found.filter(F.col("total") != n - F.col("id")).count() == 0
+
+
 @pytest.mark.parametrize(
     "name",
     ["traffic_quarantine", "consumer_lag", "usage_rollup", "cells_copy"],

@@ -92,7 +92,7 @@ def test_redelivery_in_much_later_batches_and_sent_count(spark):
         ts = dt.datetime(2026, 6, 1 + 2 * i)
         spark.createDataFrame([("t", 0, offset, "k", "v", ts, 1, sequence)], schema).coalesce(1).write.mode("append").parquet(f"{base}/in")
     jobs.deduplicate(stream_records(spark, f"{base}/in", max_files=1), f"{base}/out", f"{base}/ck")
-    assert sorted(r.offset for r in jobs.read_deduplicated(spark, f"{base}/out").collect()) == [3, 8]
+    assert sorted(r.offset for r in read_batches(spark, f"{base}/out").collect()) == [3, 8]
     kept = spark.conf.get("spark.sql.streaming.numRecentProgressUpdates")
     spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "1")
     try:
@@ -112,5 +112,9 @@ def test_cells_of_one_row_are_joined_in_parts(spark):
     latest = C.latest(spark.createDataFrame(changes, schema))
     want = {f"q{i}" for i in range(200) if i % 3 and i != 1}
     assert {r.qualifier for r in latest.collect()} == want
-    plan = latest._jdf.queryExecution().optimizedPlan().toString()
-    assert "_part" in plan
+    # Only the deletes of a large row are repeated for its parts: with many rows, those of ordinary ones stay single.
+    others = [(f"r{i}", None, None, 5, 1000 + i, "delete_row", None) for i in range(3000)]
+    log = spark.createDataFrame(changes + others, schema)
+    parts = {r.row_key: r["count"] for r in C.delete_horizons(log, C.large_rows(log)).groupBy("row_key").count().collect()}
+    assert parts.pop("id1") == C.ROW_PARTS and set(parts.values()) == {1}
+    assert {r.qualifier for r in C.latest(log).collect()} == want

@@ -358,3 +358,16 @@ def test_text_after_a_json_object_is_an_error(spark):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     rows = df.select(as_object_map("t").isNotNull().alias("m"), parse_object("t").isNotNull().alias("p")).collect()
     assert [r.m for r in rows] == [r.p for r in rows] == [True, True] + [False] * 9
+
+
+def test_whole_files_include_empty_ones(spark, tmp_path):
+    from kiln.sources.files import read_whole_files
+
+    (tmp_path / "in" / "a b+c").mkdir(parents=True)
+    (tmp_path / "in" / "a b+c" / "é%20.txt").touch()
+    (tmp_path / "in" / "full.txt").write_bytes(b"x\n")
+    (tmp_path / "in" / "other.bin").touch()
+    for glob, names in ((None, 3), ("*.txt", 2)):
+        rows = {r.path.removeprefix(f"file:{tmp_path}/in/"): r for r in read_whole_files(spark, str(tmp_path / "in"), glob).collect()}
+        assert len(rows) == names and bytes(rows["a b+c/é%20.txt"].content) == b"" and bytes(rows["full.txt"].content) == b"x\n"
+        assert abs(rows["full.txt"].modified - rows["a b+c/é%20.txt"].modified).total_seconds() < 60

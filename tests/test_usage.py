@@ -1,8 +1,13 @@
+import datetime as dt
 import json
 import os
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from kiln.operators.layout import partition_by_ranges
+from kiln.operators.ranges import balanced_splits
 from kiln.plans import usage
 from tests.oracle import assert_same, duck
 
@@ -101,3 +106,38 @@ def test_sorted_layouts_keep_all_rows_in_order(spark, folder):
                 assert one.aid.is_monotonic_increasing
     assert table[table.layout == "clustered"].groupby("aid").file.nunique().max() == 1
     assert table.file.between(0, 7).all()
+
+
+def test_bulk_load_in_balanced_ranges(spark, folder):
+    rows = [tuple(r) for r in usage.usage_bulk_load(spark, folder).collect()]
+    want = {}
+    for aid, pkg, uptime, gp in duck(folder).sql("SELECT aid, pkgname, uptime, gp FROM app_usage").fetchall():
+        try:
+            day = dt.datetime.strptime(gp or "", "%Y%m%d").replace(tzinfo=dt.timezone.utc)
+        except ValueError:
+            continue
+        if uptime is not None and len(gp) == 8:
+            key = (aid, "cf", pkg, int(day.timestamp() * 1000))
+            want[key] = max(want.get(key, uptime), uptime)
+    assert {r[2:6]: r[6] for r in rows} == {k: str(v) for k, v in want.items()} and len(rows) == len(want)
+    ranges = {}
+    for r in sorted(rows):
+        ranges.setdefault(r[0], []).append(r)
+    largest = max(Counter(r[2] for r in rows).values())
+    for own in ranges.values():
+        assert [r[1] for r in own] == list(range(1, len(own) + 1)) and len(own) <= 2 * len(rows) / 8 + largest
+    ordered = [(r[2].encode(), r[4].encode(), -r[5]) for own in ranges.values() for r in own]
+    assert ordered == sorted(ordered) and len(ranges) == 8
+    keys = [{r[2] for r in own} for own in ranges.values()]
+    assert not any(a & b for a, b in zip(keys, keys[1:]))
+
+
+def test_splits_of_long_shared_prefixes(spark):
+    # Keys that differ at the end only; one holds a third of all rows.
+    name = F.concat(F.lit("the/same/long/beginning/"), F.lpad((F.col("id") * 7919 % 50_000).cast("string"), 6, "0"))
+    df = spark.range(60_000, numPartitions=40).select(F.when(F.col("id") % 3 == 0, "the/same/long/hot").otherwise(name).alias("k"))
+    splits = balanced_splits(df, "k", 10, size=200)
+    sizes = Counter(r.range_no for r in partition_by_ranges(df, "k", splits).collect())
+    assert splits == sorted(set(splits))
+    assert sorted(sizes.values())[-1] <= 60_000 / 10 * 1.2 + 20_000 and sorted(sizes.values())[-2] <= 60_000 / 10 * 1.2
+    assert balanced_splits(df.limit(0), "k", 4) == []
