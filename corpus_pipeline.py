@@ -45,9 +45,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every piece of every document in training sequences."""
+    """The token ids of every piece of every document and their place in training sequences."""
     pieces = packing.token_pieces(docs, tokenizer_file("byte_bpe_50k.json"), END_ID, SEQUENCE_LENGTH)
-    return packing.pack_pieces(pieces.drop("ids"), SEQUENCE_LENGTH)
+    return packing.pack_pieces(pieces, SEQUENCE_LENGTH)
 
 
 STAGES = [
