@@ -29,6 +29,7 @@ LETTERS = bytes.maketrans(UPPER + PIECE_ENDS, UPPER.lower() + END * len(PIECE_EN
 #: Edge of a tile of pair counts, as a power of two, and the tiles along each side that may be counted by address.
 TILE_BITS, TILES = 10, 64
 FILTER_BITS = 1 << 25
+PART_WORDS = 1 << 18
 
 
 class Numbers(dict):
@@ -59,7 +60,7 @@ def _block(number: int, numbers: dict[str, Numbers], held: list[np.ndarray]) ->
     return pa.RecordBatch.from_arrays([pa.array([number]), vocabulary, pa.array([places.tobytes()], pa.binary())], schema=BLOCK)
 
 
-def word_blocks(docs: DataFrame, block_words: int = 1 << 21) -> DataFrame:
+def word_blocks(docs: DataFrame, block_words: int = 1 << 20) -> DataFrame:
     """The ``lang, text`` rows as blocks of about ``block_words`` words, or one text.
 
     Returns block, vocabulary (lang, word and count of each) and places: the position in the vocabulary of every word
@@ -191,11 +192,12 @@ def frequent_phrases(ranked: DataFrame, length: int, least: int, likely: np.ndar
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for places in batch["words"]:
-                words = np.frombuffer(places.as_buffer(), np.int32).astype(np.int64)
-                found, counts = phrase_counts(words, length, likely)
-                for at in range(0, len(counts), 1 << 18):
-                    columns = [pa.array(c[at : at + (1 << 18)]) for c in (*found, counts)]
-                    yield pa.RecordBatch.from_arrays(columns, [*parts, "n"])
+                words = np.frombuffer(places.as_buffer(), np.int32)
+                # Some words at a time bound the memory; each phrase begins in one of the parts.
+                for at in range(0, len(words), PART_WORDS):
+                    part = words[at : at + PART_WORDS + length - 1].astype(np.int64)
+                    found, counts = phrase_counts(part, length, likely)
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in (*found, counts)], [*parts, "n"])
 
     counted = ranked.select("words").mapInArrow(count, ", ".join(f"{c} long" for c in [*parts, "n"]))
     total = counted.groupBy(*parts).agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
@@ -208,17 +210,14 @@ def numbered_words(blocks: DataFrame, least: int) -> tuple[DataFrame, DataFrame]
     The words come as lang, word, a (their count) and number; the blocks as ``words``, 32-bit integers with one -1 for
     every run of rare words and ends of pieces.
     """
-    entry = F.struct("block", "place")
     vocabulary = blocks.select("block", F.posexplode("vocabulary").alias("place", "word")).select("block", "place", "word.*")
-    # One shuffle counts the words and gathers where each stands in the vocabularies: once per block at most.
-    words = stored(
-        vocabulary.groupBy("lang", "word").agg(F.sum("n").alias("a"), F.collect_list(entry).alias("entries")), "words", "zstd"
-    )
-    frequent = words.filter(F.col("a") >= least).select("lang", "word", "a")
-    numbered = with_position(frequent, [F.col("a").desc(), "lang", "word"], "number")
+    totals = vocabulary.groupBy("lang", "word").agg(F.sum("n").alias("a")).filter(F.col("a") >= least)
+    numbered = with_position(totals, [F.col("a").desc(), "lang", "word"], "number")
     frequent = stored(numbered.select("lang", "word", "a", (F.col("number") - 1).alias("number")), "frequent-words")
-    spread = words.join(frequent.drop("a"), ["lang", "word"]).select("number", F.inline("entries"))
-    own = spread.groupBy("block").agg(F.collect_list("place").alias("own"), F.collect_list("number").alias("number"))
+    # A word takes one row per block, however often it occurs there.
+    own = vocabulary.drop("n").join(frequent.drop("a"), ["lang", "word"]).groupBy("block").agg(
+        F.collect_list("place").alias("own"), F.collect_list("number").alias("number")
+    )
 
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -100,7 +100,8 @@ def brute_collocations(rows, least, longest, covered):
 
 
 @pytest.mark.parametrize("covered", [100, 60])
-def test_collocations_equal_brute_force(spark, covered):
+def test_collocations_equal_brute_force(spark, covered, monkeypatch):
+    monkeypatch.setattr(phrases, "PART_WORDS", 50)
     rng = random.Random(2)
     words = ["New", "york", "is", "the", "big", "apple", "é　x", "漢字", "K", "\x00", "\x1c", "ſ"]
     joins = [" "] * 12 + ["  ", "\t", ". ", ",", "\r\n", "\x0b", " \x85 "]
