@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kiln.functions.columns import normalize_string, to_document
@@ -14,6 +14,7 @@ from kiln.operators.aggregates import count_distinct, grouping_sets, salted_aggr
 from kiln.operators.layout import bucket_sample, partition_by_ranges
 from kiln.operators.ordering import cluster_by, file_positions, sort_by, top_k, window_columns, write_in_order
 from kiln.operators.ranges import balanced_splits
+from kiln.operators.recommend import recommend_items
 from kiln.session import load_table, scratch_path
 from kiln.sources.files import export_directory, multi_export
 from kiln.sources.formats import orc_table
@@ -64,6 +65,20 @@ def usage_top_packages(spark: SparkSession, data_dir: str, k: int = 20) -> DataF
     return best.select(F.col("pos").cast("int"), "pkgname", "uptime_sum")
 
 
+def app_uses(usage: DataFrame) -> DataFrame:
+    """How strongly each device uses each app: ``aid, pkgname, strength``, 1 plus the logarithm of its hours, at least 1.
+
+    Repeated rows count once.  An unknown or negative uptime adds no time, but the app was used.
+    """
+    hours = F.coalesce(F.sum(F.greatest("uptime", F.lit(0))), F.lit(0)) / 3600
+    return usage.select(*USAGE_COLS).distinct().groupBy("aid", "pkgname").agg((1 + F.log1p(hours)).alias("strength"))
+
+
+def usage_recommend_apps(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For every device the ``k`` apps it hasn't used that suit it best, by what devices use and for how long."""
+    return recommend_items(app_uses(_usage(spark, data_dir)), "aid", "pkgname", "strength", k)
+
+
 def uptime_classes() -> list:
     """First-match rules labelling a usage row by its uptime (seconds)."""
     u = F.col("uptime")
@@ -219,6 +234,30 @@ def usage_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return active.select("first_day", "day_no", first.alias("devices"), "active")
 
 
+def usage_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each app's devices by day: active, new, returned after a pause, and lost since the day before.
+
+    A device's days in one app are few, so the days around each one are found within that pair.
+    """
+    day = F.when(F.col("gp").rlike(r"^[0-9]{8}\z"), F.try_to_date("gp", "yyyyMMdd"))
+    seen = _usage(spark, data_dir).select("pkgname", "aid", day.alias("day")).filter(F.col("day").isNotNull()).distinct()
+    days = Window.partitionBy("pkgname", "aid").orderBy("day")
+    around = seen.withColumns({"before": F.lag("day").over(days), "after": F.lead("day").over(days)})
+    last_day = seen.select(F.max("day")).scalar()
+    tomorrow = F.date_add("day", 1)
+    leaves = (F.col("after").isNull() | (F.col("after") > tomorrow)) & (F.col("day") < last_day)
+
+    def change(on, **flags) -> Column:
+        names = ("active", "new", "returned", "lost")
+        return F.struct(on.alias("day"), *[flags.get(n, F.lit(False)).cast("bigint").alias(n) for n in names])
+
+    present = change(F.col("day"), active=F.lit(True), new=F.col("before").isNull(),
+                     returned=F.coalesce(F.date_add("before", 1) < F.col("day"), F.lit(False)))
+    gone = F.when(leaves, F.array(change(tomorrow, lost=F.lit(True)))).otherwise(F.array())
+    changes = around.select("pkgname", F.inline(F.concat(F.array(present), gone)))
+    return changes.groupBy("pkgname", "day").agg(*[F.sum(n).alias(n) for n in ("active", "new", "returned", "lost")])
+
+
 def usage_sorted_layouts(spark: SparkSession, data_dir: str, n: int = 8) -> DataFrame:
     """Usage written as ``n`` files twice: each file sorted by uptime, and rows clustered by device."""
     usage = _usage(spark, data_dir).select(*USAGE_COLS)
@@ -343,3 +382,19 @@ sizes AS (SELECT first_day, count(*) AS devices FROM firsts GROUP BY first_day)
 SELECT first_day, CAST(day - first_day AS INTEGER) AS day_no, devices, count(*) AS active
 FROM seen JOIN firsts USING (aid) JOIN sizes USING (first_day) GROUP BY ALL
 """
+
+USAGE_GROWTH_SQL = """
+WITH seen AS (SELECT DISTINCT pkgname, aid, CAST(try_strptime(gp, '%Y%m%d') AS DATE) AS day FROM app_usage
+              WHERE regexp_full_match(gp, '[0-9]{8}') AND try_strptime(gp, '%Y%m%d') IS NOT NULL),
+firsts AS (SELECT pkgname, aid, min(day) AS first_day FROM seen GROUP BY ALL),
+here AS (SELECT s.pkgname, s.day, count(*) AS active, count(*) FILTER (s.day = first_day) AS new,
+                count(*) FILTER (s.day > first_day AND y.day IS NULL) AS returned
+         FROM seen s JOIN firsts f USING (pkgname, aid)
+         LEFT JOIN seen y ON y.pkgname = s.pkgname AND y.aid = s.aid AND y.day = s.day - 1 GROUP BY ALL),
+gone AS (SELECT y.pkgname, CAST(y.day + 1 AS DATE) AS day, count(*) AS lost FROM seen y
+         WHERE y.day < (SELECT max(day) FROM seen)
+           AND NOT EXISTS (FROM seen s WHERE s.pkgname = y.pkgname AND s.aid = y.aid AND s.day = y.day + 1) GROUP BY ALL)
+SELECT pkgname, day, coalesce(active, 0) AS active, coalesce(new, 0) AS new, coalesce(returned, 0) AS returned,
+       coalesce(lost, 0) AS lost
+FROM here FULL JOIN gone USING (pkgname, day)
+"""

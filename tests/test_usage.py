@@ -34,6 +34,7 @@ def folder(request, data_root):
         (usage.usage_partition_load, usage.USAGE_ROWS_SQL),
         (usage.usage_daily_report, usage.USAGE_DAILY_REPORT_SQL),
         (usage.usage_retention, usage.USAGE_RETENTION_SQL),
+        (usage.usage_growth, usage.USAGE_GROWTH_SQL),
         (usage.usage_static_insert, usage.USAGE_STATIC_INSERT_SQL),
     ],
 )
