@@ -2,64 +2,81 @@
 
 Changes ``(seq, doc_id, action, source, upsert_source)`` apply in ``seq`` order.  Whether a document exists
 before a change is the last existence-setting change before it (a valid ``index`` or ``upsert`` sets it,
-``delete`` clears it), found with a chunked keyed scan so a document with very many changes is spread over
-many tasks.  Versions count effective changes since the document's latest creation.  The final source is the last full document (``index``, or an
-``upsert`` that created it) overlaid field by field with the later patches, last writer winning; that is a
-grouped ``max_by`` over exploded top-level fields.
+``delete`` clears it).  Versions count effective changes since the document's latest creation.  The final source is
+the last full document (``index``, or an ``upsert`` that created it) overlaid field by field with the later patches,
+last writer winning; that is a grouped ``max_by`` over exploded top-level fields.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kiln.functions.compute import with_computed_once
 from kiln.functions.json import INTEGER_KINDS, as_object_map
-from kiln.operators.ordering import keyed_scan
 
 CREATED, UPDATED, DELETED, NOT_FOUND, REJECTED = "created", "updated", "deleted", "not_found", "rejected"
 
 
+def _replay(log: DataFrame, present: Column, mark: str = "") -> DataFrame:
+    """Add ``result``, ``_n`` and ``_made`` (named with ``mark``): what each change does if its part of the log begins
+    with the document ``present``, the effective changes in the part so far, and their number at the latest creation.
+    """
+    so_far = Window.partitionBy("doc_id", "_chunk").orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    action = F.col("action")
+    exists = F.coalesce(F.lag("_stays", 1).over(Window.partitionBy("doc_id", "_chunk").orderBy("seq")), present)
+    result, n, made = f"result{mark}", f"_n{mark}", f"_made{mark}"
+    log = log.withColumn("_exists", exists).withColumn(
+        result,
+        F.when(action == "delete", F.when(F.col("_exists"), DELETED).otherwise(NOT_FOUND))
+        .when((action == "update") & ~F.col("_exists"), NOT_FOUND)
+        .when((action == "upsert") & ~F.col("_exists"), F.when(F.col("_ups_ok"), CREATED).otherwise(REJECTED))
+        .when(action.isin("index", "update", "upsert") & F.col("_src_ok"), F.when(F.col("_exists"), UPDATED).otherwise(CREATED))
+        .otherwise(REJECTED),
+    )
+    log = log.withColumn(n, F.count(F.when(F.col(result).isin(CREATED, UPDATED, DELETED), 1)).over(so_far))
+    created = F.when(F.col(result) == CREATED, F.col(n))
+    return log.withColumn(made, F.last(created, ignorenulls=True).over(so_far)).drop("_exists")
+
+
 def change_results(changes: DataFrame, chunk_width: int = 1 << 20) -> DataFrame:
     """Every distinct change with ``result``, ``version`` and parsed ``_src`` / ``_ups`` maps.
 
-    Three keyed scans over each document's changes in ``seq`` order (see ``keyed_scan``): the last
-    existence-setting change before each change, the running count of effective changes, and that count at
-    the latest creation.  A version is the effective changes since the latest creation.  Each document is
-    scanned in chunks of ``chunk_width`` seqs, which spreads one with very many changes over tasks.
+    The log is shuffled and sorted once, by document and chunk of ``chunk_width`` seqs, so that one document with very
+    many changes is spread over tasks.  Each chunk is summed up for both cases, that the document exists when it begins
+    and that it doesn't; the summaries in order tell which case holds and at what version, and the changes are replayed
+    from there.  A version is the number of effective changes since the document's latest creation.
+    Changes without a ``doc_id`` or ``seq`` are skipped.
     """
-    log = with_computed_once(
-        changes.dropDuplicates(["seq"]), {"_src": as_object_map("source"), "_ups": as_object_map("upsert_source")}
-    )
-    action = F.col("action")
-    src_ok = F.col("_src").isNotNull()
-    ups_ok = F.col("_ups").isNotNull()
+    log = changes.filter("doc_id IS NOT NULL AND seq IS NOT NULL")
+    log = with_computed_once(log, {"_src": as_object_map("source"), "_ups": as_object_map("upsert_source")})
+    flags = {"_src_ok": F.col("_src").isNotNull(), "_ups_ok": F.col("_ups").isNotNull()}
+    log = log.withColumns(flags | {"_chunk": F.floor(F.col("seq") / chunk_width)}).repartition("doc_id", "_chunk")
+    in_order = Window.partitionBy("doc_id", "_chunk").orderBy("seq")
+    log = log.withColumn("_copy", F.row_number().over(Window.partitionBy("doc_id", "_chunk", "seq").orderBy("seq")))
     sets = (
-        F.when((action == "index") & src_ok, F.lit(1))
-        .when((action == "upsert") & ups_ok, F.lit(1))
-        .when(action == "delete", F.lit(0))
-    )
-    log = keyed_scan(log, "doc_id", "seq", sets, "last", "_last_set", inclusive=False, chunk_width=chunk_width)
-    exists = F.coalesce(F.col("_last_set"), F.lit(0)) == 1
-    result = (
-        F.when(action == "index", F.when(~src_ok, REJECTED).when(exists, UPDATED).otherwise(CREATED))
-        .when(action == "update", F.when(~exists, NOT_FOUND).when(~src_ok, REJECTED).otherwise(UPDATED))
-        .when(
-            action == "upsert",
-            F.when(exists, F.when(src_ok, UPDATED).otherwise(REJECTED)).otherwise(
-                F.when(ups_ok, CREATED).otherwise(REJECTED)
-            ),
-        )
-        .when(action == "delete", F.when(exists, DELETED).otherwise(NOT_FOUND))
-        .otherwise(REJECTED)
+        F.when((F.col("action") == "index") & F.col("_src_ok"), True)
+        .when((F.col("action") == "upsert") & F.col("_ups_ok"), True)
+        .when(F.col("action") == "delete", False)
     )
-    log = log.withColumn("result", result)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    log = log.filter("_copy = 1").withColumn("_stays", F.last(sets, ignorenulls=True).over(so_far))
+
+    both = _replay(_replay(log, F.lit(False), "_new"), F.lit(True), "_old")
+    ends = both.groupBy("doc_id", "_chunk").agg(
+        F.max_by(F.struct("_stays", "_n_new", "_made_new", "_n_old", "_made_old"), "seq").alias("_end")
+    ).select("doc_id", "_chunk", "_end.*")
+    earlier = Window.partitionBy("doc_id").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ends.withColumn("_present", F.coalesce(F.last("_stays", ignorenulls=True).over(earlier), F.lit(False)))
+    n, made = (F.when(F.col("_present"), F.col(f"{c}_old")).otherwise(F.col(f"{c}_new")) for c in ("_n", "_made"))
+    starts = starts.withColumn("_before", F.coalesce(F.sum(n).over(earlier), F.lit(0)))
+    starts = starts.withColumn("_made_before", F.last(F.col("_before") + made, ignorenulls=True).over(earlier))
+
+    log = log.join(starts.select("doc_id", "_chunk", "_present", "_before", "_made_before"), ["doc_id", "_chunk"], "left")
+    log = _replay(log, F.col("_present"))
+    version = F.col("_before") + F.col("_n") - F.coalesce(F.col("_before") + F.col("_made"), "_made_before") + 1
     effective = F.col("result").isin(CREATED, UPDATED, DELETED)
-    log = keyed_scan(log, "doc_id", "seq", F.when(effective, 1).otherwise(0), "sum", "_effective", chunk_width=chunk_width)
-    at_creation = F.when(F.col("result") == CREATED, F.col("_effective"))
-    log = keyed_scan(log, "doc_id", "seq", at_creation, "last", "_created_at", chunk_width=chunk_width)
-    version = F.col("_effective") - F.col("_created_at") + 1
-    return log.withColumn("version", F.when(effective, version).cast("bigint")).drop("_last_set", "_effective", "_created_at")
+    return log.select(*changes.columns, "_src", "_ups", "result", F.when(effective, version).alias("version"))
 
 
 def _replaces(col_result: Column, action: Column) -> Column:
