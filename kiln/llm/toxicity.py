@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kiln.llm.quality import labelled_sample
-from kiln.llm.tables import whole_text
+from kiln.llm.tables import stored, whole_text
 
 #: Words, and the marks and line feeds that end a sentence.
 PART = re.compile(r"\w+|[.!?\n]")
@@ -24,6 +24,66 @@ def word_features(word: str) -> list[str]:
     return [word, *(f"{word[:n]}~" for n in (4, 5) if len(word) > n)]
 
 
+def telling_features(labelled: DataFrame, most: int) -> list[str]:
+    """The ``most`` features of ``text, label`` that occur in toxic documents most above chance, by 3 standard deviations
+    at least.
+    """
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = {0: Counter(), 1: Counter()}
+        for batch in batches:
+            for text, label in zip(batch["text"], batch["label"]):
+                words = set(PART.findall(text.lower())).difference(ENDS)
+                counts[label].update({f for word in words for f in word_features(word)})
+        for label, found in counts.items():
+            yield pd.DataFrame({"feature": list(found), "label": label, "docs": list(found.values())})
+
+    counted = labelled.mapInPandas(count, "feature string, label int, docs long")
+    n, toxic = F.sum("docs"), F.sum(F.col("docs") * F.col("label"))
+    share = labelled.agg(F.avg("label")).first()[0]
+    above = (toxic - n * share) / F.sqrt(n * share * (1 - share))
+    best = counted.groupBy("feature").agg(above.alias("above")).filter("above >= 3")
+    return [row["feature"] for row in best.orderBy(F.desc("above"), "feature").limit(most).collect()]
+
+
+def sentence_features(labelled: DataFrame, features: list[str]) -> DataFrame:
+    """Every document of ``text, label`` as its different sentences with any of the ``features``.
+
+    ``used`` lists the places of the features, sentence after sentence, ``sizes`` how many are each sentence's, and
+    ``times`` how often it occurs, so that a text of any length takes little room.
+    """
+    places = {feature: i for i, feature in enumerate(features)}
+
+    def found(text: str) -> Counter:
+        sentences, own = Counter(), []
+        for part in (*PART.findall(text.lower()), "."):
+            if part not in ENDS:
+                own += [places[f] for f in word_features(part) if f in places]
+            elif own:
+                sentences[tuple(sorted(own))] += 1
+                own = []
+        return sentences
+
+    def each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = [sorted(found(text).items()) for text in batch["text"]]
+            yield pd.DataFrame({
+                "label": batch["label"], "used": [[i for own, _ in row for i in own] for row in rows],
+                "sizes": [[len(own) for own, _ in row] for row in rows], "times": [[n for _, n in row] for row in rows],
+            })
+
+    return labelled.mapInPandas(each, "label int, used array<int>, sizes array<int>, times array<int>")
+
+
+def fit_sentences(labelled: DataFrame, features: int = 2000) -> SentenceModel | None:
+    """The model learned from the whole texts of ``text, label`` (0 or 1); None unless both labels occur."""
+    if labelled.select("label").distinct().count() < 2:
+        return None
+    best = telling_features(labelled, features)
+    docs = sentence_features(labelled, best).orderBy("label", "used", "sizes", "times").toPandas()
+    return SentenceModel().fit(best, docs)
+
+
 class SentenceModel:
     """Multiple-instance learning: a document is toxic if any of its sentences is.
 
@@ -32,57 +92,35 @@ class SentenceModel:
     weighed words say nothing and count once for the document, so a text is not toxic for being long.
     """
 
-    def __init__(self, features: int = 2000, steps: int = 300, rate: float = 0.1, decay: float = 1e-4):
-        self.features, self.steps, self.rate, self.decay = features, steps, rate, decay
+    def __init__(self, steps: int = 300, rate: float = 0.1, decay: float = 1e-4):
+        self.steps, self.rate, self.decay = steps, rate, decay
         self.bias = -9.0
         self.weights: dict[str, float] = {}
         self.known: dict[str, float] = {}
 
-    def _places(self, texts: list[str], labels: np.ndarray) -> dict[str, int]:
-        """The features that occur in toxic documents most above chance, by standard deviations (3 at least)."""
-        counts = {0: Counter(), 1: Counter()}
-        for text, label in zip(texts, labels.tolist()):
-            words = set(PART.findall(text.lower())).difference(ENDS)
-            counts[label].update({f for word in words for f in word_features(word)})
-        share, above = labels.mean(), {}
-        for feature, toxic in counts[1].items():
-            n = toxic + counts[0][feature]
-            above[feature] = (toxic - n * share) / np.sqrt(n * share * (1 - share))
-        best = sorted((f for f, x in above.items() if x >= 3), key=lambda f: (-above[f], f))[: self.features]
-        return {feature: i for i, feature in enumerate(best)}
-
-    def fit(self, texts: list[str], labels: np.ndarray) -> SentenceModel:
-        """Learn from whole texts, among which both labels occur."""
-        places = self._places(texts, labels)
+    def fit(self, features: list[str], docs: pd.DataFrame) -> SentenceModel:
+        """Learn the weights of ``features`` from labelled documents as ``sentence_features`` gives them."""
+        n, labels = len(docs), docs["label"].to_numpy()
         # The first instance of each document is the bias alone; then come its sentences with weighed words.
-        used, sentences, owners = [], [], list(range(len(texts)))
-        for doc, text in enumerate(texts):
-            fresh = True
-            for part in PART.findall(text.lower()):
-                if part in ENDS:
-                    fresh = True
-                elif found := [places[f] for f in word_features(part) if f in places]:
-                    if fresh:
-                        owners.append(doc)
-                        fresh = False
-                    used += found
-                    sentences += [len(owners) - 1] * len(found)
-        used, sentences, owners = (np.array(x, np.int64) for x in (used, sentences, owners))
-        w = np.zeros(len(places) + 1)
+        used, sizes, times = (np.concatenate([np.zeros(0, np.int64), *docs[c]]).astype(np.int64) for c in ("used", "sizes", "times"))
+        owners = np.concatenate([np.arange(n), np.repeat(np.arange(n), docs["sizes"].map(len))])
+        sentences = np.repeat(n + np.arange(len(sizes)), sizes)
+        times = np.concatenate([np.ones(n, np.int64), times])
+        w = np.zeros(len(features) + 1)
         w[-1] = self.bias
         moment, square = np.zeros_like(w), np.zeros_like(w)
         for step in range(1, self.steps + 1):
             z = np.clip(w[-1] + np.bincount(sentences, w[used], len(owners)), -30, 30)
             # The chance that no sentence is toxic is exp(-total).
-            total = np.clip(np.bincount(owners, np.logaddexp(0, z), len(texts)), 1e-6, 30)
-            slope = np.where(labels == 1, -1 / np.expm1(total), 1.0) / len(texts)
-            back = slope[owners] / (1 + np.exp(-z))
-            gradient = np.append(np.bincount(used, back[sentences], len(places)), back.sum())
+            total = np.clip(np.bincount(owners, times * np.logaddexp(0, z), n), 1e-6, 30)
+            slope = np.where(labels == 1, -1 / np.expm1(total), 1.0) / n
+            back = slope[owners] * times / (1 + np.exp(-z))
+            gradient = np.append(np.bincount(used, back[sentences], len(features)), back.sum())
             gradient[:-1] += self.decay * w[:-1]
             moment = 0.9 * moment + 0.1 * gradient
             square = 0.999 * square + 0.001 * gradient**2
             w -= self.rate * (moment / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
-        self.bias, self.weights = float(w[-1]), {f: float(w[i]) for f, i in places.items()}
+        self.bias, self.weights = float(w[-1]), dict(zip(features, w[:-1].tolist()))
         return self
 
     def _weight(self, word: str) -> float:
@@ -112,19 +150,16 @@ def offending_sentences(text: str, found: list[tuple[float, int]]) -> list[dict]
     return [{"sentence": sentences[i].strip(), "score": p} for p, i in found]
 
 
-def toxicity_score(docs: DataFrame, labels: DataFrame, rows: int = 12_000, max_chars: int = 20_000) -> Column:
+def toxicity_score(docs: DataFrame, labels: DataFrame, rows: int = 12_000) -> Column:
     """A column that scores the ``text`` of a table: a struct of score and offending.
 
     ``score`` is the probability that the document's ``toxic`` label is 1, ``offending`` lists its toxic sentences.
-    The model learns from at most ``rows`` labelled documents of ``docs`` with texts of up to ``max_chars``; whole
-    texts of any length are scored.  NULL and empty texts get the score of a text without words.  Without labelled
-    documents of both kinds every score is 0 and no sentence is listed.
+    The model learns from the whole texts of at most ``rows`` labelled documents of ``docs``.  NULL and empty texts get
+    the score of a text without words.  Without labelled documents of both kinds every score is 0 and no sentence is
+    listed.
     """
-    short = docs.filter(F.length(whole_text()) <= max_chars)
-    known = labelled_sample(short, labels, "toxic", rows).toPandas().sort_values(
-        ["text", "label"], ignore_index=True
-    )
-    model = SentenceModel().fit(known["text"].tolist(), known["label"].to_numpy()) if known["label"].nunique() == 2 else None
+    known = labelled_sample(docs, labels, "toxic", rows).select("text", F.col("label").cast("int").alias("label"))
+    model = fit_sentences(stored(known, "labelled"))
 
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:

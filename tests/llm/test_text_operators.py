@@ -214,7 +214,7 @@ def test_network_learns_and_is_calibrated():
     assert abs(p.mean() - y[3000:].mean()) < 0.05
 
 
-def test_toxicity_finds_the_sentence():
+def test_toxicity_finds_the_sentence(spark):
     # Made-up sentences; "grumble" stands for the offence.
     rng = random.Random(2)
     calm = ["The sky is blue today.", "We walked home!", "Is it late?", "Rivers run down to the sea.", "Bread is baked early."]
@@ -225,9 +225,22 @@ def test_toxicity_finds_the_sentence():
         if labels[-1]:
             parts.insert(rng.randrange(len(parts) + 1), f"You are a grumbl{rng.choice(['e', 'er', 'ing'])}.")
         texts.append(" ".join(parts))
-    model = toxicity.SentenceModel().fit(texts[:300], np.array(labels[:300]).astype(int))
+    # Long documents teach as much as short ones.
+    texts[0] = "Bread is baked early. " * 20_000 + "You are a grumbler."
+    labelled = spark.createDataFrame([(t, int(y)) for t, y in zip(texts[:300], labels)], "text string, label int")
+    model = toxicity.fit_sentences(labelled)
     assert all((model.score(t)[0] >= 0.3) == y for t, y in zip(texts[300:], labels[300:]))
     text = "We walked home! You are a grumbler. " + "The sky is blue today. " * 500
     score, found = model.score(text)
     assert score > 0.5 and [s["sentence"] for s in toxicity.offending_sentences(text, found)] == ["You are a grumbler."]
     assert model.score("The sky is blue today. " * 5000)[0] < 0.3 and model.score("")[0] < 0.3
+
+
+def test_toxicity_sentences_of_long_texts(spark):
+    # Made-up words stand for features.
+    rows = [("bad sky. BAD sky! ok\nbad bad", 1), ("bad sky. " * 30_000, 1), ("", 0), ("sky", 0)]
+    found = toxicity.sentence_features(spark.createDataFrame(rows, "text string, label int"), ["bad", "ok"]).collect()
+    assert [(r.label, r.used, r.sizes, r.times) for r in found] == [
+        (1, [0, 0, 0, 1], [1, 2, 1], [2, 1, 1]), (1, [0], [1], [30_000]), (0, [], [], []), (0, [], [], [])
+    ]
+    assert toxicity.fit_sentences(spark.createDataFrame(rows[:2], "text string, label int")) is None
