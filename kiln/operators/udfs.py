@@ -8,9 +8,10 @@ from itertools import groupby
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf, udtf
+from pyspark.sql.functions import arrow_udtf, pandas_udf
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -54,19 +55,23 @@ def register_udf(spark: SparkSession, name: str, fn) -> None:
     spark.udf.register(name, fn)
 
 
-@udtf(returnType="line_no bigint, field_no int, field string")
+@arrow_udtf(returnType="line_no bigint, field_no int, field string")
 class SplitFields:
-    """One row per tab-separated field; trailing empty fields dropped, an empty line gives one empty field."""
+    """Tables ``line_no, line`` to one row per tab-separated field, a batch of lines at a time.
 
-    def eval(self, line_no: int, line: str):
-        if line is None:
-            return
-        if line == "":
-            yield line_no, 1, ""
-            return
-        fields = line.rstrip("\t").split("\t") if line.rstrip("\t") else []
-        for i, field in enumerate(fields, start=1):
-            yield line_no, i, field
+    Trailing empty fields are dropped, but an empty line gives one empty field.  A NULL line gives none.
+    """
+
+    def eval(self, lines: pa.RecordBatch) -> Iterator[pa.Table]:
+        numbers, text = lines.columns
+        trimmed = pc.utf8_rtrim(text, characters="\t")
+        some = pc.fill_null(pc.or_(pc.equal(text, ""), pc.not_equal(trimmed, "")), False)
+        fields = pc.split_pattern(trimmed.filter(some), "\t")
+        line = pc.list_parent_indices(fields)
+        first = pc.take(fields.offsets, line).to_numpy(zero_copy_only=False)
+        field_no = pa.array(np.arange(1, len(line) + 1) - first, pa.int32())
+        columns = [numbers.filter(some).take(line), field_no, pc.list_flatten(fields)]
+        yield pa.table(columns, ["line_no", "field_no", "field"])
 
 
 def apply_udaf(
@@ -126,9 +131,10 @@ def _record_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
 
-def apply_udtf(spark: SparkSession, df: DataFrame, name: str, table_function, args: Sequence[str]) -> DataFrame:
-    """Run a user's one-row-to-many table function over each row (a lateral join), registered as ``name``."""
+def apply_udtf(spark: SparkSession, df: DataFrame, name: str, table_function) -> DataFrame:
+    """Run a user's Arrow table function over ``df``, a batch of rows at a time in each partition.
+
+    It stays registered as ``name``, to be called from SQL as ``SELECT * FROM name(TABLE(...))``.
+    """
     spark.udtf.register(name, table_function)
-    view = f"udtf_input_{name}"
-    df.createOrReplaceTempView(view)
-    return spark.sql(f"SELECT t.* FROM {view}, LATERAL {name}({', '.join(args)}) t")
+    return spark.sql(f"SELECT * FROM {name}(TABLE(SELECT * FROM {{rows}}))", rows=df)

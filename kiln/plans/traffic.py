@@ -154,8 +154,8 @@ def split_fields_udtf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each log line to one row per tab-separated field, by a user table function callable from SQL."""
     from kiln.operators.udfs import SplitFields, apply_udtf
 
-    lines = load_table(spark, data_dir, "flow_log")
-    return apply_udtf(spark, lines, "split_fields", SplitFields, ["line_no", "line"])
+    lines = load_table(spark, data_dir, "flow_log").select("line_no", "line")
+    return apply_udtf(spark, lines, "split_fields", SplitFields)
 
 
 TRAFFIC_TOTALS_SQL = r"""

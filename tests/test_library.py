@@ -371,3 +371,16 @@ def test_whole_files_include_empty_ones(spark, tmp_path):
         rows = {r.path.removeprefix(f"file:{tmp_path}/in/"): r for r in read_whole_files(spark, str(tmp_path / "in"), glob).collect()}
         assert len(rows) == names and bytes(rows["a b+c/é%20.txt"].content) == b"" and bytes(rows["full.txt"].content) == b"x\n"
         assert abs(rows["full.txt"].modified - rows["a b+c/é%20.txt"].modified).total_seconds() < 60
+
+
+def test_fields_of_many_lines(spark):
+    from kiln.operators.udfs import SplitFields, apply_udtf
+
+    # More lines in one partition than a batch holds, then the odd ones.
+    odd = [("\t\t", []), ("", [""]), (None, []), ("\ta\t\tb\t", ["", "a", "", "b"]), ("漢\t é", ["漢", " é"])]
+    lines = [f"x{i}\ty" for i in range(25_000)] + [line for line, _ in odd]
+    df = spark.createDataFrame(list(enumerate(lines)), "line_no long, line string").coalesce(1)
+    found = apply_udtf(spark, df, "fields_of_lines", SplitFields).filter("line_no >= 24999").orderBy("line_no", "field_no")
+    wanted = [(24_999, 1, "x24999"), (24_999, 2, "y")]
+    wanted += [(25_000 + i, n, f) for i, (_, fields) in enumerate(odd) for n, f in enumerate(fields, 1)]
+    assert [tuple(r) for r in found.collect()] == wanted
