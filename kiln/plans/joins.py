@@ -51,29 +51,32 @@ def reduce_side_join(spark: SparkSession, data_dir: str) -> DataFrame:
     joined = shuffle_lookup_join(facts, latest_products(products), "pid", default="")
     joined = joined.select("id", "pid", F.coalesce("pname", F.lit("")).alias("pname"), "amount")
     written = write_delimited(joined, scratch_path(spark, "reduce-join"))
-    return joined_lines(spark, written, ["id", "pid", "pname", "amount"], null_name=False)
+    return joined_lines(spark, written, ["id", "pid", "pname", "amount"])
 
 
 def map_side_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Facts left-joined to product names against a broadcast product list; a missing product gives NULL."""
+    """Facts left-joined to product names against a broadcast product list; a missing product gives NULL.
+
+    The rows are also written as text lines, where NULL and a product named ``null`` look alike.
+    """
     facts, products = facts_and_products(load_table(spark, data_dir, "join_files"))
     joined = broadcast_lookup_join(facts, latest_products(products), "pid").select("id", "pname", "amount")
-    written = write_delimited(joined, scratch_path(spark, "map-join"), null_text="null")
-    return joined_lines(spark, written, ["id", "pname", "amount"])
+    write_delimited(joined, scratch_path(spark, "map-join"), null_text="null")
+    return joined
 
 
-def joined_lines(spark: SparkSession, path: str, cols: list[str], null_name: bool = True) -> DataFrame:
+def joined_lines(spark: SparkSession, path: str, cols: list[str]) -> DataFrame:
     """Read tab-separated join output, whose name column may itself hold tabs.
 
     The amount is read from the end of the line and the name is what lies between it and the first columns.  The text
-    ``null`` is NULL; in a name only with ``null_name``.
+    ``null`` is NULL, except as a name.
     """
     parts = F.split(F.col("value"), "\t", -1)
     lead = len(cols) - 2
     name = F.concat_ws("\t", F.slice(parts, lead + 1, F.size(parts) - lead - 1))
     fields = {c: F.nullif(parts.getItem(i), F.lit("null")) for i, c in enumerate(cols[:lead])}
     fields["id"] = fields["id"].cast("bigint")
-    fields["pname"] = F.nullif(name, F.lit("null")) if null_name else name
+    fields["pname"] = name
     fields["amount"] = F.nullif(F.element_at(parts, -1), F.lit("null")).cast("int")
     return spark.read.text(path).select(*[fields[c].alias(c) for c in cols])
 

@@ -22,7 +22,8 @@ def test_product_names_with_tabs_and_null_text(spark, tmp_path):
     lines = [("order1", 1, "1\t01\t5"), ("order1", 2, "2\t02\t6"), ("pd_a", 1, "01\tred\tpen"), ("pd_a", 2, "02\tnull")]
     spark.createDataFrame(lines, "file_name string, line_no long, line string").write.parquet(f"{tmp_path}/join_files.parquet")
     assert sorted(r.pname for r in reduce_side_join(spark, str(tmp_path)).collect()) == ["null", "red\tpen"]
-    assert {r.id: r.pname for r in map_side_join(spark, str(tmp_path)).collect()}[1] == "red\tpen"
+    assert {r.id: r.pname for r in map_side_join(spark, str(tmp_path)).collect()} == {1: "red\tpen", 2: "null"}
+    assert map_side_join(spark, str(tmp_path)).dtypes == [("id", "bigint"), ("pname", "string"), ("amount", "int")]
 
 
 def test_unknown_code_fails_without_its_column(spark):
