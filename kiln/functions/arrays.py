@@ -34,12 +34,10 @@ def scan_left(arr, zero: Column, fn: Callable[[Column, Column], Column]) -> Colu
 def zip_shortest(a, b, left: str = "a", right: str = "b") -> Column:
     """Pairs ``struct(left, right)`` of corresponding elements, stopping at the shorter list."""
     a, b = _col(a), _col(b)
-    n = F.least(F.size(a), F.size(b))
-    pairs = F.transform(
-        F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
-        lambda i: F.struct(F.try_element_at(a, i).alias(left), F.try_element_at(b, i).alias(right)),
-    )
-    return F.slice(pairs, 1, F.greatest(n, F.lit(0)))
+    n = F.greatest(F.least(F.size(a), F.size(b)), F.lit(0))
+    # Both lists are cut once; looking elements up by place would build a computed list again for each of them.
+    a, b = (F.slice(F.coalesce(c, F.array()), 1, n) for c in (a, b))
+    return F.zip_with(a, b, lambda x, y: F.struct(x.alias(left), y.alias(right)))
 
 
 def consecutive_pairs(arr, left: str = "a", right: str = "b") -> Column:

@@ -47,6 +47,14 @@ def test_folds_and_scans(spark):
     assert row.none == []
 
 
+def test_computed_lists_are_zipped_once(spark):
+    # A Python function cannot run once per element here, so the list it returns must be built before the zip.
+    upto = F.udf(lambda n: list(range(n)), "array<int>")
+    df = spark.createDataFrame([(0,), (1,), (4,)], "n int")
+    got = {r.n: [tuple(p) for p in r.p] for r in df.select("n", arrays.consecutive_pairs(upto("n")).alias("p")).collect()}
+    assert got == {0: [], 1: [], 4: [(0, 1), (1, 2), (2, 3)]}
+
+
 def test_collect_typed_and_transform(spark):
     df = spark.createDataFrame([('[1,2,3,4,"HELLO",true,2.5]',)], "j string")
     row = df.select(
