@@ -203,6 +203,18 @@ def test_file_lines_stream(spark, dirs):
     assert got == [("/b.txt", 1, "x"), ("/b.txt", 2, "y"), ("/sub/a.txt", 1, "one"), ("/sub/a.txt", 2, "two")]
 
 
+def test_file_lines_batches_are_bounded_by_bytes(spark, dirs):
+    root = local_path(f"{dirs}/in")
+    os.makedirs(root, exist_ok=True)
+    for i in range(150):
+        with open(os.path.join(root, f"{i}.txt"), "wb") as fh:
+            fh.write(b"0123456789\n")
+    jobs.file_lines(stream_file_lines(spark, f"{dirs}/in", max_bytes=1100), f"{dirs}/out", f"{dirs}/ck")
+    assert spark.read.parquet(f"{dirs}/out").count() == 150
+    # 1,650 bytes in files of 11 bytes.
+    assert len([f for f in os.listdir(local_path(f"{dirs}/ck/commits")) if f.isdigit()]) == 2
+
+
 def test_retried_batch_counts_once(spark, dirs):
     from kiln.streaming.sinks import batch_folder_sink
 
