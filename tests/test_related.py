@@ -69,6 +69,24 @@ def test_documents_of_common_terms_take_part(spark):
     check_related(found.collect(), similarities(texts))
 
 
+def test_copies_rank_by_id_in_blocks_of_any_size(spark):
+    # Made-up texts, each twelve times over.  A term leads to eight documents, so common terms alone would miss most copies.
+    rng = random.Random(7)
+    kinds = [Counter(rng.choices([f"w{i}" for i in range(300)], k=40)) for _ in range(30)]
+    texts = {f"{chr(97 + copy)}-{j}": counts for j, counts in enumerate(kinds) for copy in range(12)}
+    rows = [(doc, t, n) for doc, counts in texts.items() for t, n in counts.items()]
+    terms = spark.createDataFrame(rows, "doc_id string, term string, tf long").repartition(7)
+    want = {
+        (doc, rank, other)
+        for doc in texts
+        for rank, other in enumerate([o for o in sorted(texts) if o != doc and o[1:] == doc[1:]][:5], 1)
+    }
+    for block_docs in (11, 2048):
+        found = related_documents(terms, len(texts), per_term=8, block_docs=block_docs).collect()
+        assert {(r.doc_id, r["rank"], r.related_id) for r in found} == want
+        check_related(found, similarities(texts))
+
+
 @pytest.mark.parametrize("name", ["sf0.01", "odd"])
 def test_bought_together(spark, data_root, name):
     folder = os.path.join(data_root, name)
