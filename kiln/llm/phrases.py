@@ -1,8 +1,8 @@
 """Phrases whose words stand together more often than chance would have it, over all texts of each language.
 
-Texts are turned into numbers first: the words that can be part of a phrase are numbered by frequency.  Phrases are
-then counted one length after the other.  A phrase is the pair of its beginning, numbered by frequency in turn, and its
-last word, so the same way of counting pairs serves every length.
+Most phrases are rare, and only frequent ones matter.  So the phrases of each length are first counted by a hash, in a
+table with far fewer places than there are phrases: those of a place that stays below the threshold are all rare.  What
+is left is then counted exactly, by its text.  The texts themselves are never shuffled.
 """
 
 from __future__ import annotations
@@ -12,13 +12,14 @@ from itertools import count as counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kiln.llm.hashes import STEP, mixed
 from kiln.llm.tables import stored, whole_text
-from kiln.operators.ordering import top_n_per_group, with_position
+from kiln.operators.ordering import top_n_per_group
 
 #: Marks the end of a piece of text; no UTF-8 text holds this byte.
 END = b"\xff"
@@ -28,8 +29,10 @@ LETTERS = bytes.maketrans(UPPER + PIECE_ENDS, UPPER.lower() + END * len(PIECE_EN
 
 #: Edge of a tile of pair counts, as a power of two, and the tiles along each side that may be counted by address.
 TILE_BITS, TILES = 10, 64
-FILTER_BITS = 1 << 25
-PART_WORDS = 1 << 18
+#: Words of a block that are handled at once.
+PART_WORDS = 1 << 20
+#: Places of a table of counts, as powers of two: the fewest, the most, and how many of them are sent as one row.
+LEAST_BITS, MOST_BITS, RANGE_BITS = 24, 27, 16
 
 
 class Numbers(dict):
@@ -131,113 +134,132 @@ def pair_numbers(left: np.ndarray, right: np.ndarray, ranked: bool = True) -> tu
     return rank[numbers], counts[order], examples[order]
 
 
-def _packed(words: np.ndarray, starts: np.ndarray, length: int) -> list[np.ndarray]:
-    """The phrases at ``starts`` as numbers of two words each."""
-    last = np.zeros(len(starts), np.int64)
-    return [
-        words[starts + i] << 32 | (words[starts + i + 1] if i + 1 < length else last) for i in range(0, length, 2)
-    ]
+def table_bits(words: int) -> int:
+    """The size of the tables of counts for so many words, as a power of two.
 
-
-def _filter_places(parts: list[np.ndarray]) -> np.ndarray:
-    """The bit of the filter that stands for each phrase."""
-    hashes = np.zeros(len(parts[0]), np.uint64)
-    for part in parts:
-        hashes = mixed(hashes + part.view(np.uint64) * STEP + STEP)
-    return (hashes % np.uint64(FILTER_BITS)).astype(np.int64)
+    About 16 words share a place, up to the largest table.  Beyond that more rare phrases are counted in vain.
+    """
+    return min(max((words >> 4).bit_length(), LEAST_BITS), MOST_BITS)
 
 
-def phrase_filter(phrases: DataFrame) -> np.ndarray:
-    """``FILTER_BITS`` bits in which those of all ``phrases`` are set; others may be too.
+def likely_phrases(
+    words: np.ndarray, hashes: np.ndarray, tables: list[np.ndarray], bits: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Where phrases begin that may be frequent, and the place of each in the table of its length.
 
-    Its size is fixed.  The more phrases there are, the more others pass and are counted in vain.
+    Comes once for each length from one word on, one length further than there are ``tables``.  These hold a bit for
+    each place that is frequent.  A phrase is as rare as its beginning and its end at least, so both must be likely.
     """
-    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    starts = np.flatnonzero(words >= 0)
+    value = mixed(hashes[words[starts]])
+    for length in range(1, len(tables) + 2):
+        place = (value >> np.uint64(64 - bits)).astype(np.int64)
+        yield starts, place
+        if length > len(tables):
+            return
+        passed = tables[length - 1][place >> 3] >> (place & 7) & 1 == 1
+        likely = np.zeros(len(words) + 1, bool)
+        likely[starts[passed]] = True
+        passed &= likely[starts + 1]
+        starts = starts[passed]
+        # The end of a longer phrase is likely, so its last word is no end of a piece.
+        value = mixed(value[passed] * STEP + hashes[words[starts + length]])
+
+
+def _parts(places: pa.Scalar, overlap: int) -> Iterator[np.ndarray]:
+    """Some words of a block at a time, followed by those of phrases that begin among them."""
+    words = np.frombuffer(places.as_buffer(), np.int32)
+    for at in range(0, len(words), PART_WORDS):
+        yield words[at : at + PART_WORDS + overlap].astype(np.int64)
+
+
+def frequent_places(hashed: DataFrame, tables: list[np.ndarray], bits: int, least: int) -> np.ndarray:
+    """The table of the next length: a bit for each place on which ``least`` phrases or more fall, repeats included."""
+    kind = np.min_scalar_type(least)
+    size = 1 << RANGE_BITS
+
+    def added(table: np.ndarray, more: np.ndarray) -> np.ndarray:
+        # Counts stop at the threshold, which keeps them small and tells as much.
+        return np.minimum(table.astype(np.int64) + more, least).astype(kind)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.zeros(1 << bits, kind)
+        for batch in batches:
+            for places, hashes in zip(batch["places"], batch["hashes"]):
+                hashes = hashes.values.to_numpy().view(np.uint64)
+                for words in _parts(places, len(tables)):
+                    *_, (starts, place) = likely_phrases(words, hashes, tables, bits)
+                    found, n = np.unique(place[starts < PART_WORDS], return_counts=True)
+                    table[found] = added(table[found], n)
+        for number, counts in enumerate(table.reshape(-1, size)):
+            if counts.any():
+                packed = pa.compress(counts.tobytes(), "zstd", asbytes=True)
+                yield pa.RecordBatch.from_arrays([pa.array([number]), pa.array([packed], pa.binary())], ["range", "counts"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ranges: dict[int, np.ndarray] = {}
         for batch in batches:
-            if batch.num_rows:
-                parts = batch["parts"].flatten().to_numpy().reshape(batch.num_rows, -1)
-                found = _filter_places([np.ascontiguousarray(p) for p in parts.T])
-                yield pa.RecordBatch.from_arrays([pa.array(found + 1)], ["place"])
-
-    set_bits = F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits")
-    found = phrases.select("parts").mapInArrow(places, "place long")
-    bits = np.zeros((FILTER_BITS >> 15, 1 << 12), np.uint8)
-    for row in found.groupBy(F.bitmap_bucket_number("place").alias("bucket")).agg(set_bits).collect():
-        bits[row["bucket"] - 1] = np.frombuffer(row["bits"], np.uint8)
-    return bits.ravel()
-
-
-def phrase_counts(words: np.ndarray, length: int, likely: np.ndarray | None) -> tuple[list[np.ndarray], np.ndarray]:
-    """The phrases of ``length`` words within one block and their counts, given the filter of those one word shorter."""
-    starts = np.arange(max(len(words) - length + 1, 0))
-    known = words >= 0
-    for i in range(length):
-        starts = starts[known[starts + i]]
-    if likely is not None:
-        # A phrase is as rare as its beginning and its end at least.
-        for i in (0, 1):
-            place = _filter_places(_packed(words, starts + i, length - 1))
-            starts = starts[likely[place >> 3] >> (place & 7) & 1 == 1]
+            for number, packed in zip(batch["range"].to_pylist(), batch["counts"]):
+                counts = np.frombuffer(pa.decompress(packed.as_buffer(), size * kind.itemsize, "zstd"), kind)
+                ranges[number] = added(ranges[number], counts) if number in ranges else counts
+        for number, counts in ranges.items():
+            frequent = np.packbits(counts >= least, bitorder="little").tobytes()
+            yield pa.RecordBatch.from_arrays([pa.array([number]), pa.array([frequent], pa.binary())], ["range", "frequent"])
+
+    counted = hashed.select("places", "hashes").mapInArrow(count, "range long, counts binary")
+    table = np.zeros((1 << bits - RANGE_BITS, size >> 3), np.uint8)
+    for row in counted.repartition("range").mapInArrow(add, "range long, frequent binary").collect():
+        table[row["range"]] = np.frombuffer(row["frequent"], np.uint8)
+    return table.ravel()
+
+
+def _distinct(words: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """One start of each phrase of ``length`` words, and how many of the ``starts`` have it."""
     numbers = words[starts]
-    counts, examples = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    if length == 1:
+        _, examples, counts = np.unique(numbers, return_index=True, return_counts=True)
     for i in range(1, length):
         numbers, counts, examples = pair_numbers(numbers, words[starts + i], ranked=i + 1 < length)
-    return _packed(words, starts[examples], length), counts
-
-
-def frequent_phrases(ranked: DataFrame, length: int, least: int, likely: np.ndarray | None) -> DataFrame:
-    """``parts, n`` of the phrases of ``length`` words that occur at least ``least`` times in all blocks together."""
-    parts = [f"part{i}" for i in range((length + 1) // 2)]
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for places in batch["words"]:
-                words = np.frombuffer(places.as_buffer(), np.int32)
-                # Some words at a time bound the memory; each phrase begins in one of the parts.
-                for at in range(0, len(words), PART_WORDS):
-                    part = words[at : at + PART_WORDS + length - 1].astype(np.int64)
-                    found, counts = phrase_counts(part, length, likely)
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in (*found, counts)], [*parts, "n"])
-
-    counted = ranked.select("words").mapInArrow(count, ", ".join(f"{c} long" for c in [*parts, "n"]))
-    total = counted.groupBy(*parts).agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
-    return stored(total.select(F.array(*parts).alias("parts"), "n"), f"phrases-{length}")
+    return starts[examples], counts
 
 
-def numbered_words(blocks: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
-    """The words that occur ``least`` times in all, numbered by frequency, and the blocks written in these numbers.
+def phrase_counts(blocks: DataFrame, longest: int, least: int, bits: int = LEAST_BITS) -> DataFrame:
+    """``lang, phrase, size, n``: the phrases of up to ``longest`` words with their counts in parts of the ``blocks``.
 
-    The words come as lang, word, a (their count) and number; the blocks as ``words``, 32-bit integers with one -1 for
-    every run of rare words and ends of pieces.
+    All phrases that occur ``least`` times in all blocks are there, and few others.
     """
-    vocabulary = blocks.select("block", F.posexplode("vocabulary").alias("place", "word")).select("block", "place", "word.*")
-    totals = vocabulary.groupBy("lang", "word").agg(F.sum("n").alias("a")).filter(F.col("a") >= least)
-    numbered = with_position(totals, [F.col("a").desc(), "lang", "word"], "number")
-    frequent = stored(numbered.select("lang", "word", "a", (F.col("number") - 1).alias("number")), "frequent-words")
-    # A word takes one row per block, however often it occurs there.
-    own = vocabulary.drop("n").join(frequent.drop("a"), ["lang", "word"]).groupBy("block").agg(
-        F.collect_list("place").alias("own"), F.collect_list("number").alias("number")
-    )
+    word_hashes = F.transform("vocabulary", lambda w: F.xxhash64(w["lang"], w["word"]))
+    hashed = blocks.select("places", "vocabulary", word_hashes.alias("hashes"))
+    tables: list[np.ndarray] = []
+    for _ in range(longest):
+        tables.append(frequent_places(hashed, tables, bits, least))
 
-    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in range(batch.num_rows):
-                places = np.frombuffer(batch["places"][row].as_buffer(), np.int32)
-                number = np.full(places.max(initial=0) + 2, -1, np.int32)
-                number[batch["own"][row].values.to_numpy()] = batch["number"][row].values.to_numpy()
-                # Place -1 is the last element, which stays -1.
-                words = number[places]
-                apart = np.concatenate([[True], (words[1:] >= 0) | (words[:-1] >= 0)])
-                yield pa.RecordBatch.from_arrays([pa.array([words[apart].tobytes()], pa.binary())], ["words"])
-
-    ranked = blocks.select("block", "places").join(own, "block").select("places", "own", "number").mapInArrow(rank, "words binary")
-    return frequent, stored(ranked, "ranked-words", "zstd")
-
-
-def _slices(ids: str, shortest: int) -> Column:
+            for places, hashes, vocabulary in zip(batch["places"], batch["hashes"], batch["vocabulary"]):
+                hashes = hashes.values.to_numpy().view(np.uint64)
+                langs, spelled = (vocabulary.values.field(name) for name in ("lang", "word"))
+                for words in _parts(places, longest - 1):
+                    for length, (starts, place) in enumerate(likely_phrases(words, hashes, tables[:-1], bits), 1):
+                        frequent = tables[length - 1][place >> 3] >> (place & 7) & 1 == 1
+                        starts = starts[frequent & (starts < PART_WORDS)]
+                        if not len(starts):
+                            continue
+                        starts, counts = _distinct(words, starts, length)
+                        parts = [spelled.take(pa.array(words[starts + i])) for i in range(length)]
+                        phrases = pc.binary_join_element_wise(*parts, " ") if length > 1 else parts[0]
+                        sizes = pa.array(np.full(len(starts), length, np.int32))
+                        yield pa.RecordBatch.from_arrays(
+                            [langs.take(pa.array(words[starts])), phrases, sizes, pa.array(counts)], ["lang", "phrase", "size", "n"]
+                        )
+
+    return hashed.mapInArrow(count, "lang string, phrase string, size int, n long")
+
+
+def _slices(words: str, shortest: int) -> Column:
     """All contiguous parts of an array that are shorter than it."""
-    return F.expr(f"""flatten(transform(sequence({shortest}, size({ids}) - 1),
-                      s -> transform(sequence(1, size({ids}) - s + 1), i -> slice({ids}, i, s))))""")
+    return F.expr(f"""flatten(transform(sequence({shortest}, size({words}) - 1),
+                      s -> transform(sequence(1, size({words}) - s + 1), i -> slice({words}, i, s))))""")
 
 
 def collocations(
@@ -252,40 +274,24 @@ def collocations(
     NULL texts are empty, and a NULL language is ``und``.
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), whole_text().alias("text"))
-    blocks = stored(word_blocks(texts), "word-blocks", "zstd")
+    blocks = stored(word_blocks(texts), "word-blocks", "zstd", rows_at_once=1)
     words = blocks.select(F.inline("vocabulary"))
     sizes = stored(words.groupBy("lang").agg(F.sum("n").alias("n")), "words-by-language")
-    frequent, ranked = numbered_words(blocks, least)
-
-    counted = [frequent.select(F.array("number").alias("ids"), "a")]
-    likely = None
-    for length in range(2, longest + 1):
-        phrases = frequent_phrases(ranked, length, least, likely)
-        two = F.transform("parts", lambda p: F.array(F.shiftright(p, 32), p.bitwiseAND(F.lit((1 << 32) - 1))))
-        counted.append(phrases.select(F.slice(F.flatten(two), 1, length).alias("ids"), F.col("n").alias("a")))
-        if length < longest:
-            likely = phrase_filter(phrases)
-    known = counted[0]
-    for more in counted[1:]:
-        known = known.unionAll(more)
-    known = stored(known, "phrases")
-
-    longer = known.filter("size(ids) > 2").select(F.explode(_slices("ids", 2)).alias("ids"), "a")
-    covering = longer.groupBy("ids").agg(F.max("a").alias("held"))
-    kept = known.filter("size(ids) > 1").join(covering, "ids", "left").filter(
+    bits = table_bits(sizes.agg(F.sum("n")).first()[0] or 0)
+    counted = phrase_counts(blocks, longest, least, bits).groupBy("lang", "phrase", "size").agg(F.sum("n").alias("a"))
+    # No word holds a space.
+    known = stored(counted.filter(F.col("a") >= least), "phrases").withColumn("words", F.split("phrase", " "))
+
+    longer = known.filter("size > 2").select("lang", F.explode(_slices("words", 2)).alias("words"), "a")
+    covering = longer.groupBy("lang", F.array_join("words", " ").alias("phrase")).agg(F.max("a").alias("held"))
+    phrases = known.filter("size > 1").join(covering, ["lang", "phrase"], "left").filter(
         F.col("held").isNull() | (100 * F.col("held") < covered * F.col("a"))
-    )
-    names = frequent.select(F.col("number").alias("id"), "lang", "word")
-    spelled = kept.select("ids", "a", F.posexplode("ids").alias("at", "id")).join(names, "id").groupBy("ids", "a").agg(
-        F.first("lang").alias("lang"), F.array_sort(F.collect_list(F.struct("at", "word"))).alias("words")
-    )
-    phrases = stored(spelled.join(sizes, "lang").select(
-        "lang", "ids", "a", "n", F.array_join("words.word", " ").alias("phrase")), "spelled-phrases")
+    ).join(sizes, "lang").select("lang", "phrase", "words", "a", "n")
 
-    cuts = phrases.select("*", F.explode(F.sequence(F.lit(1), F.size("ids") - 1)).alias("cut"))
-    for name, part in (("l", F.slice("ids", 1, F.col("cut"))), ("r", F.slice("ids", F.col("cut") + 1, F.size("ids")))):
-        side = known.select(F.col("ids").alias("_part"), F.col("a").alias(name))
-        cuts = cuts.withColumn("_part", part).join(side, "_part").drop("_part")
+    cuts = phrases.select("*", F.explode(F.sequence(F.lit(1), F.size("words") - 1)).alias("cut"))
+    for name, part in (("l", F.slice("words", 1, F.col("cut"))), ("r", F.slice("words", F.col("cut") + 1, F.size("words")))):
+        side = known.select("lang", F.col("phrase").alias("_part"), F.col("a").alias(name))
+        cuts = cuts.withColumn("_part", F.array_join(part, " ")).join(side, ["lang", "_part"]).drop("_part")
     # Products of counts may pass 64 bits.
     score = F.expr("(1000 * cast(a as decimal(19,0)) * cast(n as decimal(15,0))) div (cast(l as decimal(19,0)) * r)")
     lowest = F.min_by(F.struct("l", "r", "score"), F.struct("score", "cut"))

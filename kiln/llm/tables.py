@@ -14,10 +14,14 @@ from pyspark.sql import functions as F
 from kiln.session import scratch_path
 
 
-def stored(df: DataFrame, label: str, compression: str | None = None) -> DataFrame:
-    """``df`` written once to the shared folder and read back, so that later steps neither repeat nor depend on it."""
+def stored(df: DataFrame, label: str, compression: str | None = None, rows_at_once: int | None = None) -> DataFrame:
+    """``df`` written once to the shared folder and read back, so that later steps neither repeat nor depend on it.
+
+    Readers hold many rows at a time; ``rows_at_once`` limits these where single rows are large.
+    """
     path = scratch_path(df.sparkSession, label)
-    df.write.parquet(path, compression=compression)
+    limit = {"parquet.block.row.count.limit": rows_at_once} if rows_at_once else {}
+    df.write.options(**limit).parquet(path, compression=compression)
     return df.sparkSession.read.parquet(path)
 
 

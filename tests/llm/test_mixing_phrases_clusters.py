@@ -124,6 +124,20 @@ def test_collocations_of_no_text(spark):
     assert phrases.collocations(spark.createDataFrame([("en", None), (None, "a b")], "lang string, text string")).count() == 0
 
 
+def test_rare_phrases_are_not_counted_one_by_one(spark):
+    rng = random.Random(5)
+    texts = [" ".join(f"w{rng.randrange(300)}" for _ in range(400)) + ". new york city." for _ in range(60)]
+    docs = spark.createDataFrame([("en", t) for t in texts] + [("de", "new york")], "lang string, text string").repartition(4)
+    blocks = phrases.word_blocks(docs, block_words=1000)
+    found = Counter()
+    for r in phrases.phrase_counts(blocks, longest=3, least=50).filter("size > 1").collect():
+        found[r.lang, r.phrase, r["size"]] += r.n
+    for phrase in ("new york", "york city", "new york city"):
+        assert found.pop(("en", phrase, phrase.count(" ") + 1)) == 60
+    # Over 20,000 different pairs of words occur once or a few times.
+    assert len(found) < 20
+
+
 def test_pair_numbers_by_address_and_sorted():
     rng = np.random.default_rng(0)
     left = np.concatenate([rng.integers(0, 40, 150_000), rng.integers(0, 300_000, 20_000)])
