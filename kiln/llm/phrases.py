@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kiln.llm.hashes import STEP, mixed
-from kiln.llm.tables import stored, whole_text
+from kiln.llm.tables import small_batches, stored, whole_text
 from kiln.operators.ordering import top_n_per_group
 
 #: Marks the end of a piece of text; no UTF-8 text holds this byte.
@@ -30,9 +30,11 @@ LETTERS = bytes.maketrans(UPPER + PIECE_ENDS, UPPER.lower() + END * len(PIECE_EN
 #: Edge of a tile of pair counts, as a power of two, and the tiles along each side that may be counted by address.
 TILE_BITS, TILES = 10, 64
 #: Words of a block that are handled at once.
-PART_WORDS = 1 << 20
+PART_WORDS = 1 << 19
 #: Places of a table of counts, as powers of two: the fewest, the most, and how many of them are sent as one row.
 LEAST_BITS, MOST_BITS, RANGE_BITS = 24, 27, 16
+#: Bytes of counted phrases that a task holds to add up equal ones.
+HELD_BYTES = 16 << 20
 
 
 class Numbers(dict):
@@ -223,13 +225,42 @@ def _distinct(words: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.nd
     return starts[examples], counts
 
 
+def added_up(batches: Iterator[pa.RecordBatch], limit: int = HELD_BYTES) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` with the ``n`` of equal ones added up, as far as about ``limit`` bytes can hold them.
+
+    If there are more, the rarer half goes out early, so that frequent ones are still added up.
+    """
+
+    def added(held: list[pa.RecordBatch]) -> pa.Table:
+        keys = [name for name in held[0].schema.names if name != "n"]
+        sums = pa.Table.from_batches(held).group_by(keys, use_threads=False).aggregate([("n", "sum")])
+        return sums.select([*keys, "n_sum"]).rename_columns([*keys, "n"])
+
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= limit:
+            table = added(held)
+            if table.nbytes > limit // 2:
+                counts = table["n"].to_numpy()
+                rare = counts <= np.median(counts)
+                yield from table.filter(pa.array(rare)).to_batches(1 << 16)
+                table = table.filter(pa.array(~rare))
+            held, size = table.to_batches(), table.nbytes
+    if held:
+        yield from added(held).to_batches(1 << 16)
+
+
 def phrase_counts(blocks: DataFrame, longest: int, least: int, bits: int = LEAST_BITS) -> DataFrame:
     """``lang, phrase, size, n``: the phrases of up to ``longest`` words with their counts in parts of the ``blocks``.
 
-    All phrases that occur ``least`` times in all blocks are there, and few others.
+    All phrases that occur ``least`` times in all blocks are there, and few others.  Each task counts as many blocks as
+    it can, since a frequent phrase is in most blocks and would else come once from each.
     """
     word_hashes = F.transform("vocabulary", lambda w: F.xxhash64(w["lang"], w["word"]))
-    hashed = blocks.select("places", "vocabulary", word_hashes.alias("hashes"))
+    cores = blocks.sparkSession.sparkContext.defaultParallelism
+    hashed = blocks.select("places", "vocabulary", word_hashes.alias("hashes")).coalesce(cores)
     tables: list[np.ndarray] = []
     for _ in range(longest):
         tables.append(frequent_places(hashed, tables, bits, least))
@@ -253,7 +284,7 @@ def phrase_counts(blocks: DataFrame, longest: int, least: int, bits: int = LEAST
                             [langs.take(pa.array(words[starts])), phrases, sizes, pa.array(counts)], ["lang", "phrase", "size", "n"]
                         )
 
-    return hashed.mapInArrow(count, "lang string, phrase string, size int, n long")
+    return hashed.mapInArrow(lambda batches: added_up(count(batches)), "lang string, phrase string, size int, n long")
 
 
 def _slices(words: str, shortest: int) -> Column:
@@ -278,9 +309,11 @@ def collocations(
     words = blocks.select(F.inline("vocabulary"))
     sizes = stored(words.groupBy("lang").agg(F.sum("n").alias("n")), "words-by-language")
     bits = table_bits(sizes.agg(F.sum("n")).first()[0] or 0)
-    counted = phrase_counts(blocks, longest, least, bits).groupBy("lang", "phrase", "size").agg(F.sum("n").alias("a"))
+    with small_batches(docs.sparkSession):
+        counted = phrase_counts(blocks, longest, least, bits).groupBy("lang", "phrase", "size").agg(F.sum("n").alias("a"))
+        known = stored(counted.filter(F.col("a") >= least), "phrases")
     # No word holds a space.
-    known = stored(counted.filter(F.col("a") >= least), "phrases").withColumn("words", F.split("phrase", " "))
+    known = known.withColumn("words", F.split("phrase", " "))
 
     longer = known.filter("size > 2").select("lang", F.explode(_slices("words", 2)).alias("words"), "a")
     covering = longer.groupBy("lang", F.array_join("words", " ").alias("phrase")).agg(F.max("a").alias("held"))

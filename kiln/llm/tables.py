@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.fs
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiln.session import scratch_path
@@ -25,6 +26,18 @@ def stored(df: DataFrame, label: str, compression: str | None = None, rows_at_on
     return df.sparkSession.read.parquet(path)
 
 
+@contextmanager
+def small_batches(spark: SparkSession, size: str = "8m") -> Iterator[None]:
+    """What runs within sends about ``size`` bytes to Python at once, for rows that are megabytes each."""
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, size)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def in_files(df: DataFrame, label: str) -> DataFrame:
     """``df`` if its rows come straight from files, which gives each a place in ``_metadata``; else stored first."""
     try:

@@ -7,9 +7,11 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from kiln.llm import clusters, mixing, phrases, queries
+from kiln.llm.tables import small_batches
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -138,6 +140,43 @@ def test_rare_phrases_are_not_counted_one_by_one(spark):
     assert len(found) < 20
 
 
+def test_phrases_come_once_from_each_core(spark):
+    cores = spark.sparkContext.defaultParallelism
+    texts = [("en", "new york city. " * 40)] * (20 * cores)
+    docs = spark.createDataFrame(texts, "lang string, text string").repartition(3 * cores)
+    counted = phrases.phrase_counts(phrases.word_blocks(docs, block_words=100), longest=3, least=50).collect()
+    rows = Counter(r.phrase for r in counted)
+    assert len(rows) == 6 and max(rows.values()) <= cores
+    assert sum(r.n for r in counted) == 6 * 40 * len(texts)
+
+
+@pytest.mark.parametrize("limit", [1, 3000, 1 << 20])
+def test_counts_add_up_within_any_memory(limit):
+    rng = random.Random(6)
+    rows = [{"phrase": f"p{min(int(rng.expovariate(0.01)), 900)}", "size": 1, "n": rng.randrange(1, 9)} for _ in range(20_000)]
+    found = pa.Table.from_batches(phrases.added_up(iter(pa.Table.from_pylist(rows).to_batches(100)), limit)).to_pylist()
+    want, sums = Counter(), Counter()
+    for into, given in ((want, rows), (sums, found)):
+        for r in given:
+            into[r["phrase"]] += r["n"]
+    assert sums == want
+    assert len(found) == len(want) if limit > 3000 else len(want) < len(found) < len(rows)
+
+
+def test_small_batches_hold_few_large_rows(spark):
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name)
+    large = spark.range(0, 8, 1, 1).selectExpr("repeat('x', 1000000) AS text")
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows])], ["n"])
+
+    with small_batches(spark, "2m"):
+        assert max(r.n for r in large.mapInArrow(sizes, "n long").collect()) < 8
+    assert spark.conf.get(name) == before
+
+
 def test_pair_numbers_by_address_and_sorted():
     rng = np.random.default_rng(0)
     left = np.concatenate([rng.integers(0, 40, 150_000), rng.integers(0, 300_000, 20_000)])
